@@ -73,3 +73,33 @@ def leaderboard(
     negative totals rank below them.
     """
     return rank_top(zero_filled(spark, latest, zone_min, zone_max), n)
+
+
+_KV_KEY = r"^L([1-9][0-9]*)$"
+
+
+def store_totals(
+    latest_kv: DataFrame, zone_min: int = ZONE_MIN, zone_max: int = ZONE_MAX
+) -> DataFrame:
+    """``location_id, total_tip`` from a snapshot of the latest-value store.
+
+    Only keys ``L<id>`` with ``id`` written plainly in the zone domain count;
+    the value must be one JSON object whose ``total_tip`` is a number or a
+    numeric string with a finite value. Anything else is treated as missing.
+    """
+    from ridepulse.operators.decode import single_json_object
+
+    parsed = latest_kv.select(
+        F.regexp_extract("key", _KV_KEY, 1).alias("_id"),
+        F.from_json("value", "map<string,variant>", {"allowNonNumericNumbers": "false"}).alias("_m"),
+        single_json_object(F.col("value")).alias("_single"),
+    )
+    tip = F.col("_m")["total_tip"]
+    typ = F.expr("schema_of_variant(_m['total_tip'])")
+    numeric = typ.isin("BIGINT", "DOUBLE", "FLOAT", "STRING") | typ.startswith("DECIMAL")
+    value = F.when(numeric & F.col("_single"), tip.cast("string").try_cast("double"))
+    finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
+    zone_id = F.when(F.length("_id") <= 9, F.col("_id").try_cast("int"))
+    return parsed.select(zone_id.alias("location_id"), F.when(finite, value).alias("total_tip")).where(
+        F.col("location_id").between(zone_min, zone_max) & F.col("total_tip").isNotNull()
+    )

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridepulse.operators import changelog, latest, windows
-from ridepulse.schema import TOP_N
+from pyspark.sql import functions as F
+
+from ridepulse.operators import changelog, decode, export, history, insights, latest, windows, zones
+from ridepulse.schema import RIDE_FIELD_NAMES, TOP_N
 from ridepulse.sources import tables
 
 
@@ -84,3 +86,162 @@ def top_zones(spark: SparkSession, folder: str, n: int = TOP_N) -> DataFrame:
     """The ``n`` zones with the highest latest total, zero-filled over zones 1 to 263."""
     return latest.leaderboard(spark, latest.latest_per_zone(
         changelog.running_tip_totals(tables.trips(spark, folder))), n)
+
+
+# --- ingest ------------------------------------------------------------------
+
+
+def _decoded(spark: SparkSession, folder: str) -> DataFrame:
+    return decode.decode_messages(decode.one_per_seq(tables.ride_messages(spark, folder)))
+
+
+def ride_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct message decoded, with its error (null when accepted)."""
+    return _decoded(spark, folder).select("seq", *RIDE_FIELD_NAMES, "error")
+
+
+def ride_message_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The accepted rides of the message table."""
+    return decode.valid_rides(_decoded(spark, folder))
+
+
+def ride_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The rejected messages with raw text and reason."""
+    return decode.quarantine(_decoded(spark, folder))
+
+
+def ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages per outcome."""
+    return decode.outcome_counts(_decoded(spark, folder))
+
+
+# --- zones -----------------------------------------------------------------
+
+
+def zone_centre_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The zone table after applying every GeoJSON load in order."""
+    return zones.zone_table(tables.zone_geojson(spark, folder))
+
+
+def unknown_zone_rides(spark: SparkSession, folder: str) -> DataFrame:
+    """Rides whose pickup zone has no centre, with their tips."""
+    zone_table = zones.zone_table(tables.zone_geojson(spark, folder))
+    return zones.unknown_zone_rides(tables.trips(spark, folder), zone_table)
+
+
+def history_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """The tip history rebuilt from the ride table, with zone centres."""
+    zone_table = zones.zone_table(tables.zone_geojson(spark, folder))
+    rows = changelog.running_tip_totals(tables.trips(spark, folder))
+    return zones.enrich(rows, zone_table).select(
+        "seq", "location_id", F.col("window_end").alias("time"), "location", "total_tip"
+    )
+
+
+# --- exports ---------------------------------------------------------------
+
+
+def ride_replay_export(spark: SparkSession, folder: str, rows: int | None = None) -> DataFrame:
+    """Rides as JSON messages in arrival order."""
+    return export.ride_messages(tables.trips(spark, folder), rows)
+
+
+def result_message_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Every running total as a keyed message."""
+    return export.result_messages(changelog.running_tip_totals(tables.trips(spark, folder)))
+
+
+# --- the latest-value store ------------------------------------------------
+
+
+def live_top_zones(spark: SparkSession, folder: str, n: int = TOP_N) -> DataFrame:
+    """The leaderboard read from a latest-value store snapshot."""
+    return latest.leaderboard(spark, latest.store_totals(tables.latest_kv(spark, folder)), n)
+
+
+# --- history reports ---------------------------------------------------------
+
+
+def history_document(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored rows rendered as the store's all-string documents."""
+    return history.history_document(tables.tip_history(spark, folder))
+
+
+def history_time_range(spark: SparkSession, folder: str, start=None, end=None, as_of=None) -> DataFrame:
+    """Stored rows with a window end in a range (open by default)."""
+    return history.time_range(tables.tip_history(spark, folder), start, end, as_of).select(
+        "seq", "time", "location_id", "location", "total_tip"
+    )
+
+
+def history_tip_by_location(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    """Sum of stored totals per location."""
+    return history.tip_by_location(tables.tip_history(spark, folder), start, end)
+
+
+def history_tip_by_geohash(spark: SparkSession, folder: str, start=None, end=None, precision: int = 5) -> DataFrame:
+    """Sum of stored totals per geohash cell."""
+    return history.tip_by_geohash(tables.tip_history(spark, folder), start, end, precision)
+
+
+def history_tip_by_period(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    """Daily, weekly and monthly sums per zone."""
+    return history.tip_by_period(tables.tip_history(spark, folder), start, end)
+
+
+def history_window_final_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """One final total per zone and window."""
+    return history.window_final_totals(tables.tip_history(spark, folder)).select(
+        "location_id", "window_end", "total_tip", "last_seq", "updates"
+    )
+
+
+def history_disjoint_tip_by_location(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    """Final totals of non-overlapping hourly windows per location."""
+    return history.disjoint_tip_by_location(tables.tip_history(spark, folder), start, end)
+
+
+def history_top_zones(spark: SparkSession, folder: str, start=None, end=None, n: int = TOP_N) -> DataFrame:
+    """The zones with the highest summed stored totals in a range."""
+    return history.top_zones(tables.tip_history(spark, folder), start, end, n)
+
+
+def top_zones_by_period(spark: SparkSession, folder: str, period: str = "day", n: int = TOP_N) -> DataFrame:
+    """The best zones of every day (or week, or month)."""
+    return history.top_zones_by_period(tables.tip_history(spark, folder), period, n)
+
+
+def history_leaderboard_replay(spark: SparkSession, folder: str, upto=None, n: int = TOP_N) -> DataFrame:
+    """The live leaderboard as it stood after a given ride."""
+    return history.leaderboard_replay(spark, tables.tip_history(spark, folder), upto, n)
+
+
+# --- tip patterns ------------------------------------------------------------
+
+
+def approx_ride_tip_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Typical and high single-ride tips per pickup zone."""
+    return insights.ride_tip_quantiles(tables.trips(spark, folder))
+
+
+def approx_window_total_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Percentiles of each zone's final window totals."""
+    return insights.window_total_quantiles(tables.tip_history(spark, folder))
+
+
+# Default spike threshold for the table-level report: a current total of $100.
+SPIKE_THRESHOLD = 100.0
+
+
+def tip_spike_context(
+    spark: SparkSession, folder: str, threshold: float = SPIKE_THRESHOLD, cutoff=None
+) -> DataFrame:
+    """Zones with a high current total next to their past window totals."""
+    current = latest.store_totals(tables.latest_kv(spark, folder))
+    return insights.spike_context(current, tables.tip_history(spark, folder), threshold, cutoff)
+
+
+def tip_spike_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Every zone's current total scored against its learned pattern."""
+    current = latest.store_totals(tables.latest_kv(spark, folder))
+    return insights.spike_model(current, tables.tip_history(spark, folder))
