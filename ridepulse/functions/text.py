@@ -10,15 +10,22 @@ UDF over Arrow batches; nulls and NaN are handled in Spark around it.
 from __future__ import annotations
 
 import math
+import sys
 from decimal import Decimal
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
+# Ship these helpers to Python workers by value, so executors need no copy
+# of the package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _digits_and_point(x: float) -> tuple[str, int]:
     """Shortest significant digits of ``|x|`` and the decimal point position.
 

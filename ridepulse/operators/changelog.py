@@ -36,13 +36,15 @@ def rides_with_watermark(
 ) -> DataFrame:
     """Add ``watermark`` to usable rides (``seq, location_id, tip, event_time``).
 
-    ``prior_event_time`` is the latest event time seen before these rides (a
-    literal instant), used when the table continues an earlier stream.
+    ``prior_event_time`` is the latest event time seen before these rides, in
+    epoch microseconds, used when the table continues an earlier stream.
     """
     width = width or block_width(rides)
     out = prior_max(rides, "event_time", "_prior", width)
     if prior_event_time is not None:
-        out = out.withColumn("_prior", F.greatest("_prior", F.lit(prior_event_time).cast("timestamp")))
+        out = out.withColumn(
+            "_prior", F.greatest("_prior", F.timestamp_micros(F.lit(int(prior_event_time))))
+        )
     return out.withColumn("watermark", F.col("_prior") - _interval(delay)).drop("_prior")
 
 
@@ -107,7 +109,7 @@ def running_totals(
         opening = opening_totals.select(
             "location_id", "window_end", F.col("total_tip").alias("_opening")
         )
-        summed = summed.join(F.broadcast(opening), ["location_id", "window_end"], "left").withColumn(
+        summed = summed.join(opening, ["location_id", "window_end"], "left").withColumn(
             "total_tip", F.col("total_tip") + F.coalesce(F.col("_opening"), F.lit(0.0))
         )
     return summed.select("seq", "location_id", "window_end", "total_tip")
