@@ -68,60 +68,6 @@ def _sql_str(text: str) -> str:
     return "'" + text.replace("'", "''") + "'"
 
 
-def _field_variant(name: str) -> Column:
-    """The variant given for ``name``, matching keys in any case, last one winning."""
-    low = name.lower()
-    fast = F.col("_lm")[low]
-    slow = F.expr(f"element_at(filter(map_entries(_m), e -> lower(e.key) = {_sql_str(low)}), -1).value")
-    return F.when(F.col("_collide"), slow).otherwise(fast)
-
-
-def _is_number(typ: Column) -> Column:
-    return typ.isin("BIGINT", "DOUBLE", "FLOAT") | typ.startswith("DECIMAL")
-
-
-def _convert(name: str, kind: str) -> tuple[Column, Column, Column]:
-    """Return (value, bad, absent) columns for one field read from ``_v_<name>``."""
-    x = F.col(f"_v_{name}")
-    typ = F.col(f"_t_{name}")
-    absent = x.isNull() | (typ == "VOID")
-    text = x.cast("string")
-    if kind in ("int", "double"):
-        numeric = _is_number(typ) | (typ == "STRING")
-        d = F.when(numeric, F.expr(f"try_cast(cast(`_v_{name}` as string) as double)"))
-        finite = d.isNotNull() & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
-        if kind == "int":
-            i = F.when(finite, F.expr(f"try_cast(try_cast(cast(`_v_{name}` as string) as double) as int)"))
-            value = F.when(absent, F.lit(0)).otherwise(i).cast("int")
-            bad = ~absent & i.isNull()
-        else:
-            value = F.when(absent, F.lit(0.0)).otherwise(F.when(finite, d)).cast("double")
-            bad = ~absent & ~finite
-        return value, bad, absent
-    if kind == "string":
-        ok = (typ == "STRING") | _is_number(typ) | (typ == "BOOLEAN")
-        value = F.when(~absent & ok, text)
-        bad = ~absent & ~ok
-        return value, bad, absent
-    # Instants: the text pattern in UTC, or integer epoch milliseconds.
-    from_text = F.when(
-        (typ == "STRING") & text.rlike(_TIME_TEXT),
-        F.expr(f"try_to_timestamp(cast(`_v_{name}` as string), 'yyyy-MM-dd HH:mm:ss')"),
-    )
-    millis = F.expr(f"try_cast(cast(`_v_{name}` as string) as bigint)")
-    from_millis = F.when(
-        (typ == "BIGINT") & millis.between(_MIN_EPOCH_MS, _MAX_EPOCH_MS),
-        F.expr(f"timestamp_millis(try_cast(cast(`_v_{name}` as string) as bigint))"),
-    )
-    ts = F.coalesce(from_text, from_millis)
-    if name == "tpep_dropoff_datetime":
-        missing = absent | typ.startswith("OBJECT")
-        bad = ~missing & ts.isNull()
-        return ts, bad, missing
-    bad = ~absent & ts.isNull()
-    return ts, bad, absent
-
-
 def one_per_seq(messages: DataFrame) -> DataFrame:
     """One row per ``seq``: redelivered copies of a message are dropped.
 
@@ -131,72 +77,124 @@ def one_per_seq(messages: DataFrame) -> DataFrame:
     return messages.groupBy("seq").agg(F.first("value").alias("value"))
 
 
+_NUMERIC = "({t} IN ('BIGINT', 'DOUBLE', 'FLOAT', 'STRING') OR {t} LIKE 'DECIMAL%')"
+_SCALAR = "({t} IN ('BIGINT', 'DOUBLE', 'FLOAT', 'STRING', 'BOOLEAN') OR {t} LIKE 'DECIMAL%')"
+
+
+def _q(name: str, prefix: str = "") -> str:
+    return f"`{prefix}{name}`"
+
+
+def _value_sql(name: str, kind: str) -> tuple[str, str]:
+    """SQL for (typed value, absent flag) of a field from ``_t_``, ``_s_`` and ``_d_`` columns."""
+    t, text, d = _q(name, "_t_"), _q(name, "_s_"), _q(name, "_d_")
+    absent = f"({t} IS NULL OR {t} = 'VOID')"
+    finite = f"({d} IS NOT NULL AND NOT isnan({d}) AND abs({d}) != double('Infinity'))"
+    if kind == "int":
+        value = f"CAST(CASE WHEN {absent} THEN 0 WHEN {finite} THEN try_cast({d} AS int) END AS int)"
+    elif kind == "double":
+        value = f"CAST(CASE WHEN {absent} THEN 0.0D WHEN {finite} THEN {d} END AS double)"
+    elif kind == "string":
+        value = f"CASE WHEN NOT {absent} AND {_SCALAR.format(t=t)} THEN {text} END"
+    else:
+        from_text = (
+            f"CASE WHEN {t} = 'STRING' AND {text} RLIKE '{_TIME_TEXT}' "
+            f"THEN try_to_timestamp({text}, 'yyyy-MM-dd HH:mm:ss') END"
+        )
+        from_millis = (
+            f"CASE WHEN {t} = 'BIGINT' AND try_cast({text} AS bigint) BETWEEN {_MIN_EPOCH_MS} AND {_MAX_EPOCH_MS} "
+            f"THEN timestamp_millis(try_cast({text} AS bigint)) END"
+        )
+        value = f"coalesce({from_text}, {from_millis})"
+        if name == "tpep_dropoff_datetime":
+            absent = f"({absent} OR {t} LIKE 'OBJECT%')"
+    return value, absent
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """``seq``, the 18 typed ride fields and ``error`` for each message row.
+    """``seq``, ``value``, the 18 typed ride fields and ``error`` for each message row.
 
-    Call on :func:`one_per_seq` output when the source may redeliver.
+    Call on :func:`one_per_seq` output when the source may redeliver. Each
+    step below reads only the columns of the step before, so every value is
+    parsed and converted once.
     """
+    names = [n for n, _ in RIDE_FIELDS]
     parsed = messages.select(
         F.col("seq").cast("long").alias("seq"),
         F.col("value"),
         F.from_json("value", "map<string,variant>", _JSON_OPTIONS).alias("_m"),
         single_json_object(F.col("value")).alias("_single"),
     )
-    keyed = parsed.select(
+    known = ", ".join(f"'{n}'" for n in _FIELD_NAMES_LOWER)
+    flagged = parsed.selectExpr(
         "seq",
         "value",
         "_m",
-        "_single",
-        F.expr("transform(map_keys(_m), k -> lower(k))").alias("_lk"),
-    )
-    known = F.array(*[F.lit(n) for n in _FIELD_NAMES_LOWER])
-    flagged = keyed.select(
+        "value IS NULL OR _m IS NULL OR NOT _single AS _malformed",
+        "transform(map_keys(_m), k -> lower(k)) AS _lk",
+    ).selectExpr(
         "seq",
         "value",
         "_m",
-        (F.col("value").isNull() | F.col("_m").isNull() | ~F.col("_single")).alias("_malformed"),
-        (F.size(F.array_except("_lk", known)) > 0).alias("_unknown"),
-        (F.size(F.array_distinct("_lk")) < F.size("_lk")).alias("_collide"),
+        "_malformed",
+        f"size(array_except(_lk, array({known}))) > 0 AS _unknown",
+        "size(array_distinct(_lk)) < size(_lk) AS _collide",
         "_lk",
     )
-    mapped = flagged.select(
-        "*",
-        F.when(~F.col("_collide"), F.map_from_arrays("_lk", F.map_values("_m"))).alias("_lm"),
+    # Keys matched in any case; when two keys differ only in case the last one wins.
+    mapped = flagged.selectExpr(
+        "*", "CASE WHEN NOT _collide THEN map_from_arrays(_lk, map_values(_m)) END AS _lm"
     )
-    variants = mapped.select(
+    variants = mapped.selectExpr(
         "seq",
         "value",
         "_malformed",
         "_unknown",
-        *[_field_variant(name).alias(f"_v_{name}") for name, _ in RIDE_FIELDS],
+        *[
+            f"CASE WHEN _collide THEN element_at(filter(map_entries(_m), e -> lower(e.key) = "
+            f"{_sql_str(n.lower())}), -1).value ELSE _lm[{_sql_str(n.lower())}] END AS {_q(n, '_v_')}"
+            for n in names
+        ],
     )
-    typed = variants.select(
+    typed = variants.selectExpr(
+        "seq",
+        "value",
+        "_malformed",
+        "_unknown",
+        *[f"schema_of_variant({_q(n, '_v_')}) AS {_q(n, '_t_')}" for n in names],
+        *[f"CAST({_q(n, '_v_')} AS string) AS {_q(n, '_s_')}" for n in names],
+    )
+    numbers = typed.selectExpr(
         "*",
-        *[F.expr(f"schema_of_variant(`_v_{name}`)").alias(f"_t_{name}") for name, _ in RIDE_FIELDS],
+        *[
+            f"CASE WHEN {_NUMERIC.format(t=_q(n, '_t_'))} THEN try_cast({_q(n, '_s_')} AS double) END AS {_q(n, '_d_')}"
+            for n, k in RIDE_FIELDS
+            if k in ("int", "double")
+        ],
     )
-    values, bads = [], []
-    missing_event_time = None
-    for name, kind in RIDE_FIELDS:
-        value, bad, absent = _convert(name, kind)
-        values.append((name, value))
-        bads.append(bad)
-        if name == "tpep_dropoff_datetime":
-            missing_event_time = absent
-    any_bad = F.lit(False)
-    for bad in bads:
-        any_bad = any_bad | F.coalesce(bad, F.lit(True))
-    error = (
-        F.when(F.col("_malformed"), F.lit("malformed_json"))
-        .when(F.col("_unknown"), F.lit("unknown_field"))
-        .when(any_bad, F.lit("bad_value"))
-        .when(missing_event_time, F.lit("missing_event_time"))
+    values = [(n, *_value_sql(n, k)) for n, k in RIDE_FIELDS]
+    converted = numbers.selectExpr(
+        "seq",
+        "value",
+        "_malformed",
+        "_unknown",
+        *[f"{v} AS {_q(n)}" for n, v, _ in values],
+        *[f"{a} AS {_q(n, '_a_')}" for n, _, a in values],
+    )
+    # A value is bad when it was given but did not convert.
+    bad = " OR ".join(f"({_q(n)} IS NULL AND NOT {_q(n, '_a_')})" for n in names)
+    with_error = converted.selectExpr(
+        "seq",
+        "value",
+        *names,
+        "CASE WHEN _malformed THEN 'malformed_json' WHEN _unknown THEN 'unknown_field' "
+        f"WHEN {bad} THEN 'bad_value' WHEN `_a_tpep_dropoff_datetime` THEN 'missing_event_time' END AS error",
     )
-    with_error = typed.select("seq", "value", *[v.alias(n) for n, v in values], error.alias("error"))
     ok = F.col("error").isNull()
     result = F.struct(
         F.col("seq").alias("seq"),
         F.col("value").alias("value"),
-        *[F.when(ok, F.col(n)).alias(n) for n, _ in RIDE_FIELDS],
+        *[F.when(ok, F.col(n)).alias(n) for n in names],
         F.col("error").alias("error"),
     )
     # A filter on the outcome would otherwise be pushed below these

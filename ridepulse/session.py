@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -53,12 +54,19 @@ def ensure_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    It is read from ``spark.checkpoint.dir``; jobs never fall back to a
-    machine-local folder, because executors may be lost at any time.
+    It is read from ``spark.checkpoint.dir``. On a cluster the setting is
+    required: executors may be lost at any time, so a machine-local folder
+    would lose work. Only a local session, whose one disk every task
+    reaches, gets a fresh folder of its own when the setting is missing.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
+    if not value and spark.sparkContext.master.startswith("local"):
+        # A local session has one machine, whose disk every task can reach.
+        value = tempfile.mkdtemp(prefix="ridepulse-")
+        spark.conf.set("spark.checkpoint.dir", value)
+        spark.sparkContext.setCheckpointDir(value)
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
