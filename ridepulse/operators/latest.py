@@ -103,3 +103,22 @@ def store_totals(
     return parsed.select(zone_id.alias("location_id"), F.when(finite, value).alias("total_tip")).where(
         F.col("location_id").between(zone_min, zone_max) & F.col("total_tip").isNotNull()
     )
+
+
+def kv_pairs(view: DataFrame) -> DataFrame:
+    """``key, value``: each zone's latest total as the latest-value store holds it.
+
+    The key is ``L<zone>``; the value is a JSON object with ``location_id``
+    and ``total_tip``, both strings. The window is not part of the value.
+    """
+    from ridepulse.functions.text import double_text
+
+    return view.select(
+        F.concat(F.lit("L"), F.col("location_id").cast("string")).alias("key"),
+        F.to_json(
+            F.struct(
+                F.col("location_id").cast("string").alias("location_id"),
+                double_text(F.col("total_tip")).alias("total_tip"),
+            )
+        ).alias("value"),
+    )

@@ -115,3 +115,26 @@ def unknown_zone_rides(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return per_zone.join(F.broadcast(known), "location_id", "left_anti").select(
         "location_id", "rides", "total_tip"
     )
+
+
+def geojson_features(geojson: DataFrame) -> DataFrame:
+    """``load_id, position, locationid, bbox``: every feature of every load, as given."""
+    return geojson.select("load_id", F.posexplode("features").alias("position", "f")).select(
+        F.col("load_id").cast("int").alias("load_id"),
+        "position",
+        F.col("f.properties.locationid").alias("locationid"),
+        F.col("f.properties.bbox").alias("bbox"),
+    )
+
+
+def feature_centres(geojson: DataFrame) -> DataFrame:
+    """``load_id, position, location_id, lat, lon, location`` for every usable feature."""
+    features = zone_features(geojson)
+    return features.select(
+        "load_id",
+        "position",
+        "location_id",
+        "lat",
+        "lon",
+        F.concat(coordinate_text(F.col("lat")), F.lit(","), coordinate_text(F.col("lon"))).alias("location"),
+    )

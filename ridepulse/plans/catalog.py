@@ -245,3 +245,53 @@ def tip_spike_model(spark: SparkSession, folder: str) -> DataFrame:
     """Every zone's current total scored against its learned pattern."""
     current = latest.store_totals(tables.latest_kv(spark, folder))
     return insights.spike_model(current, tables.tip_history(spark, folder))
+
+
+# --- building blocks of the live job, run over the tables --------------------
+
+
+def zone_geojson_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every feature of every zone file load, with its id text and box."""
+    return zones.geojson_features(tables.zone_geojson(spark, folder))
+
+
+def zone_centre(spark: SparkSession, folder: str) -> DataFrame:
+    """The bounding-box centre of every usable feature."""
+    return zones.feature_centres(tables.zone_geojson(spark, folder))
+
+
+def window_result(spark: SparkSession, folder: str) -> DataFrame:
+    """Zone, total and exclusive window end of every sliding window total."""
+    return windows.sliding_tip_totals(tables.trips(spark, folder)).select("location_id", "total_tip", "window_end")
+
+
+def zone_enrich(spark: SparkSession, folder: str) -> DataFrame:
+    """Window totals with the zone centre added; unknown zones keep a null location."""
+    zone_table = zones.zone_table(tables.zone_geojson(spark, folder))
+    return zones.enrich(window_result(spark, folder), zone_table)
+
+
+def zone_zero_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Every zone 1 to 263 with its latest total, or 0.0."""
+    current = latest.latest_per_zone(changelog.running_tip_totals(tables.trips(spark, folder)))
+    return latest.zero_filled(spark, current)
+
+
+def latest_kv_encode(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest value per zone as store keys and JSON values."""
+    current = latest.latest_per_zone(changelog.running_tip_totals(tables.trips(spark, folder)))
+    return latest.kv_pairs(current)
+
+
+def latest_view_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Zone totals read from a latest-value store snapshot (valid keys only)."""
+    return latest.store_totals(tables.latest_kv(spark, folder))
+
+
+# First rides sent when a replay is limited.
+RIDE_LIMIT = 1000
+
+
+def ride_limit(spark: SparkSession, folder: str, n: int = RIDE_LIMIT) -> DataFrame:
+    """The first ``n`` rides by arrival order."""
+    return tables.trips(spark, folder).orderBy("seq").limit(n)

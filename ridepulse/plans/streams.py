@@ -116,3 +116,26 @@ def stream_tip_spike_alerts(spark: SparkSession, folder: str, threshold: float =
     )
     rows = live.read_appended(spark, outputs.alerts)
     return rows.select("seq", "location_id", "window_end", "total_tip", "windows", "avg_total", "max_total")
+
+
+def ride_stream_source(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages a stream subscription delivers, one row per delivered message."""
+    root = new_run_dir(spark, "stream-source")
+    source = stream_table(spark, folder, "ride_messages", MESSAGE_SCHEMA)
+    query = (
+        source.writeStream.foreachBatch(lambda batch, batch_id: store.write_batch(batch, f"{root}/messages", batch_id))
+        .option("checkpointLocation", f"{root}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return live.read_appended(spark, f"{root}/messages").select("seq", "value")
+
+
+def history_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """History rebuilt from the ride table, written partitioned by day and read back."""
+    from ridepulse.plans import jobs
+
+    path = new_run_dir(spark, "history")
+    jobs.backfill_history(spark, tables.table_path(folder, "trips"), tables.table_path(folder, "zone_geojson"), path)
+    return jobs.read_history_table(spark, path)
