@@ -15,7 +15,7 @@ task, so both scans are done in two levels over *seq blocks*:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK = "_seq_block"
@@ -37,8 +37,21 @@ def block_width(
     row = df.agg(F.min(seq).alias("lo"), F.max(seq).alias("hi"), F.count(seq).alias("n")).first()
     if row is None or row["n"] == 0:
         return 1
-    span = int(row["hi"]) - int(row["lo"]) + 1
-    blocks = max(1, min(max_blocks, -(-int(row["n"]) // rows_per_block)))
+    return block_width_for(row["lo"], row["hi"], row["n"], rows_per_block, max_blocks)
+
+
+def block_width_for(
+    lo: int,
+    hi: int,
+    n: int,
+    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+    max_blocks: int = DEFAULT_MAX_BLOCKS,
+) -> int:
+    """Block width for ``n`` rows with ``seq`` from ``lo`` to ``hi``."""
+    if not n:
+        return 1
+    span = int(hi) - int(lo) + 1
+    blocks = max(1, min(max_blocks, -(-int(n) // rows_per_block)))
     return max(1, -(-span // blocks))
 
 
@@ -109,7 +122,3 @@ def running_sum(
         .drop(BLOCK, "_offset")
     )
 
-
-def first_by_seq(keys: list[str], seq: str = "seq") -> Column:
-    """Row number within ``keys`` in arrival order (1 = earliest)."""
-    return F.row_number().over(Window.partitionBy(*keys).orderBy(seq))

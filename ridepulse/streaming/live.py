@@ -36,6 +36,7 @@ from pyspark.sql import types as T
 from ridepulse.functions.rides import usable_rides
 from ridepulse.functions.time import interval_micros
 from ridepulse.operators import changelog, decode, latest, windows, zones
+from ridepulse.operators.ordered import block_width_for
 from ridepulse.schema import TOP_N, WATERMARK_DELAY, WINDOW_SIZE, WINDOW_SLIDE
 from ridepulse.streaming import store
 
@@ -189,14 +190,16 @@ class LiveTipJob:
                 rides = rides.where(F.col("seq") > F.lit(max_seq))
 
         usable = usable_rides(rides).persist()
+        # One pass gives the batch's event-time and seq statistics and the
+        # seq block width for the ordered scans.
         stats = usable.agg(
             F.max(F.unix_micros("event_time")).alias("max_event_us"),
+            F.min("seq").alias("min_seq"),
             F.max("seq").alias("max_seq"),
             F.count(F.lit(1)).alias("n"),
         ).first()
         if decoded is not None:
-            seq_row = decoded.agg(F.max("seq").alias("s")).first()
-            batch_max_seq = seq_row["s"]
+            batch_max_seq = decoded.agg(F.max("seq").alias("s")).first()["s"]
         else:
             batch_max_seq = stats["max_seq"]
 
@@ -207,6 +210,7 @@ class LiveTipJob:
                 self.slide,
                 self.delay,
                 self.grace,
+                width=block_width_for(stats["min_seq"], stats["max_seq"], stats["n"]),
                 prior_event_time=max_event,
                 opening_totals=open_windows.select("location_id", "window_end", "total_tip"),
             ).persist()
