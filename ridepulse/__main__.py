@@ -5,6 +5,7 @@ Jobs::
     load-zones  GEOJSON ZONE_TABLE
     backfill    TRIPS ZONES HISTORY
     export      TRIPS OUT [--rows N]
+    export-results TRIPS OUT
     scan-csv    CSV OUT
     ingest      SOURCE OUTPUT CHECKPOINT [--follow]
     live        SOURCE ZONES OUTPUT CHECKPOINT [--size 1h] [--slide 30m] [--delay 10s] [--available-now]
@@ -33,6 +34,9 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("trips")
     p.add_argument("out")
     p.add_argument("--rows", type=int)
+    p = sub.add_parser("export-results")
+    p.add_argument("trips")
+    p.add_argument("out")
     p = sub.add_parser("scan-csv")
     p.add_argument("csv")
     p.add_argument("out")
@@ -64,6 +68,8 @@ def main(argv: list[str] | None = None) -> None:
         jobs.backfill_history(spark, args.trips, args.zones, args.history)
     elif args.job == "export":
         jobs.export_rides(spark, args.trips, args.out, rows=args.rows)
+    elif args.job == "export-results":
+        jobs.export_results(spark, args.trips, args.out)
     elif args.job == "scan-csv":
         jobs.scan_ride_csv(spark, args.csv, args.out)
     elif args.job == "ingest":

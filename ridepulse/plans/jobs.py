@@ -99,6 +99,19 @@ def export_rides(
     export.write_messages(messages, out_path, fmt=fmt, options=options)
 
 
+def export_results(
+    spark: SparkSession,
+    trips_path: str,
+    out_path: str,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
+) -> None:
+    """Publish every running total of a ride table as a keyed message, in ``seq`` order."""
+    ensure_utc(spark)
+    messages = export.result_messages(changelog.running_tip_totals(spark.read.parquet(trips_path)))
+    export.write_messages(messages, out_path, fmt=fmt, options=options)
+
+
 def scan_ride_csv(spark: SparkSession, csv_path: str, out_path: str) -> None:
     """Read ride CSV files (header, any column order) and write the typed rides."""
     ride_sources.read_ride_csv(spark, csv_path).write.mode("overwrite").parquet(out_path)

@@ -37,9 +37,15 @@ from ridepulse.functions.rides import usable_rides
 from ridepulse.functions.time import interval_micros
 from ridepulse.operators import changelog, decode, latest, windows, zones
 from ridepulse.operators.ordered import block_width_for
-from ridepulse.schema import TOP_N, WATERMARK_DELAY, WINDOW_SIZE, WINDOW_SLIDE
+from ridepulse.schema import HISTORY_SCHEMA, TOP_N, WATERMARK_DELAY, WINDOW_SIZE, WINDOW_SLIDE
 from ridepulse.streaming import store
 
+# History as stored: the declared document fields plus the partition columns.
+HISTORY_TABLE_SCHEMA = T.StructType(
+    list(HISTORY_SCHEMA.fields)
+    + [T.StructField("date", T.DateType()), T.StructField("batch", T.LongType())]
+)
+
 _OPEN_SCHEMA = T.StructType(
     [
         T.StructField("location_id", T.IntegerType()),
@@ -150,6 +156,8 @@ class LiveTipJob:
         self.spike_threshold = spike_threshold
         self.pattern = pattern
         self.keep_rides = keep_rides
+        # The history table exists with its declared schema before any write.
+        store.declare_schema(spark, outputs.history, HISTORY_TABLE_SCHEMA)
 
     # --- state -------------------------------------------------------------
 
@@ -231,7 +239,7 @@ class LiveTipJob:
         else:
             history = history.withColumn("location", F.lit(None).cast("string"))
         history = history.select(
-            "seq", "location_id", "time", "location", "total_tip", F.to_date("time").alias("date"), F.lit(batch_id).alias("batch")
+            "seq", "location_id", "time", "location", "total_tip", F.to_date("time").alias("date"), F.lit(batch_id).cast("long").alias("batch")
         )
         (
             history.write.mode("overwrite")
@@ -306,10 +314,23 @@ class LiveTipJob:
             if df is not None:
                 df.unpersist()
 
-    def _alerts(self, results: DataFrame, alerted: DataFrame | None, still_open: DataFrame, batch_id: int) -> None:
-        """First result per zone and window reaching the threshold, with the zone's past pattern."""
+    def _pattern_finals(self) -> DataFrame:
+        """Final window totals of the stored history, worked out once per run.
+
+        The stored history does not change while the job runs, so its final
+        totals are written once under the job's folder and read back by every
+        micro-batch instead of being recomputed from the whole history.
+        """
         from ridepulse.operators.history import window_final_totals
 
+        path = f"{self.out.state}/pattern_finals"
+        if not store.finished_batches(self.spark, path):
+            finals = window_final_totals(self.pattern).select("location_id", "window_end", "total_tip")
+            store.write_batch(finals, path, 0)
+        return self.spark.read.parquet(store.batch_path(path, 0))
+
+    def _alerts(self, results: DataFrame, alerted: DataFrame | None, still_open: DataFrame, batch_id: int) -> None:
+        """First result per zone and window reaching the threshold, with the zone's past pattern."""
         first = Window.partitionBy("location_id", "window_end").orderBy("seq")
         hits = (
             results.where(F.col("total_tip") >= F.lit(self.spike_threshold))
@@ -321,7 +342,7 @@ class LiveTipJob:
             hits = hits.join(alerted, ["location_id", "window_end"], "left_anti")
         hits = hits.persist()
         if self.pattern is not None:
-            finals = window_final_totals(self.pattern).select(
+            finals = self._pattern_finals().select(
                 "location_id", F.col("window_end").alias("_past_end"), F.col("total_tip").alias("_past_total")
             )
             past = (
@@ -383,7 +404,9 @@ def start(
 
 def read_history(spark: SparkSession, outputs: LiveOutputs) -> DataFrame:
     """Every history row written so far: ``seq, location_id, time, location, total_tip``."""
-    return spark.read.parquet(outputs.history).select("seq", "location_id", "time", "location", "total_tip")
+    schema = store.declared_schema(spark, outputs.history) or HISTORY_TABLE_SCHEMA
+    rows = spark.read.schema(schema).parquet(outputs.history)
+    return rows.select("seq", "location_id", "time", "location", "total_tip")
 
 
 def read_latest(spark: SparkSession, outputs: LiveOutputs) -> DataFrame | None:

@@ -9,6 +9,8 @@ batch being written.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -59,3 +61,36 @@ def read_all(spark: SparkSession, table: str) -> DataFrame | None:
     if not ids:
         return None
     return spark.read.option("basePath", table).parquet(*[batch_path(table, b) for b in ids])
+
+
+def declare_schema(spark: SparkSession, table: str, schema) -> None:
+    """Write ``table/_schema.json`` with the table's declared schema, unless it exists.
+
+    Files and folders starting with ``_`` are not data to Spark's readers, so
+    the declaration sits beside the data; :func:`declared_schema` reads it back.
+    """
+    fs, root, jvm = _fs(spark, table)
+    path = jvm.org.apache.hadoop.fs.Path(root, "_schema.json")
+    if fs.exists(path):
+        return
+    out = fs.create(path, False)
+    try:
+        out.write(bytearray(schema.json().encode("utf-8")))
+    finally:
+        out.close()
+
+
+def declared_schema(spark: SparkSession, table: str):
+    """The schema written by :func:`declare_schema`, or None."""
+    from pyspark.sql import types as T
+
+    fs, root, jvm = _fs(spark, table)
+    path = jvm.org.apache.hadoop.fs.Path(root, "_schema.json")
+    if not fs.exists(path):
+        return None
+    stream = fs.open(path)
+    try:
+        text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return T.StructType.fromJson(json.loads(text))

@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TABLES = ["trips", "ride_messages", "tip_history", "zone_geojson", "latest_kv"]
-SQL_DIR = Path(__file__).resolve().parent.parent / "ridepulse" / "operators"
+PACKAGE = Path(__file__).resolve().parent.parent / "ridepulse"
+
+
+def sql_files() -> dict[str, Path]:
+    """Every reference SQL file in the package, by the report it states."""
+    return {p.stem: p for p in sorted(PACKAGE.rglob("*.sql"))}
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
