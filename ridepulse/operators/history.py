@@ -40,22 +40,51 @@ def time_range(
     """Rows with ``start <= time < end``; a null bound is open.
 
     With ``as_of`` the range is the trailing ``length`` before it. The
-    predicate is on a plain column, so it reaches the Parquet scan (and the
-    date partitions of a history table written by the live job).
+    predicate is on a plain column, so it reaches the Parquet scan; on a
+    history table partitioned by ``date`` (the day of ``time``) a matching
+    predicate on ``date`` prunes whole day folders too.
     """
     if as_of is not None:
         end = as_of
         start_col = _instant(as_of) - F.expr(f"INTERVAL {length}")
     else:
         start_col = _instant(start) if start is not None else None
+    end_col = _instant(end) if end is not None else None
     cond = F.lit(True)
     if start_col is not None:
         cond = cond & (F.col(time_col) >= start_col)
-    if end is not None:
-        cond = cond & (F.col(time_col) < _instant(end))
+    if end_col is not None:
+        cond = cond & (F.col(time_col) < end_col)
+    if time_col == "time" and "date" in history.columns:
+        if start_col is not None:
+            cond = cond & (F.col("date") >= F.to_date(start_col))
+        if end_col is not None:
+            cond = cond & (F.col("date") <= F.to_date(end_col))
     return history.where(cond)
 
 
+MEASURES = ("emitted", "disjoint")
+
+
+def measured_rows(history: DataFrame, start=None, end=None, measure: str = "emitted") -> DataFrame:
+    """``location_id, location, total_tip, time`` rows that a history report sums.
+
+    ``emitted`` is every stored row in range, as the history dashboard sums
+    them (each tip counted again in every later running total). ``disjoint``
+    is the final total of each non-overlapping hourly window, ranged and
+    bucketed by the window start, so each on-time tip counts once.
+    """
+    if measure == "emitted":
+        return time_range(history, start, end).select("location_id", "location", "total_tip", "time")
+    if measure != "disjoint":
+        raise ValueError(f"measure must be one of {MEASURES}")
+    finals = window_final_totals(history).where(
+        F.col("window_end") == F.date_trunc("hour", F.col("window_end"))
+    )
+    finals = finals.withColumn("time", F.col("window_end") - F.expr("INTERVAL 1 HOUR"))
+    return time_range(finals, start, end).select("location_id", "location", "total_tip", "time")
+
+
 def history_document(history: DataFrame) -> DataFrame:
     """Each stored row as the four-field, all-string document the store receives."""
     rendered = history.select(
@@ -79,28 +108,35 @@ def history_document(history: DataFrame) -> DataFrame:
     )
 
 
-def tip_by_location(history: DataFrame, start=None, end=None) -> DataFrame:
-    """``location, total_tip, documents``: every stored row in range summed per location text."""
-    rows = time_range(history, start, end).where(F.col("location").isNotNull())
+def tip_by_location(history: DataFrame, start=None, end=None, measure: str = "emitted") -> DataFrame:
+    """``location, total_tip, documents``: totals in range summed per location text."""
+    rows = measured_rows(history, start, end, measure).where(F.col("location").isNotNull())
     return rows.groupBy("location").agg(
         F.sum("total_tip").alias("total_tip"), F.count(F.lit(1)).alias("documents")
     )
 
 
-def tip_by_geohash(history: DataFrame, start=None, end=None, precision: int = 5) -> DataFrame:
+def tip_by_geohash(
+    history: DataFrame, start=None, end=None, precision: int = 5, measure: str = "emitted"
+) -> DataFrame:
     """``cell, total_tip, documents``: the location sums bucketed by geohash cell.
 
     Rows are first summed per location text (a partial aggregate; there are
     only as many locations as zones), then each location is hashed once and
     the small table is summed per cell.
     """
-    per_location = tip_by_location(history, start, end)
+    per_location = tip_by_location(history, start, end, measure)
     lat, lon = location_lat_lon(F.col("location"))
     located = per_location.select(lat.alias("lat"), lon.alias("lon"), "total_tip", "documents")
     cells = located.select(geohash("lat", "lon", precision).alias("cell"), "total_tip", "documents")
-    return cells.where(F.col("cell").isNotNull()).groupBy("cell").agg(
+    summed = cells.groupBy("cell").agg(
         F.sum("total_tip").alias("total_tip"), F.sum("documents").cast("long").alias("documents")
     )
+    # Locations that do not read as coordinates fall in the null cell. The
+    # condition also names an aggregate (always true: every cell has rows),
+    # so the optimizer keeps it here instead of pushing it below the sums,
+    # where it would parse and hash every stored row.
+    return summed.where(F.col("cell").isNotNull() | (F.col("documents") < 0))
 
 
 def period_start(kind: str, time_col: str = "time"):
@@ -110,13 +146,13 @@ def period_start(kind: str, time_col: str = "time"):
     return F.to_date(F.date_trunc(kind, F.col(time_col)))
 
 
-def tip_by_period(history: DataFrame, start=None, end=None) -> DataFrame:
+def tip_by_period(history: DataFrame, start=None, end=None, measure: str = "emitted") -> DataFrame:
     """``period, period_start, location_id, total_tip, documents`` for days, weeks and months.
 
     Each row is expanded into its three periods in the scan stage, so one
     partial aggregate and one shuffle serve all three kinds.
     """
-    rows = time_range(history, start, end)
+    rows = measured_rows(history, start, end, measure)
     kinds = F.array(
         *[F.struct(F.lit(k).alias("period"), period_start(k).alias("period_start")) for k in PERIODS]
     )
@@ -151,22 +187,13 @@ def window_final_totals(history: DataFrame) -> DataFrame:
     )
 
 
-def disjoint_tip_by_location(
-    history: DataFrame, start=None, end=None, window_size: str = "1 hour"
-) -> DataFrame:
+def disjoint_tip_by_location(history: DataFrame, start=None, end=None) -> DataFrame:
     """``location, total_tip, windows``: final totals of non-overlapping windows per location.
 
     Only windows ending on a whole UTC hour are kept, so each on-time tip
     counts once. The range bounds the window start.
     """
-    finals = window_final_totals(history).where(
-        F.col("window_end") == F.date_trunc("hour", F.col("window_end"))
-    )
-    finals = finals.withColumn("window_start", F.col("window_end") - F.expr(f"INTERVAL {window_size}"))
-    finals = time_range(finals, start, end, time_col="window_start").where(F.col("location").isNotNull())
-    return finals.groupBy("location").agg(
-        F.sum("total_tip").alias("total_tip"), F.count(F.lit(1)).alias("windows")
-    )
+    return tip_by_location(history, start, end, "disjoint").withColumnRenamed("documents", "windows")
 
 
 def top_zones(history: DataFrame, start=None, end=None, n: int = TOP_N) -> DataFrame:

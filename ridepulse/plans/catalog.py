@@ -8,7 +8,6 @@ These are the reports and rebuilds a data team runs over the stored tables
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
 from ridepulse.operators import changelog, decode, export, history, insights, latest, windows, zones
