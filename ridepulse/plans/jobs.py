@@ -74,6 +74,7 @@ def backfill_history(spark: SparkSession, trips_path: str, zones_path: str, hist
             "total_tip",
             F.to_date("window_end").alias("date"),
         )
+        .hint("rebalance", "date")
         .write.mode("overwrite")
         .partitionBy("date")
         .parquet(history_path)

@@ -241,8 +241,11 @@ class LiveTipJob:
         history = history.select(
             "seq", "location_id", "time", "location", "total_tip", F.to_date("time").alias("date"), F.lit(batch_id).cast("long").alias("batch")
         )
+        # Rebalance by day so each day gets few, evenly sized files (AQE
+        # splits a busy day, e.g. today in a live stream, across tasks).
         (
-            history.write.mode("overwrite")
+            history.hint("rebalance", "date")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("date", "batch")
             .parquet(self.out.history)

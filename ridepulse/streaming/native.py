@@ -10,6 +10,8 @@ want Spark to hold the state:
   by Spark, so a ride can lose one window and keep the other.
 * :func:`running_totals_stream` - one running total per ride and open window,
   with ``applyInPandasWithState`` keyed by zone.
+* :func:`hourly_best_stream` - the best closed window of each hour, a second
+  windowed aggregate chained on the first through ``window_time``.
 
 Spark judges a micro-batch's rides against the watermark of earlier batches,
 so with several rides per batch these keep a few more late pairs than
@@ -129,3 +131,40 @@ def running_totals_stream(
         "append",
         GroupStateTimeout.NoTimeout,
     )
+
+
+def hourly_best_stream(
+    trips: DataFrame,
+    size: str = WINDOW_SIZE,
+    slide: str = WINDOW_SLIDE,
+    delay: str = WATERMARK_DELAY,
+) -> DataFrame:
+    """``hour_start, location_id, window_end, total_tip``: the best closed window of each hour.
+
+    Window totals are aggregated first; each closed window is then placed in
+    the UTC hour holding the instant just before its end (``window_time``) and
+    a second windowed aggregate keeps the largest total, ties to the lower
+    zone and the earlier window end. Runs in append mode: an hour is emitted
+    once the watermark has passed it.
+    """
+    rides = usable_rides(trips).withWatermark("event_time", delay)
+    totals = rides.groupBy(F.window("event_time", size, slide).alias("window"), "location_id").agg(
+        F.sum("tip").alias("total_tip")
+    )
+    ranked = totals.select(
+        F.window_time("window").alias("window_time"),
+        F.struct(
+            F.col("total_tip").alias("t"),
+            (-F.col("location_id").cast("long")).alias("neg_id"),
+            (-F.unix_micros(F.col("window.end"))).alias("neg_end"),
+            F.col("location_id").alias("location_id"),
+            F.col("window.end").alias("window_end"),
+        ).alias("candidate"),
+    )
+    best = ranked.groupBy(F.window("window_time", "1 hour").alias("hour")).agg(F.max("candidate").alias("best"))
+    return best.select(
+        F.col("hour.start").alias("hour_start"),
+        F.col("best.location_id").alias("location_id"),
+        F.col("best.window_end").alias("window_end"),
+        F.col("best.t").alias("total_tip"),
+    )

@@ -62,3 +62,11 @@ def test_running_totals_with_group_state(spark, scratch_dir):
     batches = _run(spark, scratch_dir, native.running_totals_stream, "append")
     rows = sorted((r.seq, _hm(r.window_end), r.total_tip) for _, b in batches for r in b)
     assert rows == sorted(EXPECTED)
+
+
+def test_hourly_best_in_append_mode(spark, scratch_dir):
+    batches = _run(spark, scratch_dir, native.hourly_best_stream, "append")
+    rows = [(_hm(r.hour_start), r.location_id, _hm(r.window_end), r.total_tip) for _, b in batches for r in b]
+    # The final watermark (01:04:50) closes only the hour from 00:00; its
+    # windows tie at 6.0 and the lower zone wins.
+    assert rows == [("00:00", 10, "01:00", 6.0)]
