@@ -114,7 +114,7 @@ def _value_sql(name: str, kind: str) -> tuple[str, str]:
 def decode_messages(messages: DataFrame) -> DataFrame:
     """``seq``, ``value``, the 18 typed ride fields and ``error`` for each message row.
 
-    Call on :func:`one_per_seq` output when the source may redeliver. Each
+    Use :func:`decode_distinct` when the source may redeliver. Each
     step below reads only the columns of the step before, so every value is
     parsed and converted once.
     """
@@ -205,9 +205,23 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return with_error.select(F.inline(F.array(result)))
 
 
+def decode_distinct(messages: DataFrame) -> DataFrame:
+    """Decode every message row, then keep one row per ``seq``.
+
+    Decoding runs map-side before the shuffle that drops redelivered copies,
+    so the shuffle carries typed fields rather than JSON text; the raw text
+    travels only with rejected messages, which the quarantine keeps. Copies
+    share their text, so whichever copy survives decodes the same.
+    """
+    decoded = decode_messages(messages).withColumn(
+        "value", F.when(F.col("error").isNotNull(), F.col("value"))
+    )
+    return decoded.dropDuplicates(["seq"])
+
+
 def ride_decode(messages: DataFrame) -> DataFrame:
     """``seq``, the 18 ride fields and ``error``, one row per distinct ``seq``."""
-    return decode_messages(one_per_seq(messages)).drop("value")
+    return decode_distinct(messages).drop("value")
 
 
 def valid_rides(decoded: DataFrame) -> DataFrame:

@@ -91,7 +91,7 @@ def top_zones(spark: SparkSession, folder: str, n: int = TOP_N) -> DataFrame:
 
 
 def _decoded(spark: SparkSession, folder: str) -> DataFrame:
-    return decode.decode_messages(decode.one_per_seq(tables.ride_messages(spark, folder)))
+    return decode.decode_distinct(tables.ride_messages(spark, folder))
 
 
 def ride_decode(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,10 +43,10 @@ class IngestJob:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         mark = store.read_snapshot(self.spark, self._mark, before=batch_id)
         max_seq = mark.first()["max_seq"] if mark is not None else None
-        fresh = decode.one_per_seq(batch.select("seq", "value"))
+        fresh = batch.select("seq", "value")
         if max_seq is not None:
             fresh = fresh.where(F.col("seq") > F.lit(max_seq))
-        decoded = decode.decode_messages(fresh).persist()
+        decoded = decode.decode_distinct(fresh).persist()
         store.write_batch(decode.valid_rides(decoded), self.rides, batch_id)
         store.write_batch(decode.quarantine(decoded), self.quarantine, batch_id)
         store.write_batch(decode.outcome_counts(decoded), self.counts, batch_id)

@@ -182,10 +182,10 @@ class LiveTipJob:
         max_event, max_seq, open_windows, pending, alerted, latest_view = self._state(batch_id)
 
         if self.source_kind == "messages":
-            fresh = decode.one_per_seq(batch.select("seq", "value"))
+            fresh = batch.select("seq", "value")
             if max_seq is not None:
                 fresh = fresh.where(F.col("seq") > F.lit(max_seq))
-            decoded = decode.decode_messages(fresh).persist()
+            decoded = decode.decode_distinct(fresh).persist()
             rides = decode.valid_rides(decoded)
             store.write_batch(decode.quarantine(decoded), self.out.quarantine, batch_id)
             store.write_batch(decode.outcome_counts(decoded), self.out.counts, batch_id)
