@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ridepulse.functions.rides import usable_rides
 from ridepulse.functions.time import interval_micros
-from ridepulse.operators.ordered import block_width, prior_max, running_sum
+from ridepulse.operators.ordered import prior_max, running_sum, seq_blocks
 from ridepulse.operators.windows import assign_windows
 from ridepulse.schema import WATERMARK_DELAY, WINDOW_SIZE, WINDOW_SLIDE
 
@@ -28,10 +28,27 @@ def _interval(text: str):
     return F.expr(f"INTERVAL {text}")
 
 
+# A seq block width, a (width, single block) pair, or None to choose from the data.
+Blocks = int | tuple[int, bool] | None
+
+
+def _blocks(rides: DataFrame, width: Blocks) -> tuple[int, bool]:
+    """Seq blocks for an ordered scan: a given width, or one chosen from the data.
+
+    ``width`` may be an int (always split into blocks of that width) or a
+    ``(width, single_block)`` pair from :func:`ridepulse.operators.ordered.seq_blocks`.
+    """
+    if width is None:
+        return seq_blocks(rides)
+    if isinstance(width, tuple):
+        return width
+    return int(width), False
+
+
 def rides_with_watermark(
     rides: DataFrame,
     delay: str = WATERMARK_DELAY,
-    width: int | None = None,
+    width: Blocks = None,
     prior_event_time=None,
 ) -> DataFrame:
     """Add ``watermark`` to usable rides (``seq, location_id, tip, event_time``).
@@ -39,8 +56,8 @@ def rides_with_watermark(
     ``prior_event_time`` is the latest event time seen before these rides, in
     epoch microseconds, used when the table continues an earlier stream.
     """
-    width = width or block_width(rides)
-    out = prior_max(rides, "event_time", "_prior", width)
+    width, single = _blocks(rides, width)
+    out = prior_max(rides, "event_time", "_prior", width, single_block=single)
     if prior_event_time is not None:
         out = out.withColumn(
             "_prior", F.greatest("_prior", F.timestamp_micros(F.lit(int(prior_event_time))))
@@ -48,7 +65,7 @@ def rides_with_watermark(
     return out.withColumn("watermark", F.col("_prior") - _interval(delay)).drop("_prior")
 
 
-def event_time_watermark(trips: DataFrame, delay: str = WATERMARK_DELAY, width: int | None = None) -> DataFrame:
+def event_time_watermark(trips: DataFrame, delay: str = WATERMARK_DELAY, width: Blocks = None) -> DataFrame:
     """``seq, event_time, watermark`` for every usable ride."""
     return rides_with_watermark(usable_rides(trips), delay, width).select("seq", "event_time", "watermark")
 
@@ -59,7 +76,7 @@ def judged_pairs(
     slide: str = WINDOW_SLIDE,
     delay: str = WATERMARK_DELAY,
     grace: str = "0 seconds",
-    width: int | None = None,
+    width: Blocks = None,
     prior_event_time=None,
 ) -> DataFrame:
     """Every (ride, window) pair with its watermark and a ``late`` flag."""
@@ -71,7 +88,7 @@ def judged_pairs(
     return pairs.withColumn("late", F.coalesce(late, F.lit(False)))
 
 
-def late_ride_filter(trips: DataFrame, width: int | None = None) -> DataFrame:
+def late_ride_filter(trips: DataFrame, width: Blocks = None) -> DataFrame:
     """``seq, location_id, window_end`` of the pairs that are not late."""
     return (
         judged_pairs(usable_rides(trips), width=width)
@@ -86,7 +103,7 @@ def running_totals(
     slide: str = WINDOW_SLIDE,
     delay: str = WATERMARK_DELAY,
     grace: str = "0 seconds",
-    width: int | None = None,
+    width: Blocks = None,
     prior_event_time=None,
     opening_totals: DataFrame | None = None,
 ) -> DataFrame:
@@ -96,14 +113,15 @@ def running_totals(
     totals of windows left open by earlier rides, when this table continues a
     stream; they are added to the running sums.
     """
-    width = width or block_width(rides)
-    kept = judged_pairs(rides, size, slide, delay, grace, width, prior_event_time).where(~F.col("late"))
+    blocks = _blocks(rides, width)
+    kept = judged_pairs(rides, size, slide, delay, grace, blocks, prior_event_time).where(~F.col("late"))
     summed = running_sum(
         kept.select("seq", "location_id", "window_end", "tip"),
         ["location_id", "window_end"],
         "tip",
         "total_tip",
-        width,
+        blocks[0],
+        single_block=blocks[1],
     )
     if opening_totals is not None:
         opening = opening_totals.select(
@@ -115,18 +133,18 @@ def running_totals(
     return summed.select("seq", "location_id", "window_end", "total_tip")
 
 
-def running_tip_totals(trips: DataFrame, width: int | None = None) -> DataFrame:
+def running_tip_totals(trips: DataFrame, width: Blocks = None) -> DataFrame:
     """The per-ride changelog over a ride table, with the job's defaults."""
     return running_totals(usable_rides(trips), width=width)
 
 
-def late_grace_period(trips: DataFrame, grace: str = "10 seconds", width: int | None = None) -> DataFrame:
+def late_grace_period(trips: DataFrame, grace: str = "10 seconds", width: Blocks = None) -> DataFrame:
     """Running totals with windows kept open ``grace`` past the watermark."""
     return running_totals(usable_rides(trips), grace=grace, width=width)
 
 
 def late_ride_counts(
-    trips: DataFrame, grace: str = "0 seconds", width: int | None = None
+    trips: DataFrame, grace: str = "0 seconds", width: Blocks = None
 ) -> DataFrame:
     """How many usable rides lose none, one or both of their windows.
 

@@ -34,10 +34,35 @@ def block_width(
 
     One aggregate over the ``seq`` column; only three numbers reach the driver.
     """
+    return seq_blocks(df, seq, rows_per_block, max_blocks)[0]
+
+
+def seq_blocks(
+    df: DataFrame,
+    seq: str = "seq",
+    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+    max_blocks: int = DEFAULT_MAX_BLOCKS,
+) -> tuple[int, bool]:
+    """(block width, whether every row falls in one block of at most ``rows_per_block`` rows)."""
     row = df.agg(F.min(seq).alias("lo"), F.max(seq).alias("hi"), F.count(seq).alias("n")).first()
     if row is None or row["n"] == 0:
-        return 1
-    return block_width_for(row["lo"], row["hi"], row["n"], rows_per_block, max_blocks)
+        return 1, True
+    return blocks_for(row["lo"], row["hi"], row["n"], rows_per_block, max_blocks)
+
+
+def blocks_for(
+    lo: int,
+    hi: int,
+    n: int,
+    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+    max_blocks: int = DEFAULT_MAX_BLOCKS,
+) -> tuple[int, bool]:
+    """(block width, one block?) for ``n`` rows with ``seq`` from ``lo`` to ``hi``."""
+    if not n:
+        return 1, True
+    width = block_width_for(lo, hi, n, rows_per_block, max_blocks)
+    single = n <= rows_per_block and int(lo) // width == int(hi) // width
+    return width, single
 
 
 def block_width_for(
@@ -66,11 +91,17 @@ def prior_max(
     out: str,
     width: int,
     seq: str = "seq",
+    single_block: bool = False,
 ) -> DataFrame:
     """Add ``out`` = max(``value``) over all rows with a smaller ``seq``.
 
-    Null for the first row, and nulls in ``value`` never count.
+    Null for the first row, and nulls in ``value`` never count. With
+    ``single_block`` (all rows known to fit one block, at most
+    ``rows_per_block`` of them) the scan is one ordered window.
     """
+    if single_block:
+        before = Window.orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(out, F.max(value).over(before))
     blocked = with_block(df, width, seq)
     per_block = blocked.groupBy(BLOCK).agg(F.max(value).alias("_block_max"))
     # One row per block, at most max_blocks rows: a single ordered task is cheap.
@@ -95,12 +126,17 @@ def running_sum(
     out: str,
     width: int,
     seq: str = "seq",
+    single_block: bool = False,
 ) -> DataFrame:
     """Add ``out`` = sum(``value``) over rows with the same ``keys`` and ``seq`` up to this row.
 
     A hot key (one zone and window holding a large share of rides) is split
-    across its seq blocks, so no task sorts more than one block of it.
+    across its seq blocks, so no task sorts more than one block of it. With
+    ``single_block`` the sum is one window per key.
     """
+    if single_block:
+        upto = Window.partitionBy(*keys).orderBy(seq).rowsBetween(Window.unboundedPreceding, 0)
+        return df.withColumn(out, F.sum(value).over(upto))
     blocked = with_block(df, width, seq)
     per_block = blocked.groupBy(*keys, BLOCK).agg(F.sum(value).alias("_block_sum"))
     offsets = per_block.select(

@@ -36,7 +36,7 @@ from pyspark.sql import types as T
 from ridepulse.functions.rides import usable_rides
 from ridepulse.functions.time import interval_micros
 from ridepulse.operators import changelog, decode, latest, windows, zones
-from ridepulse.operators.ordered import block_width_for
+from ridepulse.operators.ordered import blocks_for
 from ridepulse.schema import HISTORY_SCHEMA, TOP_N, WATERMARK_DELAY, WINDOW_SIZE, WINDOW_SLIDE
 from ridepulse.streaming import store
 
@@ -218,7 +218,7 @@ class LiveTipJob:
                 self.slide,
                 self.delay,
                 self.grace,
-                width=block_width_for(stats["min_seq"], stats["max_seq"], stats["n"]),
+                width=blocks_for(stats["min_seq"], stats["max_seq"], stats["n"]),
                 prior_event_time=max_event,
                 opening_totals=open_windows.select("location_id", "window_end", "total_tip"),
             ).persist()
