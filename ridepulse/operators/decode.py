@@ -205,14 +205,21 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return with_error.select(F.inline(F.array(result)))
 
 
-def decode_distinct(messages: DataFrame) -> DataFrame:
+def decode_distinct(messages: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Decode every message row, then keep one row per ``seq``.
 
     Decoding runs map-side before the shuffle that drops redelivered copies,
     so the shuffle carries typed fields rather than JSON text; the raw text
     travels only with rejected messages, which the quarantine keeps. Copies
     share their text, so whichever copy survives decodes the same.
+
+    Decoding is CPU-bound, so an input read in fewer splits than
+    ``min_partitions`` (default: the cluster's parallelism) is spread out
+    first; large inputs already arrive in many splits and are not moved.
     """
+    wanted = min_partitions or messages.sparkSession.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() < wanted:
+        messages = messages.repartition(wanted)
     decoded = decode_messages(messages).withColumn(
         "value", F.when(F.col("error").isNotNull(), F.col("value"))
     )

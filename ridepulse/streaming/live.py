@@ -196,20 +196,23 @@ class LiveTipJob:
             rides = batch.dropDuplicates(["seq"])
             if max_seq is not None:
                 rides = rides.where(F.col("seq") > F.lit(max_seq))
+            rides = rides.persist()
 
         usable = usable_rides(rides).persist()
-        # One pass gives the batch's event-time and seq statistics and the
-        # seq block width for the ordered scans.
-        stats = usable.agg(
-            F.max(F.unix_micros("event_time")).alias("max_event_us"),
-            F.min("seq").alias("min_seq"),
+        # One pass gives the batch's event-time and seq statistics (for the
+        # watermark, the redelivery mark and the seq blocks of the scans).
+        counted = decoded if decoded is not None else rides
+        is_usable = F.col("tpep_dropoff_datetime").isNotNull()
+        if decoded is not None:
+            is_usable = is_usable & F.col("error").isNull()
+        stats = counted.agg(
+            F.max(F.when(is_usable, F.unix_micros("tpep_dropoff_datetime"))).alias("max_event_us"),
+            F.min(F.when(is_usable, F.col("seq"))).alias("min_seq"),
+            F.max(F.when(is_usable, F.col("seq"))).alias("max_usable_seq"),
+            F.count(F.when(is_usable, F.lit(1))).alias("n"),
             F.max("seq").alias("max_seq"),
-            F.count(F.lit(1)).alias("n"),
         ).first()
-        if decoded is not None:
-            batch_max_seq = decoded.agg(F.max("seq").alias("s")).first()["s"]
-        else:
-            batch_max_seq = stats["max_seq"]
+        batch_max_seq = stats["max_seq"]
 
         if stats["n"]:
             results = changelog.running_totals(
@@ -218,7 +221,7 @@ class LiveTipJob:
                 self.slide,
                 self.delay,
                 self.grace,
-                width=blocks_for(stats["min_seq"], stats["max_seq"], stats["n"]),
+                width=blocks_for(stats["min_seq"], stats["max_usable_seq"], stats["n"]),
                 prior_event_time=max_event,
                 opening_totals=open_windows.select("location_id", "window_end", "total_tip"),
             ).persist()
@@ -313,7 +316,7 @@ class LiveTipJob:
         scalars = spark.createDataFrame([(new_max_event, new_max_seq)], "max_event_us long, max_seq long")
         store.write_batch(scalars, f"{self.out.state}/scalars", batch_id)
 
-        for df in (decoded, usable, results, closed_now):
+        for df in (decoded, rides if decoded is None else None, usable, results, closed_now):
             if df is not None:
                 df.unpersist()
 
