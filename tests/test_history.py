@@ -112,3 +112,22 @@ def test_spike_model_flags_only_zones_above_their_pattern(spark):
     for r in rows:
         if r.is_spike:
             assert r.windows >= 3 and r.total_tip > r.high_total and r.z_score >= 2.0
+
+
+def test_leaderboard_replay_after_a_given_ride(spark):
+    hist = tables.tip_history(spark, folder("odd"))
+    rows = hist.collect()
+    seqs = sorted({r.seq for r in rows})
+    upto = seqs[len(seqs) // 2]
+    latest = {}
+    for r in rows:
+        if r.seq > upto or not 1 <= r.location_id <= 263:
+            continue
+        key = (r.seq, -_epoch_ms(r.time))
+        if r.location_id not in latest or key > latest[r.location_id][0]:
+            latest[r.location_id] = (key, r.total_tip)
+    totals = {z: latest[z][1] if z in latest else 0.0 for z in range(1, 264)}
+    want = sorted(totals.items(), key=lambda kv: (-kv[1], kv[0]))[:7]
+    got = history.leaderboard_replay(spark, hist, upto=upto).orderBy("rank").collect()
+    assert [(r.location_id, r.total_tip) for r in got] == want
+    assert [r["rank"] for r in got] == list(range(1, 8))
