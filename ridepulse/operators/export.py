@@ -64,8 +64,10 @@ def write_messages(
     name replays the stream in order. ``fmt="kafka"`` with broker options
     publishes instead (needs the Kafka connector on the classpath).
     """
-    n = partitions or messages.sparkSession.sparkContext.defaultParallelism
-    ordered = messages.repartitionByRange(n, "seq").sortWithinPartitions("seq")
+    # Without a partition count the range exchange uses the shuffle setting
+    # and adaptive execution merges small ranges, so file size follows the data.
+    ranged = messages.repartitionByRange(partitions, "seq") if partitions else messages.repartitionByRange("seq")
+    ordered = ranged.sortWithinPartitions("seq")
     writer = ordered.write.format(fmt).options(**(options or {}))
     if fmt == "kafka":
         writer.save()

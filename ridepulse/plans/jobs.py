@@ -126,16 +126,18 @@ def ingest_messages(
     fmt: str = "parquet",
     available_now: bool = True,
     options: dict[str, str] | None = None,
+    max_per_trigger: int | None = None,
 ):
     """Decode a message stream into ``rides``, ``quarantine`` and ``counts`` under ``output_path``.
 
     With ``available_now`` the query processes what is there and stops;
     otherwise it keeps running. It resumes from ``checkpoint_path`` after a
-    stop. Returns the ``StreamingQuery``.
+    stop. ``max_per_trigger`` bounds each micro-batch (files or offsets).
+    Returns the ``StreamingQuery``.
     """
     ensure_utc(spark)
     job = ingest.IngestJob(spark, output_path)
-    source = ride_sources.stream_messages(spark, source_path, fmt=fmt, options=options)
+    source = ride_sources.stream_messages(spark, source_path, fmt=fmt, max_per_trigger=max_per_trigger, options=options)
     writer = source.writeStream.foreachBatch(job.process).option("checkpointLocation", checkpoint_path)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -154,13 +156,16 @@ def run_live(
     fmt: str = "parquet",
     available_now: bool = False,
     options: dict[str, str] | None = None,
+    max_per_trigger: int | None = None,
 ):
     """Start the live tip job on the message stream at ``source_path``.
 
     History, the latest view, quarantine and counts go under ``output_path``;
     the zone table is read from ``zones_path`` (a table written by
     :func:`load_zones`, a Parquet table of loads, or GeoJSON files) at every
-    micro-batch. Returns the ``StreamingQuery``.
+    micro-batch. ``max_per_trigger`` bounds each micro-batch (files or
+    offsets), which bounds the work and memory of one batch. Returns the
+    ``StreamingQuery``.
     """
     ensure_utc(spark)
 
@@ -173,6 +178,6 @@ def run_live(
     job = live.LiveTipJob(
         spark, live.LiveOutputs(output_path), "messages", zone_table, size=size, slide=slide, delay=delay
     )
-    source = ride_sources.stream_messages(spark, source_path, fmt=fmt, options=options)
+    source = ride_sources.stream_messages(spark, source_path, fmt=fmt, max_per_trigger=max_per_trigger, options=options)
     trigger = {"availableNow": True} if available_now else None
     return live.start(job, source, checkpoint_path, trigger=trigger, query_name="live_zone_tips")

@@ -102,21 +102,25 @@ def stream_messages(
     spark: SparkSession,
     path: str,
     fmt: str = "parquet",
-    max_files_per_trigger: int | None = None,
+    max_per_trigger: int | None = None,
     options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Ride messages ``seq, value`` as a stream.
 
-    ``fmt="kafka"`` reads a topic instead (options ``kafka.bootstrap.servers``
-    and ``subscribe``); the offset becomes ``seq`` and the bytes are decoded
-    as UTF-8. That path needs the Kafka connector on the classpath.
+    ``max_per_trigger`` bounds a micro-batch: files per batch for a folder,
+    offsets per batch for a topic. ``fmt="kafka"`` reads a topic (options
+    ``kafka.bootstrap.servers`` and ``subscribe``); the offset becomes ``seq``
+    and the bytes are decoded as UTF-8. That path needs the Kafka connector
+    on the classpath.
     """
     reader = spark.readStream.options(**(options or {}))
     if fmt == "kafka":
+        if max_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
         return reader.format("kafka").load().select(
             F.col("offset").cast("long").alias("seq"), F.col("value").cast("string").alias("value")
         )
     reader = reader.schema(MESSAGE_SCHEMA).format(fmt)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
     return reader.load(path).select("seq", "value")
