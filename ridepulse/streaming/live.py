@@ -193,7 +193,9 @@ class LiveTipJob:
                 store.write_batch(rides, self.out.rides, batch_id)
         else:
             decoded = None
-            rides = batch.dropDuplicates(["seq"])
+            # Only the columns the tip job reads travel through the shuffle
+            # that drops redelivered copies.
+            rides = batch.select("seq", "PULocationID", "tip_amount", "tpep_dropoff_datetime").dropDuplicates(["seq"])
             if max_seq is not None:
                 rides = rides.where(F.col("seq") > F.lit(max_seq))
             rides = rides.persist()
