@@ -29,6 +29,9 @@ def ride_messages(trips: DataFrame, rows: int | None = None) -> DataFrame:
         col = F.col(name)
         if kind == "timestamp":
             col = F.date_format(col, TIME_FORMAT)
+        elif kind == "double":
+            # JSON has no NaN or infinity; such amounts are written as null.
+            col = F.when(~F.isnan(col) & (F.abs(col) != F.lit(float("inf"))), col)
         fields.append(col.alias(name))
     return source.select(
         F.col("seq").cast("long").alias("seq"),
