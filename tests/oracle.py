@@ -17,7 +17,7 @@ PACKAGE = Path(__file__).resolve().parent.parent / "ridepulse"
 
 
 def sql_files() -> dict[str, Path]:
-    """Every reference SQL file in the package, by the report it states."""
+    """Every DuckDB SQL file in the package, by the report it states."""
     return {p.stem: p for p in sorted(PACKAGE.rglob("*.sql"))}
 
 
