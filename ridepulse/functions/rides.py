@@ -9,7 +9,7 @@ DROPOFF = "tpep_dropoff_datetime"
 
 
 def zone(col: str = "PULocationID") -> Column:
-    """Zone id of a ride; a missing id is zone 0, as the job has always stored it."""
+    """Zone id of a ride; a missing id is zone 0, as the live job stores it."""
     return F.coalesce(F.col(col), F.lit(0)).cast("int")
 
 

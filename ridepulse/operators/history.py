@@ -3,7 +3,7 @@
 History holds one document per ride and open window: the zone's running
 total after that ride. The dashboard-style reports sum every stored document,
 so they count a tip again in every later running total and overstate tips;
-that is what the map has always shown. The *final totals* and *disjoint*
+that is what the history map shows. The *final totals* and *disjoint*
 reports recover one total per zone and window so each tip counts once.
 
 Stored rows may repeat (retried writes): rows equal in ``seq`` and ``time``
