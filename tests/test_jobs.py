@@ -71,3 +71,36 @@ def test_ingest_stream_skips_redeliveries_and_resumes(spark, scratch_dir):
     want = {r.error: r.messages for r in decode.outcome_counts(decoded).collect()}
     assert got == want
     assert job.read_rides().where(F.col("seq").isNull()).count() == 0
+
+
+def test_live_job_from_paths_resumes_and_matches_the_table(spark, scratch_dir):
+    from oracle import assert_same_rows, spark_rows
+
+    from ridepulse.operators import changelog, zones
+    from ridepulse.streaming import live
+
+    where = folder("sf0.001")
+    messages = tables.ride_messages(spark, where).orderBy("seq").collect()
+    zone_files = os.path.join(scratch_dir, "zone-files")
+    os.makedirs(zone_files)
+    loads = tables.zone_geojson(spark, where).orderBy("load_id").collect()
+    for load in loads:
+        features = [
+            {"type": f.type, "properties": f.properties.asDict() if f.properties else None, "geometry": None}
+            for f in load.features
+        ]
+        _geojson(os.path.join(zone_files, f"load-{load.load_id}.geojson"), features)
+    zone_table = os.path.join(scratch_dir, "zones")
+    jobs.load_zones(spark, zone_files, zone_table)
+    source, out, ckpt = (os.path.join(scratch_dir, p) for p in ("source", "out", "ckpt"))
+    half = len(messages) // 2
+    for i, part in enumerate([messages[:half], messages[half:]]):
+        spark.createDataFrame([(r.seq, r.value) for r in part], MESSAGE_SCHEMA).coalesce(1).write.parquet(
+            os.path.join(source, f"part{i}")
+        )
+        jobs.run_live(spark, os.path.join(source, "*"), zone_table, out, ckpt, available_now=True).awaitTermination()
+    got = live.read_history(spark, live.LiveOutputs(out))
+    rides = decode.valid_rides(decode.decode_distinct(tables.ride_messages(spark, where)))
+    want = zones.enrich(changelog.running_tip_totals(rides), zones.zone_table(tables.zone_geojson(spark, where)))
+    want = want.select("seq", "location_id", F.col("window_end").alias("time"), "location", "total_tip")
+    assert_same_rows(spark_rows(got), spark_rows(want))
