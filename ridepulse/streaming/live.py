@@ -27,6 +27,7 @@ redeliveries and are skipped.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -178,6 +179,17 @@ class LiveTipJob:
     # --- one micro-batch ---------------------------------------------------
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Run one micro-batch.
+
+        Independent outputs are written concurrently (each is its own Spark
+        job, so their planning and commits overlap); the state for the next
+        batch is written last, once every output of this batch has landed.
+        """
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            writes = []
+            self._process(batch, batch_id, lambda fn, *args: writes.append(pool.submit(fn, *args)), writes)
+
+    def _process(self, batch: DataFrame, batch_id: int, submit, writes) -> None:
         spark = self.spark
         max_event, max_seq, open_windows, pending, alerted, latest_view = self._state(batch_id)
 
@@ -187,10 +199,10 @@ class LiveTipJob:
                 fresh = fresh.where(F.col("seq") > F.lit(max_seq))
             decoded = decode.decode_distinct(fresh).persist()
             rides = decode.valid_rides(decoded)
-            store.write_batch(decode.quarantine(decoded), self.out.quarantine, batch_id)
-            store.write_batch(decode.outcome_counts(decoded), self.out.counts, batch_id)
+            submit(store.write_batch, decode.quarantine(decoded), self.out.quarantine, batch_id)
+            submit(store.write_batch, decode.outcome_counts(decoded), self.out.counts, batch_id)
             if self.keep_rides:
-                store.write_batch(rides, self.out.rides, batch_id)
+                submit(store.write_batch, rides, self.out.rides, batch_id)
         else:
             decoded = None
             # Only the columns the tip job reads travel through the shuffle
@@ -248,12 +260,13 @@ class LiveTipJob:
         )
         # Rebalance by day so each day gets few, evenly sized files (AQE
         # splits a busy day, e.g. today in a live stream, across tasks).
-        (
+        submit(
             history.hint("rebalance", "date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("date", "batch")
-            .parquet(self.out.history)
+            .parquet,
+            self.out.history,
         )
 
         # Latest view: the previous snapshot overwritten by this batch's results.
@@ -267,10 +280,10 @@ class LiveTipJob:
             "window_end",
             "seq",
         )
-        store.write_batch(view, self.out.latest, batch_id)
+        view = view.persist()
+        submit(store.write_batch, view, self.out.latest, batch_id)
         if self.leaderboard:
-            board = latest.leaderboard(spark, spark.read.parquet(store.batch_path(self.out.latest, batch_id)), self.top_n)
-            store.write_batch(board, self.out.leaderboard, batch_id)
+            submit(store.write_batch, latest.leaderboard(spark, view, self.top_n), self.out.leaderboard, batch_id)
 
         # Window totals changed in this batch: the last result per zone and window.
         last = Window.partitionBy("location_id", "window_end").orderBy(F.col("seq").desc())
@@ -280,7 +293,7 @@ class LiveTipJob:
             .select("location_id", "window_end", "total_tip", F.col("seq").alias("last_seq"))
         )
         if self.window_updates:
-            store.write_batch(updates, self.out.updates, batch_id)
+            submit(store.write_batch, updates, self.out.updates, batch_id)
 
         # Windows: still open, or closed by this batch's watermark.
         merged = open_windows.unionByName(updates)
@@ -298,7 +311,7 @@ class LiveTipJob:
         if self.closed_windows or self.hourly_best:
             closed_now = closed_now.persist()
         if self.closed_windows:
-            store.write_batch(closed_now.select("location_id", "window_end", "total_tip"), self.out.closed, batch_id)
+            submit(store.write_batch, closed_now.select("location_id", "window_end", "total_tip"), self.out.closed, batch_id)
 
         if self.hourly_best:
             waiting = closed_now.select("location_id", "window_end", "total_tip")
@@ -307,18 +320,20 @@ class LiveTipJob:
             hour_end_us = F.unix_micros(windows.window_hour()) + F.lit(3_600_000_000)
             wm = F.lit(watermark_us if watermark_us is not None else -(2**62))
             ready = waiting.where(hour_end_us <= wm)
-            store.write_batch(windows.best_per_hour(ready), self.out.hourly_best, batch_id)
-            store.write_batch(waiting.where(hour_end_us > wm), f"{self.out.state}/pending_closed", batch_id)
+            submit(store.write_batch, windows.best_per_hour(ready), self.out.hourly_best, batch_id)
+            submit(store.write_batch, waiting.where(hour_end_us > wm), f"{self.out.state}/pending_closed", batch_id)
 
         if self.spike_threshold is not None:
             self._alerts(results, alerted, still_open, batch_id)
 
-        # State for the next batch.
+        # State for the next batch, once every output of this one is written.
+        for write in writes:
+            write.result()
         store.write_batch(still_open, f"{self.out.state}/open", batch_id)
         scalars = spark.createDataFrame([(new_max_event, new_max_seq)], "max_event_us long, max_seq long")
         store.write_batch(scalars, f"{self.out.state}/scalars", batch_id)
 
-        for df in (decoded, rides if decoded is None else None, usable, results, closed_now):
+        for df in (decoded, rides if decoded is None else None, usable, results, closed_now, view):
             if df is not None:
                 df.unpersist()
 
