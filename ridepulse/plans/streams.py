@@ -12,8 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import StreamingQueryException
 
-from ridepulse.operators import zones
+from ridepulse.operators import latest, zones
 from ridepulse.schema import MESSAGE_SCHEMA, TOP_N
 from ridepulse.session import new_run_dir
 from ridepulse.sources import tables
@@ -64,6 +65,122 @@ def live_zone_tips(spark: SparkSession, folder: str) -> DataFrame:
     return live.read_history(spark, outputs)
 
 
+def stream_fan_out(spark: SparkSession, folder: str) -> DataFrame:
+    """Both sinks of one live run side by side, one row per zone either sink holds.
+
+    The live job feeds history and the latest view from one result stream.
+    For every zone this gives the number of history rows, the newest history
+    row (highest ``seq``, then earlier window end) and the latest view's
+    value; ``agrees`` is true when the view holds exactly that newest row.
+    """
+    outputs = run_to_end(spark, folder, "messages", "fan-out")
+    history = live.read_history(spark, outputs).withColumnRenamed("time", "window_end")
+    counts = history.groupBy("location_id").agg(F.count(F.lit(1)).alias("history_rows"))
+    newest = latest.latest_per_zone(history).select(
+        "location_id",
+        F.col("seq").alias("history_seq"),
+        F.col("window_end").alias("history_window_end"),
+        F.col("total_tip").alias("history_total_tip"),
+    )
+    view = live.read_latest(spark, outputs)
+    if view is None:
+        view = spark.createDataFrame([], "location_id int, seq long, window_end timestamp, total_tip double")
+    view = view.select(
+        "location_id",
+        F.col("seq").alias("view_seq"),
+        F.col("window_end").alias("view_window_end"),
+        F.col("total_tip").alias("view_total_tip"),
+    )
+    # Both sides hold at most one row per zone, so the joins are small and
+    # keyed; neither grows with the number of rides.
+    both = counts.join(newest, "location_id", "inner").join(view, "location_id", "full")
+    agrees = (
+        F.col("history_seq").eqNullSafe(F.col("view_seq"))
+        & F.col("history_window_end").eqNullSafe(F.col("view_window_end"))
+        & F.col("history_total_tip").eqNullSafe(F.col("view_total_tip"))
+    )
+    return both.select(
+        F.col("location_id").cast("int").alias("location_id"),
+        F.coalesce(F.col("history_rows"), F.lit(0)).cast("long").alias("history_rows"),
+        "history_seq",
+        "history_window_end",
+        "history_total_tip",
+        "view_seq",
+        "view_window_end",
+        "view_total_tip",
+        agrees.alias("agrees"),
+    )
+
+
+class _LostAfterBatch(RuntimeError):
+    """Raised on purpose to end a query as a lost driver would."""
+
+
+def live_job_across_restart(
+    spark: SparkSession,
+    messages_path: str,
+    zone_path: str,
+    stop_after_batches: int = 2,
+    files_per_trigger: int = 1,
+) -> live.LiveOutputs:
+    """Run the live job over the message files under ``messages_path`` with one loss.
+
+    ``zone_path`` is a table of zone GeoJSON loads (one row per load), read
+    again every micro-batch. The job takes ``files_per_trigger`` files per
+    micro-batch. The first query ends with an error right after batch
+    ``stop_after_batches`` has written its outputs but before the checkpoint
+    records it done, as if the driver were lost at the worst moment. A new
+    query on the same checkpoint and outputs replays that batch and runs the
+    rest. Outputs are keyed by batch and the checkpoint records each batch's
+    input, so the result equals an uninterrupted run: no ride is lost or
+    counted twice.
+    """
+    root = new_run_dir(spark, "restart")
+    outputs = live.LiveOutputs(root)
+    checkpoint = f"{root}/_checkpoint"
+    marker = f"lost after batch {stop_after_batches}"
+
+    def zone_table():
+        return zones.zone_table(spark.read.parquet(zone_path))
+
+    def source():
+        return (
+            spark.readStream.schema(MESSAGE_SCHEMA)
+            .option("maxFilesPerTrigger", str(files_per_trigger))
+            .parquet(messages_path)
+        )
+
+    first_job = live.LiveTipJob(spark, outputs, "messages", zones_reader=zone_table)
+
+    def process_then_lose(batch: DataFrame, batch_id: int) -> None:
+        first_job.process(batch, batch_id)
+        if batch_id >= stop_after_batches:
+            raise _LostAfterBatch(marker)
+
+    first = (
+        source().writeStream.foreachBatch(process_then_lose)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    try:
+        first.awaitTermination()
+    except StreamingQueryException as lost:
+        if marker not in str(lost):
+            raise
+
+    second = live.start(
+        live.LiveTipJob(spark, outputs, "messages", zones_reader=zone_table),
+        source(),
+        checkpoint,
+        trigger={"availableNow": True},
+    )
+    second.awaitTermination()
+    if second.exception() is not None:
+        raise RuntimeError(f"live job failed after the restart: {second.exception()}")
+    return outputs
+
+
 def live_latest_view(spark: SparkSession, folder: str) -> DataFrame:
     """The latest view the live job leaves after the message stream."""
     outputs = run_to_end(spark, folder, "messages", "live-latest-view")
