@@ -95,24 +95,28 @@ def zone_table(geojson: DataFrame, current: DataFrame | None = None) -> DataFram
 def enrich(results: DataFrame, zones: DataFrame, key: str = "location_id") -> DataFrame:
     """Add each result's zone centre as ``location``; unknown zones keep a null location.
 
-    The zone table has one row per zone id, a bounded dimension, so it is
-    broadcast and no result row moves.
+    The zone table has one row per zone id. Its size depends on the zone
+    files, not on the rides, so no hint forces a broadcast: Spark's size
+    check (``spark.sql.autoBroadcastJoinThreshold``, revisited by adaptive
+    execution with the real size) broadcasts it while it is small, so no
+    result row moves, and falls back to a shuffled join beyond that.
     """
     dim = zones.select(F.col("location_id").alias(key), "location")
-    return results.join(F.broadcast(dim), key, "left")
+    return results.join(dim, key, "left")
 
 
 def unknown_zone_rides(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """``location_id, rides, total_tip`` for pickup zones of usable rides with no centre.
 
-    Rides are counted per zone first (a partial aggregate), then the small
-    per-zone table is anti-joined with the zone table.
+    Rides are counted per zone first (a partial aggregate), then the
+    per-zone table is anti-joined with the zone table; Spark's size check
+    picks a broadcast or a shuffled join.
     """
     per_zone = usable_rides(trips).groupBy("location_id").agg(
         F.count(F.lit(1)).alias("rides"), F.sum("tip").alias("total_tip")
     )
     known = zones.select("location_id")
-    return per_zone.join(F.broadcast(known), "location_id", "left_anti").select(
+    return per_zone.join(known, "location_id", "left_anti").select(
         "location_id", "rides", "total_tip"
     )
 
