@@ -17,6 +17,10 @@ from ridepulse.functions.text import coordinate_text
 
 _ID_TEXT = r"^([0-9]+)(\.0+)?$"
 
+# Largest zone table (rows) broadcast to the results it enriches: about
+# 100 MB of (id, "lat,lon") rows, well inside executor memory.
+BROADCAST_ZONE_ROWS = 2_000_000
+
 
 def usable_zone_id(raw: Column) -> Column:
     """The zone id of a feature: digits after trimming, optionally ``.0``; else null."""
@@ -92,16 +96,23 @@ def zone_table(geojson: DataFrame, current: DataFrame | None = None) -> DataFram
     return with_location_text(upsert_zones(zone_features(geojson), current))
 
 
-def enrich(results: DataFrame, zones: DataFrame, key: str = "location_id") -> DataFrame:
+def enrich(
+    results: DataFrame,
+    zones: DataFrame,
+    key: str = "location_id",
+    broadcast_rows: int = BROADCAST_ZONE_ROWS,
+) -> DataFrame:
     """Add each result's zone centre as ``location``; unknown zones keep a null location.
 
-    The zone table has one row per zone id. Its size depends on the zone
-    files, not on the rides, so no hint forces a broadcast: Spark's size
-    check (``spark.sql.autoBroadcastJoinThreshold``, revisited by adaptive
-    execution with the real size) broadcasts it while it is small, so no
-    result row moves, and falls back to a shuffled join beyond that.
+    The zone table has one row per zone id; its size depends on the zone
+    files, not on the rides. Spark's estimate for it (parsed from GeoJSON
+    and upserted) is loose, so its rows are counted, one small pass over the
+    zone files: at most ``broadcast_rows`` rows are broadcast and no result
+    row moves; a larger table is joined by a shuffle on the zone id.
     """
     dim = zones.select(F.col("location_id").alias(key), "location")
+    if dim.count() <= broadcast_rows:
+        dim = F.broadcast(dim)
     return results.join(dim, key, "left")
 
 

@@ -78,3 +78,21 @@ def test_zone_upsert_overwrites_in_order_and_skips_unusable(spark):
 def test_zone_text_is_shortest(spark):
     for r in zones.zone_table(tables.zone_geojson(spark, folder("sf0.01"))).collect():
         assert r.location == f"{r.lat!r},{r.lon!r}"
+
+
+def test_enrich_same_rows_broadcast_or_shuffled(spark):
+    results = spark.createDataFrame(
+        [(1, 10, 1.5), (2, 20, 2.0), (3, 99, 0.5), (4, None, 1.0), (5, 10, 3.0)],
+        "seq long, location_id int, total_tip double",
+    )
+    dim = spark.createDataFrame(
+        [(10, "40.7,-73.9"), (20, "40.8,-73.95")], "location_id int, location string"
+    )
+    small = zones.enrich(results, dim)
+    large = zones.enrich(results, dim, broadcast_rows=0)
+    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
+    plan = large._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+    expected = {(1, 10, "40.7,-73.9"), (2, 20, "40.8,-73.95"), (3, 99, None), (4, None, None), (5, 10, "40.7,-73.9")}
+    for got in (small, large):
+        assert {(r.seq, r.location_id, r.location) for r in got.collect()} == expected
