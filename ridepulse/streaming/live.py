@@ -250,6 +250,9 @@ class LiveTipJob:
 
         # History: every result with the zone centre, partitioned by day of window end.
         zone_table = self.zones_reader() if self.zones_reader else None
+        if zone_table is not None:
+            # Built once per batch: enrichment counts it, then joins it.
+            zone_table = zone_table.persist()
         history = results.withColumnRenamed("window_end", "time")
         if zone_table is not None:
             history = zones.enrich(history, zone_table)
@@ -333,7 +336,7 @@ class LiveTipJob:
         scalars = spark.createDataFrame([(new_max_event, new_max_seq)], "max_event_us long, max_seq long")
         store.write_batch(scalars, f"{self.out.state}/scalars", batch_id)
 
-        for df in (decoded, rides if decoded is None else None, usable, results, closed_now, view):
+        for df in (decoded, rides if decoded is None else None, usable, results, closed_now, view, zone_table):
             if df is not None:
                 df.unpersist()
 
