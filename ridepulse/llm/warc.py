@@ -186,4 +186,4 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYT
     files = spark.read.format("binaryFile").load(folder).select("path", "length").where("length > 0")
     starts = files.select("path", "length", F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(split_bytes).cast("long"))).alias("start"))
     ranges = starts.select("path", "start", F.least(F.col("start") + split_bytes, "length").alias("end"))
-    return ranges.repartition("path", "start").mapInArrow(run, _RECORD)
+    return ranges.repartitionByRange(max(ranges.count(), 1), "path", "start").mapInArrow(run, _RECORD)
