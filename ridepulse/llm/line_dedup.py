@@ -2,82 +2,87 @@
 
 A text is cut into lines, and lines into sentences, since passages are often
 quoted in the middle of a line; both are called lines here. A gram is a line
-with as many following lines as it takes to reach ``GRAM_WORDS`` words. Of the
-grams that start within ``WINDOW_WORDS`` words of each other, the one with the
-least hash is a fingerprint. Any repeated run of at least ``GRAM_WORDS +
-WINDOW_WORDS - 1`` words therefore shares a fingerprint with its first copy.
+with as many following lines as it takes to reach ``GRAM_BYTES``. Of ``WINDOW``
+neighbouring grams the one with the least hash is a fingerprint, so any run
+that holds as many grams as a window shares a fingerprint with its first copy.
+From there a match is extended both ways.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-GRAM_WORDS = 20
-WINDOW_WORDS = 15
+from ridepulse.llm.stored import stored
 
-# Before the first visible character after a line feed, or after a sentence.
-_CUT = r"(?<=\n)(?=[ \t]*\S)|(?<=[.!?] )(?=\S)"
+# About 17 words make a gram, and a run is deleted from about 30 words.
+GRAM_BYTES, RUN_BYTES = 100, 180
+WINDOW = 3
+# Lines that a gram may have, and that a match is extended by on each side;
+# fingerprints of a longer run lie closer together than that.
+REACH = 16
+
+_MARK = "\x01"
 
 
 def text_lines(text: Column) -> Column:
     """The lines and sentences of a text; joined, they give the text again."""
-    return F.split(text, _CUT)
+    marked = F.replace(F.replace(text, F.lit("\n"), F.lit("\n" + _MARK)), F.lit(". "), F.lit(". " + _MARK))
+    return F.split(marked, _MARK)
+
+
+def _fingerprints(lines: DataFrame) -> DataFrame:
+    """``doc_id, gram, line, many``: chosen grams, where they start, and their number of lines."""
+    gram = f"""
+        transform(lines, (x, i) -> aggregate(
+            slice(lines, i + 1, {REACH}),
+            named_struct('gram', 0L, 'size', 0, 'many', 0),
+            (a, x) -> if(a.size >= {GRAM_BYTES}, a,
+                named_struct('gram', xxhash64(a.gram, x.hash), 'size', a.size + x.size, 'many', a.many + 1)),
+            a -> if(a.size >= {GRAM_BYTES}, named_struct('gram', a.gram, 'many', a.many), null)))"""
+    least = f"transform(grams, (x, i) -> array_min(slice(grams, i + 1, {WINDOW})))"
+    chosen = f"""
+        filter(
+            transform(grams, (x, i) -> if(
+                array_contains(slice(least, greatest(i + 2 - {WINDOW}, 1), least(i + 1, {WINDOW})), x),
+                named_struct('gram', x.gram, 'line', i, 'many', x.many), null)),
+            x -> x is not null)"""
+    grams = lines.select("doc_id", F.expr(gram).alias("grams")).withColumn("least", F.expr(least))
+    return grams.select("doc_id", F.inline(F.expr(chosen)))
 
 
-def _equal_ahead(a: str, b: str) -> Column:
-    """How many leading elements of two arrays are equal."""
-    differs = F.zip_with(a, b, lambda x, y: ~x.eqNullSafe(y))
-    first = F.array_position(differs, True)
-    return F.when(first > 0, first - 1).otherwise(F.least(F.size(a), F.size(b))).cast("int")
+def _equal_ahead(a: str, b: str) -> str:
+    """SQL for how many leading lines of two arrays are equal."""
+    differs = f"array_position(zip_with({a}, {b}, (x, y) -> not (x.hash <=> y.hash)), true)"
+    return f"cast(if({differs} > 0, {differs} - 1, size({a})) as int)"
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, line`` of every line in a run that an earlier place has too.
+    """``doc_id, cut``: the numbers of lines in runs that an earlier place has too.
 
     Earlier means a smaller ``doc_id``, or a smaller position in the same
     document without overlap.
     """
-    lines = docs.select("doc_id", F.posexplode(text_lines(F.col("text"))).alias("line", "words"))
-    plain = F.trim(F.translate("words", "\n\r\t", "   "))
-    lines = lines.select(
-        "doc_id", "line", F.xxhash64(plain).alias("hash"), (F.length(plain) - F.length(F.translate(plain, " ", "")) + 1).alias("words")
-    ).repartition("doc_id")
-    once = F.row_number().over(Window.partitionBy("doc_id", "line").orderBy("hash"))
-    by_line = Window.partitionBy("doc_id").orderBy("line")
-    start = F.sum("words").over(by_line.rowsBetween(Window.unboundedPreceding, 0)) - F.col("words")
-    lines = lines.withColumn("once", once).where("once = 1").drop("once").withColumn("start", start)
-    by_word = Window.partitionBy("doc_id").orderBy("start")
-    ahead = by_word.rangeBetween(0, GRAM_WORDS - 1)
-    full = F.sum("words").over(ahead) >= GRAM_WORDS
-    grams = lines.withColumn("gram", F.when(full, F.xxhash64(F.collect_list("hash").over(ahead)))).withColumn(
-        "many", F.count("*").over(ahead).cast("int")
-    )
-    least = F.min(F.when(F.col("gram").isNotNull(), F.struct("gram", "line", "many", "start"))).over(by_word.rangeBetween(0, WINDOW_WORDS - 1))
-    chosen = grams.withColumn("least", least)
-    chosen = chosen.withColumn("last", F.lag("least.line").over(by_word)).withColumn(
-        "fingerprint", F.col("least").isNotNull() & ~F.col("last").eqNullSafe(F.col("least.line"))
-    )
-    # What lies around each gram, nearest line first, to extend matches into.
-    reach = GRAM_WORDS + WINDOW_WORDS
-    around = by_word.rangeBetween(-reach, 2 * reach)
-    near = F.collect_list(F.struct("line", "hash")).over(around)
-    prints = chosen.withColumn("near", near).where("fingerprint").select(
-        "doc_id",
-        F.col("least.gram").alias("gram"),
-        F.col("least.line").alias("line"),
-        F.col("least.many").alias("many"),
-        F.expr("reverse(transform(filter(near, x -> x.line < least.line), x -> x.hash))").alias("before"),
-        F.expr("transform(filter(near, x -> x.line >= least.line + least.many), x -> x.hash)").alias("after"),
+    hashed = F.transform(
+        text_lines(F.col("text")),
+        lambda x: F.struct(F.xxhash64(F.btrim(x, F.lit(" \n\r\t"))).alias("hash"), F.octet_length(x).alias("size")),
     )
-    place = F.struct("doc_id", "line", "before", "after")
-    firsts = prints.groupBy("gram").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
-    later = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("line") >= F.col("first.line") + F.col("many"))
-    matches = prints.join(firsts, "gram").where(later)
-    matches = matches.select("*", F.col("first.before").alias("other_before"), F.col("first.after").alias("other_after"))
-    low = F.col("line") - _equal_ahead("before", "other_before")
-    high = F.col("line") + F.col("many") - 1 + _equal_ahead("after", "other_after")
-    return matches.select("doc_id", F.explode(F.sequence(low, high)).alias("line")).distinct()
+    lines = stored(docs.where("text is not null").select("doc_id", hashed.alias("lines")))
+    prints = _fingerprints(lines)
+    firsts = prints.groupBy("gram").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.max(F.struct("doc_id", "line")).alias("last"))
+    firsts = firsts.where("first < last").select("gram", F.col("first.doc_id").alias("source"), F.col("first.line").alias("at"))
+    matches = prints.join(firsts, "gram").where("doc_id != source or line >= at + many")
+    pairs = matches.groupBy("doc_id", "source").agg(F.collect_list(F.struct("line", "at", "many")).alias("matches"))
+    theirs = lines.select(F.col("doc_id").alias("source"), F.col("lines").alias("theirs"))
+    pairs = pairs.join(theirs, "source").join(lines, "doc_id")
+    before = "reverse(slice({0}, greatest({1} + 1 - {2}, 1), least({1}, {2})))"
+    after = "slice({0}, {1} + m.many + 1, {2})"
+    sides = [_equal_ahead(side.format("lines", "m.line", REACH), side.format("theirs", "m.at", REACH)) for side in (before, after)]
+    runs = f"transform(matches, m -> named_struct('low', m.line - {sides[0]}, 'high', m.line + m.many - 1 + {sides[1]}))"
+    size = "aggregate(slice(lines, r.low + 1, r.high - r.low + 1), 0L, (a, x) -> a + x.size)"
+    cut = f"array_distinct(flatten(transform(filter(runs, r -> {size} >= {RUN_BYTES}), r -> sequence(r.low, r.high))))"
+    found = pairs.withColumn("runs", F.expr(runs)).select("doc_id", F.expr(cut).alias("cut")).where("size(cut) > 0")
+    return found.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("cut"))).alias("cut"))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -87,9 +92,9 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     there is such a column, ``n_chars`` counted anew. Single short lines that
     recur, such as licence notes, stay. A text made only of repeated passages
     becomes empty. Null and empty texts stay as they are; rows that share an
-    id count as one document and lose the same lines.
+    id lose the same lines.
     """
-    cut = repeated_lines(docs).groupBy("doc_id").agg(F.collect_list("line").alias("_cut_lines"))
+    cut = repeated_lines(docs).withColumnRenamed("cut", "_cut_lines")
     left = F.filter(text_lines(F.col("text")), lambda line, i: ~F.array_contains("_cut_lines", i))
     text = F.when(F.col("_cut_lines").isNull(), F.col("text")).otherwise(F.array_join(left, ""))
     kept = docs.join(cut, "doc_id", "left").withColumn("text", text)
