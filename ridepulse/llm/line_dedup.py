@@ -70,7 +70,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = stored(docs.where("text is not null").select("doc_id", hashed.alias("lines")))
     prints = _fingerprints(lines)
     firsts = prints.groupBy("gram").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.max(F.struct("doc_id", "line")).alias("last"))
-    firsts = firsts.where("first < last").select("gram", F.col("first.doc_id").alias("source"), F.col("first.line").alias("at"))
+    # Stored, so that the join deals out both sides anew and a common gram can be split.
+    firsts = stored(firsts.where("first < last").select("gram", F.col("first.doc_id").alias("source"), F.col("first.line").alias("at")))
     matches = prints.join(firsts, "gram").where("doc_id != source or line >= at + many")
     pairs = matches.groupBy("doc_id", "source").agg(F.collect_list(F.struct("line", "at", "many")).alias("matches"))
     theirs = lines.select(F.col("doc_id").alias("source"), F.col("lines").alias("theirs"))
