@@ -22,7 +22,7 @@ SAMPLE_DOCS = 400
 # Bytes of a dictionary, and of text that is encoded at a time, so that the
 # dictionary rather than the text before decides the size throughout.
 DICTIONARY, CHUNK = 96 << 10, 4 << 10
-LEVEL = 3
+LEVEL = 9
 # Least difference of the two smallest sizes, in parts of the smallest.
 MARGIN = 0.01
 UNKNOWN = "und"
