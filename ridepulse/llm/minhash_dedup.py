@@ -154,6 +154,9 @@ def near_duplicates(
     members = classes.select("id", "sketch", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     members = stored(members.join(shared.select("band"), "band"))
+    wanted = members.select("id").distinct()
+    single = texts.join(wanted, "id", "left_semi").dropDuplicates(["id"]).select("id", "text")
+    sets = stored(single.mapInArrow(_full_sets(words), "id long, shingles binary"))
     links = None
     for turn in range(PIVOT_ROUNDS + 1):
         now = members if links is None else _in_several_groups(members, links)
@@ -172,7 +175,7 @@ def near_duplicates(
                 (now.band == other.band) & (F.col("id") < F.col("pivot")) & (F.col("component") != F.col("theirs")) & _alike("sketch", "other", percent),
             )
         pairs = stored(pairs.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct())
-        found = _verified(texts, pairs, words, percent)
+        found = _verified(sets, pairs, percent)
         links = stored(found if links is None else links.union(found))
     groups = components(links)
     grouped = classes.join(groups, "id", "left").select("digest", F.coalesce("component_id", "id").alias("component_id"))
@@ -192,11 +195,7 @@ def _in_several_groups(members: DataFrame, links: DataFrame) -> DataFrame:
     return stored(now.join(open_bands.select("band"), "band"))
 
 
-def _verified(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = stored(
-        texts.join(wanted, "id", "left_semi").dropDuplicates(["id"]).select("id", "text").mapInArrow(_full_sets(words), "id long, shingles binary")
-    )
+def _verified(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     first = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
     second = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
     return pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInArrow(_confirmed(percent), "a long, b long")
