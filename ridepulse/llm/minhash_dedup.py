@@ -21,11 +21,11 @@ from ridepulse.llm.components import components
 from ridepulse.llm.shingles import mixed, shingle_sets
 from ridepulse.llm.stored import stored
 
+# The first samples make the bands; all of them go into the sketch.
 BANDS, ROWS = 25, 5
-SKETCH_BITS = 256
-PIVOT_ROUNDS = 2
+_SAMPLES, SKETCH_BITS = 512, 1024
+PIVOT_ROUNDS = 3
 
-_SAMPLES = BANDS * ROWS
 _SEEDS = mixed(np.arange(1, _SAMPLES + 1, dtype=np.uint64))
 _FACTORS = (_SEEDS >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _SIGNATURE = "id long, n_shingles long, digest binary, sketch array<long>, bands array<long>"
@@ -50,7 +50,7 @@ def _odd_sketches(samples: np.ndarray) -> np.ndarray:
 
 
 def _band_keys(samples: np.ndarray) -> np.ndarray:
-    parts = samples.astype(np.uint64).reshape(len(samples), BANDS, ROWS)
+    parts = samples[:, : BANDS * ROWS].astype(np.uint64).reshape(len(samples), BANDS, ROWS)
     key = np.broadcast_to(_SEEDS[:BANDS], parts.shape[:2])
     for i in range(ROWS):
         key = mixed(key * np.uint64(31) + parts[:, :, i])
@@ -114,13 +114,14 @@ def _confirmed(percent: int):
 def _sketch_limit(percent: int) -> int:
     """Differing bits beyond which a pair is below ``percent`` for all but a vanishing chance.
 
-    At the threshold the differing samples have a mean and a deviation; five
-    deviations above are allowed, plus five of the bitmap's own noise.
+    The differing samples of a pair at the threshold vary, and so does the
+    number of them that meet in one bit; four joint deviations are allowed.
     """
     share = 1 - percent / 100
-    differing = 2 * (_SAMPLES * share + 5 * np.sqrt(_SAMPLES * share * (1 - share)))
-    part = (1 - np.exp(-2 * differing / SKETCH_BITS)) / 2
-    return int(SKETCH_BITS * part + 5 * np.sqrt(SKETCH_BITS * part * (1 - part)))
+    differing, spread = 2 * _SAMPLES * share, 2 * np.sqrt(_SAMPLES * share * (1 - share))
+    odd = np.exp(-2 * differing / SKETCH_BITS)
+    met = 2 * differing**2 / SKETCH_BITS
+    return int(SKETCH_BITS * (1 - odd) / 2 + 4 * np.sqrt((spread * odd) ** 2 + met))
 
 
 def _alike(a: str, b: str, percent: int):
@@ -151,9 +152,9 @@ def near_duplicates(
         .agg(F.min(F.struct("id", "sketch", "bands")).alias("m"))
         .select("digest", "m.id", "m.sketch", "m.bands")
     )
-    members = classes.select("id", "sketch", F.explode("bands").alias("band"))
+    members = classes.select("id", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    members = stored(members.join(shared.select("band"), "band"))
+    members = stored(members.join(shared.select("band"), "band").join(classes.select("id", "sketch"), "id"))
     wanted = members.select("id").distinct()
     single = texts.join(wanted, "id", "left_semi").dropDuplicates(["id"]).select("id", "text")
     sets = stored(single.mapInArrow(_full_sets(words), "id long, shingles binary"))
@@ -161,9 +162,10 @@ def near_duplicates(
     for turn in range(PIVOT_ROUNDS + 1):
         now = members if links is None else _in_several_groups(members, links)
         if turn < PIVOT_ROUNDS:
-            turned = F.xxhash64("id", F.lit(turn)) if turn else F.col("id")
-            order = F.struct(turned.alias("order"), "id", "sketch", "component")
-            now = now if links is not None else now.withColumn("component", F.col("id"))
+            # The lowest id first, then members of the largest group, another in each band.
+            now = now if turn else now.select("*", F.col("id").alias("component"), F.lit(1).alias("size"))
+            turned = F.xxhash64("id", "band", F.lit(turn)) if turn else F.col("id")
+            order = F.struct((-F.col("size")).alias("size"), turned.alias("order"), "id", "sketch", "component")
             pivots = now.groupBy("band").agg(F.min(order).alias("p")).select(
                 "band", F.col("p.id").alias("pivot"), F.col("p.sketch").alias("other"), F.col("p.component").alias("theirs")
             )
@@ -189,8 +191,9 @@ def near_duplicates(
 
 def _in_several_groups(members: DataFrame, links: DataFrame) -> DataFrame:
     """Bucket members, with their groups, of buckets that hold more than one group."""
-    groups = components(links).withColumnRenamed("component_id", "component")
-    now = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    groups = stored(components(links).withColumnRenamed("component_id", "component"))
+    groups = groups.join(groups.groupBy("component").agg(F.count("*").alias("size")), "component")
+    now = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")).fillna(1, ["size"])
     open_bands = now.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     return stored(now.join(open_bands.select("band"), "band"))
 
