@@ -25,6 +25,8 @@ WINDOW, STRIDE = 32, 16
 HIDDEN, CHARACTERS, TRIGRAMS = 8, 4, 2048
 STATISTICS = 3
 EPOCHS, RATE, BATCH = 8, 0.01, 256
+# Steps that a small sample is trained for at least.
+STEPS = 150
 THRESHOLD = 0.3
 
 _LETTERS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
@@ -207,7 +209,7 @@ def fit(texts: list[str], toxic: list[int]) -> Model:
         owner.append(i)
     state = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in w.items()}
     step = 0
-    for _ in range(EPOCHS):
+    for _ in range(max(EPOCHS, STEPS * BATCH // (2 * len(windows)))):
         chosen = []
         for i, (stats, place, inside, distinct, trigrams) in enumerate(windows):
             heat = (stats[:, :, 0] * inside).max(axis=1) if step < 200 else None
