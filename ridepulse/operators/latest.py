@@ -75,7 +75,7 @@ def leaderboard(
     return rank_top(zero_filled(spark, latest, zone_min, zone_max), n)
 
 
-_KV_KEY = r"^L([1-9][0-9]*)$"
+_KV_KEY = r"^L([1-9][0-9]*)\z"
 
 
 def store_totals(

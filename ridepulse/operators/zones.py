@@ -24,7 +24,7 @@ BROADCAST_ZONE_ROWS = 2_000_000
 
 def usable_zone_id(raw: Column) -> Column:
     """The zone id of a feature: digits after trimming, optionally ``.0``; else null."""
-    text = F.trim(raw)
+    text = F.regexp_replace(raw, r"^\s+|\s+$", "")
     return F.when(text.rlike(_ID_TEXT), F.regexp_extract(text, _ID_TEXT, 1).try_cast("int"))
 
 

@@ -166,9 +166,11 @@ def history_document(spark: SparkSession, folder: str) -> DataFrame:
     return history.history_document(tables.tip_history(spark, folder))
 
 
-def history_time_range(spark: SparkSession, folder: str, start=None, end=None, as_of=None) -> DataFrame:
-    """Stored rows with a window end in a range (open by default)."""
-    return history.time_range(tables.tip_history(spark, folder), start, end, as_of).select(
+def history_time_range(
+    spark: SparkSession, folder: str, start=None, end=None, as_of=None, length: str = "15 minutes"
+) -> DataFrame:
+    """Stored rows with a window end in a range (open by default), or in the ``length`` before ``as_of``."""
+    return history.time_range(tables.tip_history(spark, folder), start, end, as_of, length).select(
         "seq", "time", "location_id", "location", "total_tip"
     )
 

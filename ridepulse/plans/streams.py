@@ -25,12 +25,16 @@ ALERT_THRESHOLD = 25.0
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema=None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Table ``name`` of ``folder`` as a stream, read with a fixed schema."""
+    """Table ``name`` of ``folder`` as a stream, read with a fixed schema.
+
+    The table is one Parquet file or a folder of them. A pattern that matches
+    only its name lets the file source take either.
+    """
     schema = schema or tables.read_table(spark, folder, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
 def run_to_end(

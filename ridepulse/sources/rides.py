@@ -47,7 +47,7 @@ def read_ride_csv(spark: SparkSession, path: str) -> DataFrame:
         .csv(path)
         .select(
             "*",
-            F.col("_metadata.file_name").alias("_file"),
+            F.col("_metadata.file_path").alias("_file"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_row"),
         )
@@ -69,7 +69,7 @@ def read_ride_csv(spark: SparkSession, path: str) -> DataFrame:
             F.lit(0),
         ).alias("_offset"),
     )
-    positioned = raw.join(F.broadcast(offsets), ["_file", "_block"]).withColumn(
+    positioned = raw.join(offsets, ["_file", "_block"]).withColumn(
         "_pos", F.col("_row") - F.col("_first")
     )
     is_header = (F.col("_block") == 0) & (F.col("_pos") == 0)
@@ -82,7 +82,7 @@ def read_ride_csv(spark: SparkSession, path: str) -> DataFrame:
             for name, _ in RIDE_FIELDS
         ],
     )
-    rows = positioned.where(~is_header).join(F.broadcast(headers), "_file")
+    rows = positioned.where(~is_header).join(headers, "_file")
     values = F.array(*[F.col(f"_c{i}") for i in range(_N)])
     line = F.col("_offset") + F.col("_pos") + F.when(F.col("_block") == 0, 0).otherwise(1)
     fields = []

@@ -45,7 +45,7 @@ class IngestJob:
         max_seq = mark.first()["max_seq"] if mark is not None else None
         fresh = batch.select("seq", "value")
         if max_seq is not None:
-            fresh = fresh.where(F.col("seq") > F.lit(max_seq))
+            fresh = self._without_stored(fresh, max_seq, batch_id)
         decoded = decode.decode_distinct(fresh).persist()
         store.write_batch(decode.valid_rides(decoded), self.rides, batch_id)
         store.write_batch(decode.quarantine(decoded), self.quarantine, batch_id)
@@ -57,6 +57,21 @@ class IngestJob:
         )
         decoded.unpersist()
 
+    def _without_stored(self, fresh: DataFrame, max_seq: int, batch_id: int) -> DataFrame:
+        """Drop messages that earlier batches stored.
+
+        Nothing above ``max_seq`` is stored yet. Files may arrive out of order,
+        so messages up to it are compared with the stored ones.
+        """
+        behind = fresh.where(F.col("seq") <= F.lit(max_seq))
+        ahead = fresh.where(F.col("seq") > F.lit(max_seq))
+        if behind.isEmpty():
+            return ahead
+        tables = (store.read_all(self.spark, table) for table in (self.rides, self.quarantine))
+        for table in filter(None, tables):
+            behind = behind.join(table.where(F.col("batch") < batch_id).select("seq"), "seq", "left_anti")
+        return ahead.union(behind.select("seq", "value"))
+
     # --- readers -------------------------------------------------------------
 
     def read_rides(self) -> DataFrame:
