@@ -159,7 +159,7 @@ def compare_with_edited(docs: DataFrame, block_rows: int = 2000) -> DataFrame:
             first = np.flatnonzero(starts[block] == own)
             rows = np.concatenate([np.arange(len(own)), first])
             again = np.concatenate([block, (block[first] + 1) % len(starts)])
-            after = pa.array(rows.size * [0] if not len(rows) else [0] * len(own) + [1] * len(first), pa.int32())
+            after = pa.array([0] * len(own) + [1] * len(first), pa.int32())
             taken = batch.take(pa.array(rows))
             yield pa.RecordBatch.from_arrays([pa.array(again, pa.int64()), taken.column(0), taken.column(1), after], ["block", "doc_id", "text", "after"])
 
