@@ -17,9 +17,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridepulse.functions.exact import EXACT_TYPE, exact_part, large_part
 from ridepulse.functions.rides import usable_rides
 from ridepulse.functions.time import interval_micros
-from ridepulse.operators.ordered import prior_max, running_sum, seq_blocks
+from ridepulse.operators.ordered import block_limits, prior_max, running_sums
 from ridepulse.operators.windows import assign_windows
 from ridepulse.schema import WATERMARK_DELAY, WINDOW_SIZE, WINDOW_SLIDE
 
@@ -28,36 +29,19 @@ def _interval(text: str):
     return F.expr(f"INTERVAL {text}")
 
 
-# A seq block width, a (width, single block) pair, or None to choose from the data.
-Blocks = int | tuple[int, bool] | None
-
-
-def _blocks(rides: DataFrame, width: Blocks) -> tuple[int, bool]:
-    """Seq blocks for an ordered scan: a given width, or one chosen from the data.
-
-    ``width`` may be an int (always split into blocks of that width) or a
-    ``(width, single_block)`` pair from :func:`ridepulse.operators.ordered.seq_blocks`.
-    """
-    if width is None:
-        return seq_blocks(rides)
-    if isinstance(width, tuple):
-        return width
-    return int(width), False
-
-
 def rides_with_watermark(
     rides: DataFrame,
     delay: str = WATERMARK_DELAY,
-    width: Blocks = None,
+    limits: list[int] | None = None,
     prior_event_time=None,
 ) -> DataFrame:
     """Add ``watermark`` to usable rides (``seq, location_id, tip, event_time``).
 
     ``prior_event_time`` is the latest event time seen before these rides, in
     epoch microseconds, used when the table continues an earlier stream.
+    ``limits`` are the starts of the seq blocks, chosen from the rides if not given.
     """
-    width, single = _blocks(rides, width)
-    out = prior_max(rides, "event_time", "_prior", width, single_block=single)
+    out = prior_max(rides, "event_time", "_prior", limits or block_limits(rides))
     if prior_event_time is not None:
         out = out.withColumn(
             "_prior", F.greatest("_prior", F.timestamp_micros(F.lit(int(prior_event_time))))
@@ -65,9 +49,9 @@ def rides_with_watermark(
     return out.withColumn("watermark", F.col("_prior") - _interval(delay)).drop("_prior")
 
 
-def event_time_watermark(trips: DataFrame, delay: str = WATERMARK_DELAY, width: Blocks = None) -> DataFrame:
+def event_time_watermark(trips: DataFrame, delay: str = WATERMARK_DELAY, limits: list[int] | None = None) -> DataFrame:
     """``seq, event_time, watermark`` for every usable ride."""
-    return rides_with_watermark(usable_rides(trips), delay, width).select("seq", "event_time", "watermark")
+    return rides_with_watermark(usable_rides(trips), delay, limits).select("seq", "event_time", "watermark")
 
 
 def judged_pairs(
@@ -76,11 +60,11 @@ def judged_pairs(
     slide: str = WINDOW_SLIDE,
     delay: str = WATERMARK_DELAY,
     grace: str = "0 seconds",
-    width: Blocks = None,
+    limits: list[int] | None = None,
     prior_event_time=None,
 ) -> DataFrame:
     """Every (ride, window) pair with its watermark and a ``late`` flag."""
-    marked = rides_with_watermark(rides, delay, width, prior_event_time)
+    marked = rides_with_watermark(rides, delay, limits, prior_event_time)
     pairs = assign_windows(marked, size, slide)
     late = F.col("watermark").isNotNull() & (
         (F.col("window_end") + _interval(grace)) <= F.col("watermark")
@@ -88,10 +72,10 @@ def judged_pairs(
     return pairs.withColumn("late", F.coalesce(late, F.lit(False)))
 
 
-def late_ride_filter(trips: DataFrame, width: Blocks = None) -> DataFrame:
+def late_ride_filter(trips: DataFrame, limits: list[int] | None = None) -> DataFrame:
     """``seq, location_id, window_end`` of the pairs that are not late."""
     return (
-        judged_pairs(usable_rides(trips), width=width)
+        judged_pairs(usable_rides(trips), limits=limits)
         .where(~F.col("late"))
         .select("seq", "location_id", "window_end")
     )
@@ -103,48 +87,57 @@ def running_totals(
     slide: str = WINDOW_SLIDE,
     delay: str = WATERMARK_DELAY,
     grace: str = "0 seconds",
-    width: Blocks = None,
+    limits: list[int] | None = None,
     prior_event_time=None,
     opening_totals: DataFrame | None = None,
 ) -> DataFrame:
-    """``seq, location_id, window_end, total_tip`` for every kept pair, from usable rides.
+    """One row per kept pair of usable rides: ``seq, location_id, window_end, total_tip``.
 
-    ``opening_totals`` (``location_id, window_end, total_tip``) carries the
-    totals of windows left open by earlier rides, when this table continues a
-    stream; they are added to the running sums.
+    ``exact_total`` and ``large_total`` follow, the parts that ``total_tip`` is
+    made of. ``opening_totals`` carries them (with ``location_id, window_end``)
+    for windows left open by earlier rides, when this table continues a stream.
     """
-    blocks = _blocks(rides, width)
-    kept = judged_pairs(rides, size, slide, delay, grace, blocks, prior_event_time).where(~F.col("late"))
-    summed = running_sum(
-        kept.select("seq", "location_id", "window_end", "tip"),
-        ["location_id", "window_end"],
-        "tip",
-        "total_tip",
-        blocks[0],
-        single_block=blocks[1],
+    limits = limits or block_limits(rides)
+    kept = judged_pairs(rides, size, slide, delay, grace, limits, prior_event_time).where(~F.col("late"))
+    parts = kept.select(
+        "seq",
+        "location_id",
+        "window_end",
+        exact_part(F.col("tip")).alias("exact_tip"),
+        large_part(F.col("tip")).alias("large_tip"),
+    )
+    summed = running_sums(
+        parts, ["location_id", "window_end"], {"exact_total": "exact_tip", "large_total": "large_tip"}, limits
     )
     if opening_totals is not None:
         opening = opening_totals.select(
-            "location_id", "window_end", F.col("total_tip").alias("_opening")
+            "location_id",
+            "window_end",
+            F.col("exact_total").alias("_exact"),
+            F.col("large_total").alias("_large"),
         )
-        summed = summed.join(opening, ["location_id", "window_end"], "left").withColumn(
-            "total_tip", F.col("total_tip") + F.coalesce(F.col("_opening"), F.lit(0.0))
+        summed = summed.join(opening, ["location_id", "window_end"], "left").withColumns(
+            {
+                "exact_total": (F.col("exact_total") + F.coalesce("_exact", F.lit(0).cast(EXACT_TYPE))).cast(EXACT_TYPE),
+                "large_total": F.col("large_total") + F.coalesce("_large", F.lit(0.0)),
+            }
         )
-    return summed.select("seq", "location_id", "window_end", "total_tip")
+    total = F.col("exact_total").cast("double") + F.col("large_total")
+    return summed.select("seq", "location_id", "window_end", total.alias("total_tip"), "exact_total", "large_total")
 
 
-def running_tip_totals(trips: DataFrame, width: Blocks = None) -> DataFrame:
+def running_tip_totals(trips: DataFrame, limits: list[int] | None = None) -> DataFrame:
     """The per-ride changelog over a ride table, with the job's defaults."""
-    return running_totals(usable_rides(trips), width=width)
+    return running_totals(usable_rides(trips), limits=limits).drop("exact_total", "large_total")
 
 
-def late_grace_period(trips: DataFrame, grace: str = "10 seconds", width: Blocks = None) -> DataFrame:
+def late_grace_period(trips: DataFrame, grace: str = "10 seconds", limits: list[int] | None = None) -> DataFrame:
     """Running totals with windows kept open ``grace`` past the watermark."""
-    return running_totals(usable_rides(trips), grace=grace, width=width)
+    return running_totals(usable_rides(trips), grace=grace, limits=limits).drop("exact_total", "large_total")
 
 
 def late_ride_counts(
-    trips: DataFrame, grace: str = "0 seconds", width: Blocks = None
+    trips: DataFrame, grace: str = "0 seconds", limits: list[int] | None = None
 ) -> DataFrame:
     """How many usable rides lose none, one or both of their windows.
 
@@ -153,7 +146,7 @@ def late_ride_counts(
     """
     size_us = interval_micros(WINDOW_SIZE)
     slide_us = interval_micros(WINDOW_SLIDE)
-    marked = rides_with_watermark(usable_rides(trips), width=width)
+    marked = rides_with_watermark(usable_rides(trips), limits=limits)
     t_us = F.unix_micros("event_time")
     first_end = t_us - F.pmod(t_us, F.lit(slide_us)) + F.lit(slide_us)
     gap = F.unix_micros("watermark") - F.lit(interval_micros(grace)) - first_end

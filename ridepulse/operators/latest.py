@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridepulse.functions.text import double_text
 from ridepulse.operators.windows import rank_top
 from ridepulse.schema import TOP_N, ZONE_MAX, ZONE_MIN
 
@@ -105,20 +106,18 @@ def store_totals(
     )
 
 
-def kv_pairs(view: DataFrame) -> DataFrame:
-    """``key, value``: each zone's latest total as the latest-value store holds it.
+def store_rows(view: DataFrame) -> DataFrame:
+    """``view`` with the ``key`` and ``value`` under which the latest-value store holds each zone.
 
     The key is ``L<zone>``; the value is a JSON object with ``location_id``
     and ``total_tip``, both strings. The window is not part of the value.
     """
-    from ridepulse.functions.text import double_text
-
-    return view.select(
-        F.concat(F.lit("L"), F.col("location_id").cast("string")).alias("key"),
-        F.to_json(
-            F.struct(
-                F.col("location_id").cast("string").alias("location_id"),
-                double_text(F.col("total_tip")).alias("total_tip"),
-            )
-        ).alias("value"),
+    value = F.struct(
+        F.col("location_id").cast("string").alias("location_id"), double_text(F.col("total_tip")).alias("total_tip")
     )
+    return view.select(F.concat(F.lit("L"), F.col("location_id").cast("string")).alias("key"), F.to_json(value).alias("value"), "*")
+
+
+def kv_pairs(view: DataFrame) -> DataFrame:
+    """``key, value``: each zone's latest total as the latest-value store holds it."""
+    return store_rows(view).select("key", "value")

@@ -5,9 +5,8 @@ is the latest drop-off seen so far, and running totals add tips in arrival
 order. A window ordered by ``seq`` without a partition would run in a single
 task, so both scans are done in two levels over *seq blocks*:
 
-* ``block = seq div width``; because ``seq`` is unique, a block never holds more
-  than ``width`` rows, and the width is chosen so there are at most
-  ``max_blocks`` blocks.
+* Blocks are cut at quantiles of ``seq``, so they hold about equally many rows
+  however unevenly ``seq`` is spread.
 * A small table with one row per block (or per key and block) carries the
   aggregate of everything before the block, and each block then finishes its
   own scan inside one partition.
@@ -15,96 +14,50 @@ task, so both scans are done in two levels over *seq blocks*:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK = "_seq_block"
 
-DEFAULT_ROWS_PER_BLOCK = 1 << 20
-DEFAULT_MAX_BLOCKS = 1 << 16
+ROWS_PER_BLOCK = 1 << 16
+MAX_BLOCKS = 1 << 12
 
 
-def block_width(
-    df: DataFrame,
-    seq: str = "seq",
-    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-    max_blocks: int = DEFAULT_MAX_BLOCKS,
-) -> int:
-    """Pick a block width from the range and count of ``seq``.
+def seq_quantiles(seq: str = "seq") -> Column:
+    """Aggregate: the values of ``seq`` that cut the rows into ``MAX_BLOCKS`` even parts."""
+    shares = ", ".join(f"{i / MAX_BLOCKS}D" for i in range(1, MAX_BLOCKS))
+    return F.expr(f"percentile_approx(`{seq}`, array({shares}), {4 * MAX_BLOCKS})")
 
-    One aggregate over the ``seq`` column; only three numbers reach the driver.
-    """
-    return seq_blocks(df, seq, rows_per_block, max_blocks)[0]
-
-
-def seq_blocks(
-    df: DataFrame,
-    seq: str = "seq",
-    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-    max_blocks: int = DEFAULT_MAX_BLOCKS,
-) -> tuple[int, bool]:
-    """(block width, whether every row falls in one block of at most ``rows_per_block`` rows)."""
-    row = df.agg(F.min(seq).alias("lo"), F.max(seq).alias("hi"), F.count(seq).alias("n")).first()
-    if row is None or row["n"] == 0:
-        return 1, True
-    return blocks_for(row["lo"], row["hi"], row["n"], rows_per_block, max_blocks)
-
-
-def blocks_for(
-    lo: int,
-    hi: int,
-    n: int,
-    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-    max_blocks: int = DEFAULT_MAX_BLOCKS,
-) -> tuple[int, bool]:
-    """(block width, one block?) for ``n`` rows with ``seq`` from ``lo`` to ``hi``."""
-    if not n:
-        return 1, True
-    width = block_width_for(lo, hi, n, rows_per_block, max_blocks)
-    single = n <= rows_per_block and int(lo) // width == int(hi) // width
-    return width, single
-
-
-def block_width_for(
-    lo: int,
-    hi: int,
-    n: int,
-    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-    max_blocks: int = DEFAULT_MAX_BLOCKS,
-) -> int:
-    """Block width for ``n`` rows with ``seq`` from ``lo`` to ``hi``."""
-    if not n:
-        return 1
-    span = int(hi) - int(lo) + 1
-    blocks = max(1, min(max_blocks, -(-int(n) // rows_per_block)))
-    return max(1, -(-span // blocks))
-
-
-def with_block(df: DataFrame, width: int, seq: str = "seq") -> DataFrame:
+
+def limits_for(quantiles: list[int] | None, rows: int) -> list[int]:
+    """Where blocks start (but for the first), given :func:`seq_quantiles` of ``rows`` rows."""
+    if not quantiles:
+        return [0]
+    blocks = max(2, min(MAX_BLOCKS, -(-rows // ROWS_PER_BLOCK)))
+    return sorted({quantiles[i * MAX_BLOCKS // blocks - 1] for i in range(1, blocks)})
+
+
+def block_limits(df: DataFrame, seq: str = "seq") -> list[int]:
+    """Where the seq blocks of ``df`` start; one aggregate over the ``seq`` column."""
+    row = df.agg(seq_quantiles(seq).alias("quantiles"), F.count(seq).alias("rows")).first()
+    return limits_for(row["quantiles"], row["rows"])
+
+
+def with_block(df: DataFrame, limits: list[int], seq: str = "seq") -> DataFrame:
     """Add the seq block column (monotonic in ``seq``)."""
-    return df.withColumn(BLOCK, F.expr(f"`{seq}` div {int(width)}"))
+    splits = [float("-inf"), *sorted({float(limit) for limit in limits}), float("inf")]
+    return Bucketizer(splits=splits, inputCol=seq, outputCol=BLOCK).transform(df)
 
 
-def prior_max(
-    df: DataFrame,
-    value: str,
-    out: str,
-    width: int,
-    seq: str = "seq",
-    single_block: bool = False,
-) -> DataFrame:
+def prior_max(df: DataFrame, value: str, out: str, limits: list[int], seq: str = "seq") -> DataFrame:
     """Add ``out`` = max(``value``) over all rows with a smaller ``seq``.
 
-    Null for the first row, and nulls in ``value`` never count. With
-    ``single_block`` (all rows known to fit one block, at most
-    ``rows_per_block`` of them) the scan is one ordered window.
+    Null for the first row, and nulls in ``value`` never count.
     """
-    if single_block:
-        before = Window.orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
-        return df.withColumn(out, F.max(value).over(before))
-    blocked = with_block(df, width, seq)
+    blocked = with_block(df, limits, seq)
     per_block = blocked.groupBy(BLOCK).agg(F.max(value).alias("_block_max"))
-    # One row per block, at most max_blocks rows: a single ordered task is cheap.
+    # One row per block, at most MAX_BLOCKS rows: a single ordered task is cheap.
     before = per_block.select(
         BLOCK,
         F.max("_block_max")
@@ -119,42 +72,28 @@ def prior_max(
     )
 
 
-def running_sum(
-    df: DataFrame,
-    keys: list[str],
-    value: str,
-    out: str,
-    width: int,
-    seq: str = "seq",
-    single_block: bool = False,
+def running_sums(
+    df: DataFrame, keys: list[str], sums: dict[str, str], limits: list[int], seq: str = "seq"
 ) -> DataFrame:
-    """Add ``out`` = sum(``value``) over rows with the same ``keys`` and ``seq`` up to this row.
+    """Add a running sum per entry of ``sums`` (new column: summed column).
 
-    A hot key (one zone and window holding a large share of rides) is split
-    across its seq blocks, so no task sorts more than one block of it. With
-    ``single_block`` the sum is one window per key.
+    Each adds up the rows with the same ``keys`` and ``seq`` up to this row. A
+    hot key (one zone and window holding a large share of rides) is split
+    across its seq blocks, so no task sorts more than one block of it.
     """
-    if single_block:
-        upto = Window.partitionBy(*keys).orderBy(seq).rowsBetween(Window.unboundedPreceding, 0)
-        return df.withColumn(out, F.sum(value).over(upto))
-    blocked = with_block(df, width, seq)
-    per_block = blocked.groupBy(*keys, BLOCK).agg(F.sum(value).alias("_block_sum"))
-    offsets = per_block.select(
-        *keys,
-        BLOCK,
-        F.coalesce(
-            F.sum("_block_sum").over(
-                Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0.0),
-        ).alias("_offset"),
-    )
-    within = (
-        Window.partitionBy(*keys, BLOCK).orderBy(seq).rowsBetween(Window.unboundedPreceding, 0)
-    )
+    blocked = with_block(df, limits, seq)
+    per_block = blocked.groupBy(*keys, BLOCK).agg(*[F.sum(value).alias(out) for out, value in sums.items()])
+    earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_block.select(*keys, BLOCK, *[F.sum(out).over(earlier).alias(f"_before_{out}") for out in sums])
+    within = Window.partitionBy(*keys, BLOCK).orderBy(seq).rowsBetween(Window.unboundedPreceding, 0)
+    totals = {}
+    for out, value in sums.items():
+        # Sums of decimals widen; adding two of the widest would cost a digit.
+        kind = df.schema[value].dataType
+        before = F.coalesce(F.col(f"_before_{out}").cast(kind), F.lit(0).cast(kind))
+        totals[out] = (before + F.sum(value).over(within).cast(kind)).cast(kind)
     return (
         blocked.join(offsets, [*keys, BLOCK], "inner")
-        .withColumn(out, F.col("_offset") + F.sum(value).over(within))
-        .drop(BLOCK, "_offset")
+        .withColumns(totals)
+        .drop(BLOCK, *[f"_before_{out}" for out in sums])
     )
-

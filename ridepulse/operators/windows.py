@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridepulse.functions.exact import exact_sum
 from ridepulse.functions.rides import usable_rides
 from ridepulse.schema import WINDOW_SIZE, WINDOW_SLIDE
 
@@ -57,7 +58,7 @@ def window_tip_totals(
     """
     pairs = assign_windows(usable_rides(trips, zone_col), size, slide)
     return pairs.groupBy("location_id", "window_end").agg(
-        F.sum("tip").alias("total_tip"), F.max("seq").alias("last_seq")
+        exact_sum("tip").alias("total_tip"), F.max("seq").alias("last_seq")
     )
 
 
@@ -80,7 +81,7 @@ def tumbling_tip_totals(trips: DataFrame, size: str = WINDOW_SIZE) -> DataFrame:
     """Per pickup zone and non-overlapping window: each ride counts once."""
     pairs = assign_windows(usable_rides(trips), size, size)
     return pairs.groupBy("location_id", "window_end").agg(
-        F.sum("tip").alias("total_tip"), F.count(F.lit(1)).alias("rides")
+        exact_sum("tip").alias("total_tip"), F.count(F.lit(1)).alias("rides")
     )
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridepulse.functions.exact import exact_sum
 from ridepulse.functions.rides import usable_rides
 from ridepulse.functions.text import coordinate_text
 
@@ -124,7 +125,7 @@ def unknown_zone_rides(trips: DataFrame, zones: DataFrame) -> DataFrame:
     picks a broadcast or a shuffled join.
     """
     per_zone = usable_rides(trips).groupBy("location_id").agg(
-        F.count(F.lit(1)).alias("rides"), F.sum("tip").alias("total_tip")
+        F.count(F.lit(1)).alias("rides"), exact_sum("tip").alias("total_tip")
     )
     known = zones.select("location_id")
     return per_zone.join(known, "location_id", "left_anti").select(

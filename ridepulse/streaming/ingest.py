@@ -3,9 +3,9 @@
 Each micro-batch (``foreachBatch``) decodes its messages once and writes the
 accepted rides, the quarantined messages (with raw text and reason) and the
 count of messages per outcome, each under ``batch=<id>`` so a replayed batch
-changes nothing. A message whose ``seq`` is not above the highest ``seq``
-processed by earlier batches is a redelivery and is skipped; that mark is the
-only state the job keeps.
+changes nothing. A message that an earlier batch stored is a redelivery and is
+skipped. The highest ``seq`` so far, the only state the job keeps, tells which
+messages need that comparison.
 """
 
 from __future__ import annotations
@@ -43,9 +43,7 @@ class IngestJob:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         mark = store.read_snapshot(self.spark, self._mark, before=batch_id)
         max_seq = mark.first()["max_seq"] if mark is not None else None
-        fresh = batch.select("seq", "value")
-        if max_seq is not None:
-            fresh = self._without_stored(fresh, max_seq, batch_id)
+        fresh = store.without_stored(batch.select("seq", "value"), [self.rides, self.quarantine], max_seq, batch_id)
         decoded = decode.decode_distinct(fresh).persist()
         store.write_batch(decode.valid_rides(decoded), self.rides, batch_id)
         store.write_batch(decode.quarantine(decoded), self.quarantine, batch_id)
@@ -57,21 +55,6 @@ class IngestJob:
         )
         decoded.unpersist()
 
-    def _without_stored(self, fresh: DataFrame, max_seq: int, batch_id: int) -> DataFrame:
-        """Drop messages that earlier batches stored.
-
-        Nothing above ``max_seq`` is stored yet. Files may arrive out of order,
-        so messages up to it are compared with the stored ones.
-        """
-        behind = fresh.where(F.col("seq") <= F.lit(max_seq))
-        ahead = fresh.where(F.col("seq") > F.lit(max_seq))
-        if behind.isEmpty():
-            return ahead
-        tables = (store.read_all(self.spark, table) for table in (self.rides, self.quarantine))
-        for table in filter(None, tables):
-            behind = behind.join(table.where(F.col("batch") < batch_id).select("seq"), "seq", "left_anti")
-        return ahead.union(behind.select("seq", "value"))
-
     # --- readers -------------------------------------------------------------
 
     def read_rides(self) -> DataFrame:

@@ -11,7 +11,7 @@ How it runs. Each micro-batch goes through ``foreachBatch``. The batch's
 rides are processed with the table operators of
 :mod:`ridepulse.operators.changelog`, seeded with a small state table written
 by the previous batch: the latest drop-off seen, the highest ``seq`` seen and
-the totals of windows that are still open. Because the watermark and running
+the exact totals of windows that are still open. Because the watermark and running
 totals are worked out ride by ride in ``seq`` order, the results are the same
 whether a batch holds one ride or a million. State stays small: a window
 leaves it once the watermark passes its end.
@@ -21,8 +21,9 @@ Exactly once. Every output of batch ``N`` is written under ``batch=N``
 state read by batch ``N`` is the newest one written by an earlier batch. The
 stream's checkpoint records which input each batch held, so after a stop the
 query resumes where it left off and a replayed batch changes no output.
-Messages whose ``seq`` is not above the highest ``seq`` already processed are
-redeliveries and are skipped.
+Messages that an earlier batch processed are redeliveries and are skipped.
+Files that arrive out of ``seq`` order lose nothing: their rides are judged
+and added when they arrive.
 """
 
 from __future__ import annotations
@@ -34,10 +35,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ridepulse.functions.exact import EXACT_TYPE
 from ridepulse.functions.rides import usable_rides
 from ridepulse.functions.time import interval_micros
-from ridepulse.operators import changelog, decode, latest, windows, zones
-from ridepulse.operators.ordered import blocks_for
+from ridepulse.operators import changelog, decode, export, latest, windows, zones
+from ridepulse.operators.history import window_final_totals
+from ridepulse.operators.ordered import limits_for, seq_quantiles
 from ridepulse.schema import HISTORY_SCHEMA, TOP_N, WATERMARK_DELAY, WINDOW_SIZE, WINDOW_SLIDE
 from ridepulse.streaming import store
 
@@ -47,13 +50,9 @@ HISTORY_TABLE_SCHEMA = T.StructType(
     + [T.StructField("date", T.DateType()), T.StructField("batch", T.LongType())]
 )
 
-_OPEN_SCHEMA = T.StructType(
-    [
-        T.StructField("location_id", T.IntegerType()),
-        T.StructField("window_end", T.TimestampType()),
-        T.StructField("total_tip", T.DoubleType()),
-        T.StructField("last_seq", T.LongType()),
-    ]
+_OPEN_SCHEMA = (
+    "location_id int, window_end timestamp, total_tip double, "
+    f"exact_total {EXACT_TYPE}, large_total double, last_seq long"
 )
 
 
@@ -106,6 +105,10 @@ class LiveOutputs:
     def counts(self) -> str:
         return f"{self.root}/counts"
 
+    @property
+    def published(self) -> str:
+        return f"{self.root}/published"
+
     @property
     def state(self) -> str:
         return f"{self.root}/_state"
@@ -140,6 +143,7 @@ class LiveTipJob:
         spike_threshold: float | None = None,
         pattern: DataFrame | None = None,
         keep_rides: bool = False,
+        publish: bool = False,
     ) -> None:
         if source_kind not in ("messages", "rides"):
             raise ValueError("source_kind must be 'messages' or 'rides'")
@@ -157,6 +161,8 @@ class LiveTipJob:
         self.spike_threshold = spike_threshold
         self.pattern = pattern
         self.keep_rides = keep_rides
+        self.publish = publish
+        self._pattern_path = None
         # The history table exists with its declared schema before any write.
         store.declare_schema(spark, outputs.history, HISTORY_TABLE_SCHEMA)
 
@@ -193,10 +199,9 @@ class LiveTipJob:
         spark = self.spark
         max_event, max_seq, open_windows, pending, alerted, latest_view = self._state(batch_id)
 
+        seen = f"{self.out.state}/seen"
         if self.source_kind == "messages":
-            fresh = batch.select("seq", "value")
-            if max_seq is not None:
-                fresh = fresh.where(F.col("seq") > F.lit(max_seq))
+            fresh = store.without_stored(batch.select("seq", "value"), [seen], max_seq, batch_id)
             decoded = decode.decode_distinct(fresh).persist()
             rides = decode.valid_rides(decoded)
             submit(store.write_batch, decode.quarantine(decoded), self.out.quarantine, batch_id)
@@ -208,9 +213,7 @@ class LiveTipJob:
             # Only the columns the tip job reads travel through the shuffle
             # that drops redelivered copies.
             rides = batch.select("seq", "PULocationID", "tip_amount", "tpep_dropoff_datetime").dropDuplicates(["seq"])
-            if max_seq is not None:
-                rides = rides.where(F.col("seq") > F.lit(max_seq))
-            rides = rides.persist()
+            rides = store.without_stored(rides, [seen], max_seq, batch_id).persist()
 
         usable = usable_rides(rides).persist()
         # One pass gives the batch's event-time and seq statistics (for the
@@ -219,13 +222,13 @@ class LiveTipJob:
         is_usable = F.col("tpep_dropoff_datetime").isNotNull()
         if decoded is not None:
             is_usable = is_usable & F.col("error").isNull()
-        stats = counted.agg(
+        stats = counted.withColumn("_usable_seq", F.when(is_usable, F.col("seq"))).agg(
             F.max(F.when(is_usable, F.unix_micros("tpep_dropoff_datetime"))).alias("max_event_us"),
-            F.min(F.when(is_usable, F.col("seq"))).alias("min_seq"),
-            F.max(F.when(is_usable, F.col("seq"))).alias("max_usable_seq"),
-            F.count(F.when(is_usable, F.lit(1))).alias("n"),
+            seq_quantiles("_usable_seq").alias("quantiles"),
+            F.count("_usable_seq").alias("n"),
             F.max("seq").alias("max_seq"),
         ).first()
+        submit(store.write_batch, counted.select("seq"), seen, batch_id)
         batch_max_seq = stats["max_seq"]
 
         if stats["n"]:
@@ -235,13 +238,15 @@ class LiveTipJob:
                 self.slide,
                 self.delay,
                 self.grace,
-                width=blocks_for(stats["min_seq"], stats["max_usable_seq"], stats["n"]),
+                limits=limits_for(stats["quantiles"], stats["n"]),
                 prior_event_time=max_event,
-                opening_totals=open_windows.select("location_id", "window_end", "total_tip"),
+                opening_totals=open_windows,
             ).persist()
         else:
             results = spark.createDataFrame(
-                [], "seq long, location_id int, window_end timestamp, total_tip double"
+                [],
+                "seq long, location_id int, window_end timestamp, total_tip double, "
+                f"exact_total {EXACT_TYPE}, large_total double",
             )
 
         new_max_event = max((v for v in (max_event, stats["max_event_us"]) if v is not None), default=None)
@@ -272,17 +277,12 @@ class LiveTipJob:
             self.out.history,
         )
 
-        # Latest view: the previous snapshot overwritten by this batch's results.
-        candidates = results.select("seq", "location_id", "window_end", "total_tip")
+        # Latest view: the previous snapshot, overwritten for zones with results in this batch.
+        view = latest.latest_per_zone(results)
         if latest_view is not None:
-            candidates = latest_view.select("seq", "location_id", "window_end", "total_tip").unionByName(candidates)
-        view = latest.latest_per_zone(candidates).select(
-            F.concat(F.lit("L"), F.col("location_id").cast("string")).alias("key"),
-            "location_id",
-            "total_tip",
-            "window_end",
-            "seq",
-        )
+            kept = latest_view.select(view.columns).join(view.select("location_id"), "location_id", "left_anti")
+            view = view.unionByName(kept)
+        view = latest.store_rows(view)
         view = view.persist()
         submit(store.write_batch, view, self.out.latest, batch_id)
         if self.leaderboard:
@@ -293,18 +293,16 @@ class LiveTipJob:
         updates = (
             results.withColumn("_r", F.row_number().over(last))
             .where(F.col("_r") == 1)
-            .select("location_id", "window_end", "total_tip", F.col("seq").alias("last_seq"))
+            .select("location_id", "window_end", "total_tip", "exact_total", "large_total", F.col("seq").alias("last_seq"))
         )
         if self.window_updates:
-            submit(store.write_batch, updates, self.out.updates, batch_id)
+            submit(store.write_batch, updates.drop("exact_total", "large_total"), self.out.updates, batch_id)
+        if self.publish:
+            submit(store.write_batch, export.result_messages(results), self.out.published, batch_id)
 
         # Windows: still open, or closed by this batch's watermark.
-        merged = open_windows.unionByName(updates)
-        merged = (
-            merged.withColumn("_r", F.row_number().over(Window.partitionBy("location_id", "window_end").orderBy(F.col("last_seq").desc())))
-            .where(F.col("_r") == 1)
-            .drop("_r")
-        )
+        untouched = open_windows.join(updates, ["location_id", "window_end"], "left_anti")
+        merged = updates.unionByName(untouched)
         end_us = F.unix_micros("window_end") + F.lit(self.grace_us)
         if watermark_us is None:
             still_open, closed_now = merged, merged.where(F.lit(False))
@@ -340,20 +338,39 @@ class LiveTipJob:
             if df is not None:
                 df.unpersist()
 
-    def _pattern_finals(self) -> DataFrame:
+    def _pattern_finals(self, batch_id: int) -> DataFrame:
         """Final window totals of the stored history, worked out once per run.
 
-        The stored history does not change while the job runs, so its final
-        totals are written once under the job's folder and read back by every
-        micro-batch instead of being recomputed from the whole history.
+        They are written under the job's folder by the run's first batch and read
+        back by the later ones. A restarted job works them out anew.
         """
-        from ridepulse.operators.history import window_final_totals
-
-        path = f"{self.out.state}/pattern_finals"
-        if not store.finished_batches(self.spark, path):
+        if self._pattern_path is None:
+            table = f"{self.out.state}/pattern_finals"
             finals = window_final_totals(self.pattern).select("location_id", "window_end", "total_tip")
-            store.write_batch(finals, path, 0)
-        return self.spark.read.parquet(store.batch_path(path, 0))
+            store.write_batch(finals, table, batch_id)
+            self._pattern_path = store.batch_path(table, batch_id)
+        return self.spark.read.parquet(self._pattern_path)
+
+    def _with_pattern(self, hits: DataFrame, batch_id: int) -> DataFrame:
+        """Alerts with the number, mean and maximum of the zone's totals of earlier windows.
+
+        Both are put in one order of window ends per zone, so no alert is paired
+        with every past window.
+        """
+        past = self._pattern_finals(batch_id).withColumnRenamed("total_tip", "_past")
+        both = hits.withColumn("_hit", F.lit(True)).unionByName(past, allowMissingColumns=True)
+        earlier = (
+            Window.partitionBy("location_id")
+            .orderBy(F.unix_micros("window_end"))
+            .rangeBetween(Window.unboundedPreceding, -1)
+        )
+        return both.withColumns(
+            {
+                "windows": F.count("_past").over(earlier),
+                "avg_total": F.avg("_past").over(earlier),
+                "max_total": F.max("_past").over(earlier),
+            }
+        ).where("_hit")
 
     def _alerts(self, results: DataFrame, alerted: DataFrame | None, still_open: DataFrame, batch_id: int) -> None:
         """First result per zone and window reaching the threshold, with the zone's past pattern."""
@@ -368,21 +385,7 @@ class LiveTipJob:
             hits = hits.join(alerted, ["location_id", "window_end"], "left_anti")
         hits = hits.persist()
         if self.pattern is not None:
-            finals = self._pattern_finals().select(
-                "location_id", F.col("window_end").alias("_past_end"), F.col("total_tip").alias("_past_total")
-            )
-            past = (
-                hits.select("location_id", "window_end")
-                .join(finals, "location_id")
-                .where(F.col("_past_end") < F.col("window_end"))
-                .groupBy("location_id", "window_end")
-                .agg(
-                    F.count(F.lit(1)).alias("windows"),
-                    F.avg("_past_total").alias("avg_total"),
-                    F.max("_past_total").alias("max_total"),
-                )
-            )
-            out = hits.join(past, ["location_id", "window_end"], "left")
+            out = self._with_pattern(hits, batch_id)
         else:
             out = hits.withColumn("windows", F.lit(None).cast("long")).withColumn(
                 "avg_total", F.lit(None).cast("double")

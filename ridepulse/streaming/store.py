@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -47,12 +48,44 @@ def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: list[str
     writer.parquet(batch_path(table, batch_id))
 
 
+def newest_batch(spark: SparkSession, table: str, before: int | None = None) -> int | None:
+    """The newest finished batch of ``table`` below ``before`` (any batch when None).
+
+    A running job asks for the batch just before its own, which is looked up
+    directly, so the cost doesn't grow with the number of batches.
+    """
+    fs, _, jvm = _fs(spark, table)
+    if before and fs.exists(jvm.org.apache.hadoop.fs.Path(batch_path(table, before - 1), "_SUCCESS")):
+        return before - 1
+    return max((b for b in finished_batches(spark, table) if before is None or b < before), default=None)
+
+
 def read_snapshot(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
     """The newest finished batch of ``table`` below ``before`` (any batch when None)."""
-    ids = [b for b in finished_batches(spark, table) if before is None or b < before]
-    if not ids:
-        return None
-    return spark.read.parquet(batch_path(table, ids[-1]))
+    newest = newest_batch(spark, table, before)
+    return None if newest is None else spark.read.parquet(batch_path(table, newest))
+
+
+def without_stored(fresh: DataFrame, tables: list[str], max_seq: int | None, before: int) -> DataFrame:
+    """Drop the rows of ``fresh`` whose ``seq`` a batch below ``before`` stored in ``tables``.
+
+    Nothing above ``max_seq``, the highest ``seq`` of those batches, is stored
+    yet. Files may arrive out of order, so rows up to it are compared with the
+    stored ones; the lowest of them bounds how far back the tables are read.
+    """
+    if max_seq is None:
+        return fresh
+    behind = fresh.where(F.col("seq") <= max_seq)
+    lowest = behind.agg(F.min("seq")).first()[0]
+    ahead = fresh.where(F.col("seq") > max_seq)
+    if lowest is None:
+        return ahead
+    for table in tables:
+        stored = read_all(fresh.sparkSession, table)
+        if stored is not None:
+            known = stored.where((F.col("batch") < before) & F.col("seq").between(lowest, max_seq))
+            behind = behind.join(known.select("seq"), "seq", "left_anti")
+    return ahead.unionByName(behind)
 
 
 def read_all(spark: SparkSession, table: str) -> DataFrame | None:

@@ -4,24 +4,38 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from conftest import folder
 from pyspark.sql import functions as F
 from ridepulse.operators.latest import store_totals
 from ridepulse.operators.zones import usable_zone_id
 from ridepulse.plans import streams
 from ridepulse.sources import rides, tables
+from ridepulse.streaming import live, store
 from ridepulse.streaming.ingest import IngestJob
+from test_trace import trace
 
 
-def test_files_in_the_wrong_order_lose_and_repeat_nothing(spark, scratch_dir):
+@pytest.mark.parametrize("kind", ["ingest", "live"])
+def test_files_in_the_wrong_order_lose_and_repeat_nothing(spark, scratch_dir, kind):
     messages = tables.ride_messages(spark, folder("sf0.001")).dropDuplicates(["seq"]).cache()
     middle = messages.agg(F.expr("percentile(seq, 0.5)")).first()[0]
     late, early = messages.where(F.col("seq") > middle), messages.where(F.col("seq") <= middle)
-    job = IngestJob(spark, scratch_dir)
+    outputs = live.LiveOutputs(scratch_dir)
+    job = IngestJob(spark, scratch_dir) if kind == "ingest" else live.LiveTipJob(spark, outputs, keep_rides=True)
     for batch_id, batch in enumerate([late, early, early.limit(50).union(late.limit(50))]):
         job.process(batch, batch_id)
-    stored = job.read_rides().select("seq").union(job.read_quarantine().select("seq"))
-    assert sorted(r.seq for r in stored.collect()) == sorted(r.seq for r in messages.select("seq").collect())
+    stored = [store.read_all(spark, table).select("seq") for table in (outputs.rides, outputs.quarantine)]
+    assert sorted(r.seq for r in stored[0].union(stored[1]).collect()) == sorted(r.seq for r in messages.select("seq").collect())
+
+
+def test_a_ride_behind_the_others_adds_to_the_open_windows(spark, scratch_dir):
+    outputs = live.LiveOutputs(scratch_dir)
+    job = live.LiveTipJob(spark, outputs, "rides", window_updates=True)
+    for batch_id, seqs in enumerate([{2}, {1}, {1, 2}]):
+        job.process(trace(spark, seqs), batch_id)
+    assert [r.total_tip for r in live.read_latest(spark, outputs).collect()] == [5.0]
+    assert [r.total_tip for r in live.read_window_totals(spark, outputs).collect()] == [5.0, 5.0]
 
 
 def test_a_table_stored_as_a_folder_is_streamed(spark, scratch_dir):

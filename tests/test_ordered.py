@@ -5,7 +5,7 @@ from __future__ import annotations
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ridepulse.operators.ordered import prior_max, running_sum
+from ridepulse.operators.ordered import block_limits, prior_max, running_sums, with_block
 
 rows_strategy = st.lists(
     st.tuples(st.integers(0, 3), st.one_of(st.none(), st.integers(-50, 50))), min_size=1, max_size=40
@@ -17,8 +17,9 @@ rows_strategy = st.lists(
 def test_prior_max_and_running_sum(spark, rows, width, offset):
     data = [(offset + i * 3, k, v) for i, (k, v) in enumerate(rows)]
     df = spark.createDataFrame(data, "seq long, k int, v long")
-    got_max = {r.seq: r.pm for r in prior_max(df, "v", "pm", width).collect()}
-    got_sum = {r.seq: r.rs for r in running_sum(df.fillna(0, ["v"]), ["k"], "v", "rs", width).collect()}
+    limits = list(range(offset, offset + 3 * len(rows), width))
+    got_max = {r.seq: r.pm for r in prior_max(df, "v", "pm", limits).collect()}
+    got_sum = {r.seq: r.rs for r in running_sums(df.fillna(0, ["v"]), ["k"], {"rs": "v"}, limits).collect()}
     best = None
     sums = {}
     for seq, k, v in data:
@@ -27,3 +28,9 @@ def test_prior_max_and_running_sum(spark, rows, width, offset):
             best = v if best is None else max(best, v)
         sums[k] = sums.get(k, 0) + (v or 0)
         assert got_sum[seq] == sums[k]
+
+
+def test_one_far_seq_leaves_the_blocks_even(spark):
+    df = spark.range(300_000).selectExpr("if(id = 0, 1000000000000000, id) as seq")
+    sizes = [r["count"] for r in with_block(df, block_limits(df)).groupBy("_seq_block").count().collect()]
+    assert len(sizes) == 5 and max(sizes) < 65_000

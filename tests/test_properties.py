@@ -31,7 +31,7 @@ def test_repartitioning_changes_nothing(spark):
     trips = tables.trips(spark, folder("sf0.01"))
     base = spark_rows(changelog.running_tip_totals(trips))
     shuffled = trips.repartition(13, F.rand(seed=5))
-    assert_same_rows(spark_rows(changelog.running_tip_totals(shuffled, width=1000)), base)
+    assert_same_rows(spark_rows(changelog.running_tip_totals(shuffled, limits=list(range(0, 3_000_000, 50_000)))), base)
 
 
 def test_grace_keeps_more_pairs(spark):

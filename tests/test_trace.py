@@ -84,8 +84,20 @@ def test_running_totals_give_the_fifteen_rows(spark):
 
 
 def test_running_totals_do_not_depend_on_seq_blocks(spark):
-    for width in (1, 2, 3, 100):
-        assert _rows(changelog.running_tip_totals(trace(spark), width=width)) == sorted(EXPECTED)
+    for limits in ([100], [5], [3, 6], list(range(1, 10))):
+        assert _rows(changelog.running_tip_totals(trace(spark), limits=limits)) == sorted(EXPECTED)
+
+
+def test_totals_are_exact(spark):
+    tips = {1: 0.1, 2: 0.2, 3: 0.3}
+    rides = spark.createDataFrame([(*r[:14], tips[r[0]], *r[15:]) for r in trace_rows({1, 2, 3})], RIDE_SCHEMA)
+    rows = _rows(changelog.running_tip_totals(rides))
+    assert rows == [(1, "00:30", 0.1), (1, "01:00", 0.1), (2, "00:30", 0.3), (2, "01:00", 0.3), (3, "00:30", 0.3), (3, "01:00", 0.3)]
+    # Equal totals: the lower zone wins, and the earlier window.
+    best = windows.hourly_best_zone(rides).first()
+    assert (best.location_id, _hm(best.window_end), best.total_tip) == (10, "00:30", 0.3)
+    large = rides.withColumn("tip_amount", F.lit(1e300))
+    assert max(r.total_tip for r in windows.sliding_tip_totals(large).collect()) == 2e300
 
 
 def test_window_totals_without_late_filter(spark):
