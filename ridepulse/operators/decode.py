@@ -43,9 +43,9 @@ _JSON_OPTIONS = {
 }
 
 _TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-# Epoch milliseconds that stay within years 0001 to 9999.
-_MAX_EPOCH_MS = 253402300799999
-_MIN_EPOCH_MS = -62135596800000
+# Epoch milliseconds that a timestamp can hold, less a year for the windows around them.
+_MAX_EPOCH_MS = 2**63 // 1000 - 366 * 86_400_000
+_NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 _FIELD_NAMES_LOWER = [name.lower() for name, _ in RIDE_FIELDS]
 
@@ -78,13 +78,22 @@ def one_per_seq(messages: DataFrame) -> DataFrame:
 
 
 _NUMERIC = "({t} IN ('BIGINT', 'DOUBLE', 'FLOAT', 'STRING') OR {t} LIKE 'DECIMAL%')"
-_SCALAR = "({t} IN ('BIGINT', 'DOUBLE', 'FLOAT', 'STRING', 'BOOLEAN') OR {t} LIKE 'DECIMAL%')"
 
 
 def _q(name: str, prefix: str = "") -> str:
     return f"`{prefix}{name}`"
 
 
+def _as_written(name: str, text: str) -> str:
+    """SQL for the digits a number has in the message (``2.50``), which the parser rewrites.
+
+    The last number under the field's name that equals the parsed one counts.
+    """
+    number = rf'(?i)(?<!\\)"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+    same = f"x -> try_cast(x AS double) = try_cast({text} AS double)"
+    return f"coalesce(try_element_at(filter(regexp_extract_all(value, r'{number}', 1), {same}), -1), {text})"
+
+
 def _value_sql(name: str, kind: str) -> tuple[str, str]:
     """SQL for (typed value, absent flag) of a field from ``_t_``, ``_s_`` and ``_d_`` columns."""
     t, text, d = _q(name, "_t_"), _q(name, "_s_"), _q(name, "_d_")
@@ -95,14 +104,17 @@ def _value_sql(name: str, kind: str) -> tuple[str, str]:
     elif kind == "double":
         value = f"CAST(CASE WHEN {absent} THEN 0.0D WHEN {finite} THEN {d} END AS double)"
     elif kind == "string":
-        value = f"CASE WHEN NOT {absent} AND {_SCALAR.format(t=t)} THEN {text} END"
+        value = (
+            f"CASE WHEN {t} IN ('STRING', 'BOOLEAN') THEN {text} "
+            f"WHEN {_NUMERIC.format(t=t)} THEN {_as_written(name, text)} END"
+        )
     else:
         from_text = (
             f"CASE WHEN {t} = 'STRING' AND {text} RLIKE '{_TIME_TEXT}' "
             f"THEN try_to_timestamp({text}, 'yyyy-MM-dd HH:mm:ss') END"
         )
         from_millis = (
-            f"CASE WHEN {t} = 'BIGINT' AND try_cast({text} AS bigint) BETWEEN {_MIN_EPOCH_MS} AND {_MAX_EPOCH_MS} "
+            f"CASE WHEN {t} = 'BIGINT' AND try_cast({text} AS bigint) BETWEEN {-_MAX_EPOCH_MS} AND {_MAX_EPOCH_MS} "
             f"THEN timestamp_millis(try_cast({text} AS bigint)) END"
         )
         value = f"coalesce({from_text}, {from_millis})"
@@ -111,10 +123,11 @@ def _value_sql(name: str, kind: str) -> tuple[str, str]:
     return value, absent
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, ignore_unknown: bool = False) -> DataFrame:
     """``seq``, ``value``, the 18 typed ride fields and ``error`` for each message row.
 
-    Use :func:`decode_distinct` when the source may redeliver. Each
+    Use :func:`decode_distinct` when the source may redeliver. With
+    ``ignore_unknown``, keys that are no ride field are skipped. Each
     step below reads only the columns of the step before, so every value is
     parsed and converted once.
     """
@@ -137,7 +150,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         "value",
         "_m",
         "_malformed",
-        f"size(array_except(_lk, array({known}))) > 0 AS _unknown",
+        "false AS _unknown" if ignore_unknown else f"size(array_except(_lk, array({known}))) > 0 AS _unknown",
         "size(array_distinct(_lk)) < size(_lk) AS _collide",
         "_lk",
     )
@@ -167,7 +180,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     numbers = typed.selectExpr(
         "*",
         *[
-            f"CASE WHEN {_NUMERIC.format(t=_q(n, '_t_'))} THEN try_cast({_q(n, '_s_')} AS double) END AS {_q(n, '_d_')}"
+            f"CASE WHEN {_q(n, '_t_')} = 'STRING' AND NOT {_q(n, '_s_')} RLIKE r'{_NUMBER_TEXT}' THEN NULL "
+            f"WHEN {_NUMERIC.format(t=_q(n, '_t_'))} THEN try_cast({_q(n, '_s_')} AS double) END AS {_q(n, '_d_')}"
             for n, k in RIDE_FIELDS
             if k in ("int", "double")
         ],
@@ -241,6 +255,15 @@ def quarantine(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("error").isNotNull()).select("seq", "value", "error")
 
 
+def decode_again(quarantined: DataFrame) -> DataFrame:
+    """Quarantined messages decoded once more, with unknown keys skipped.
+
+    :func:`valid_rides` of the result are the recovered rides, and
+    :func:`quarantine` the rest with the reason that now applies.
+    """
+    return decode_messages(quarantined.select("seq", "value"), ignore_unknown=True)
+
+
 def outcome_counts(decoded: DataFrame) -> DataFrame:
     """``error, messages``: how many messages had each outcome (null = accepted)."""
     return decoded.groupBy("error").agg(F.count(F.lit(1)).alias("messages"))

@@ -20,6 +20,7 @@ from ridepulse.functions.geo import geohash, location_lat_lon
 from ridepulse.functions.text import double_text
 from ridepulse.operators.latest import latest_per_zone, leaderboard
 from ridepulse.operators.windows import rank_top
+from ridepulse.operators.zones import enrich
 from ridepulse.schema import TOP_N, ZONE_MAX, ZONE_MIN
 
 PERIODS = ("day", "week", "month")
@@ -221,6 +222,12 @@ def top_zones_by_period(history: DataFrame, period: str = "day", n: int = TOP_N)
     )
 
 
+def restamp(history: DataFrame, zone_table: DataFrame) -> DataFrame:
+    """Every document once, with its zone's current centre (null for unknown zones)."""
+    documents = history.select("seq", "time", "location_id", "total_tip").dropDuplicates(["seq", "time"])
+    return enrich(documents, zone_table).select("seq", "time", "location_id", "location", "total_tip")
+
+
 def leaderboard_replay(
     spark: SparkSession, history: DataFrame, upto=None, n: int = TOP_N
 ) -> DataFrame:

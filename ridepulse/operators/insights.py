@@ -7,11 +7,12 @@ totals (one per zone and window) and from single-ride tips.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridepulse.functions.rides import usable_rides
 from ridepulse.operators.history import window_final_totals
+from ridepulse.schema import ZONE_MAX, ZONE_MIN
 
 # Rank accuracy of the percentile sketches: the returned value's rank is
 # within 1/QUANTILE_ACCURACY of the exact one (the reports allow 1%).
@@ -119,3 +120,39 @@ def spike_model(
         "z_score",
         F.coalesce(spike, F.lit(False)).alias("is_spike"),
     )
+
+
+EARTH_RADIUS_KM = 6371.0
+
+
+def nearby_best_zones(current: DataFrame, zones: DataFrame, radius_km: float = 5.0, n: int = 3) -> DataFrame:
+    """``origin_id, rank, location_id, total_tip, distance_km``: where to go next from each zone.
+
+    The ``n`` zones with the highest current total whose centres lie at most
+    ``radius_km`` away, itself included; ties go to the nearer zone, then the
+    lower id. Zones are matched by latitude band as high as the radius, so a
+    zone meets only those of its own and the two neighbouring bands.
+    """
+    centres = zones.where(F.col("location_id").between(ZONE_MIN, ZONE_MAX)).select(
+        "location_id",
+        F.radians("lat").alias("lat"),
+        F.radians("lon").alias("lon"),
+        F.floor(F.radians("lat") * EARTH_RADIUS_KM / radius_km).alias("band"),
+    )
+    origins = centres.select(
+        F.col("location_id").alias("origin_id"), F.col("lat").alias("_lat"), F.col("lon").alias("_lon"), "band"
+    )
+    targets = centres.join(current.select("location_id", "total_tip"), "location_id").withColumn(
+        "band", F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1))
+    )
+    half_chord = F.pow(F.sin((F.col("lat") - F.col("_lat")) / 2), 2) + F.cos("lat") * F.cos("_lat") * F.pow(
+        F.sin((F.col("lon") - F.col("_lon")) / 2), 2
+    )
+    distance = 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(half_chord, F.lit(1.0))))
+    near = origins.join(targets, "band").withColumn("distance_km", distance).where(F.col("distance_km") <= radius_km)
+    best = Window.partitionBy("origin_id").orderBy(F.desc("total_tip"), "distance_km", "location_id")
+    return (
+        near.withColumn("rank", F.row_number().over(best))
+        .where(F.col("rank") <= n)
+        .select("origin_id", "rank", "location_id", "total_tip", "distance_km")
+    )

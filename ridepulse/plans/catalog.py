@@ -217,6 +217,11 @@ def history_leaderboard_replay(spark: SparkSession, folder: str, upto=None, n: i
     return history.leaderboard_replay(spark, tables.tip_history(spark, folder), upto, n)
 
 
+def history_restamp(spark: SparkSession, folder: str) -> DataFrame:
+    """History without repeated writes, each document at its zone's current centre."""
+    return history.restamp(tables.tip_history(spark, folder), zones.zone_table(tables.zone_geojson(spark, folder)))
+
+
 # --- tip patterns ------------------------------------------------------------
 
 
@@ -248,6 +253,18 @@ def tip_spike_model(spark: SparkSession, folder: str) -> DataFrame:
     return insights.spike_model(current, tables.tip_history(spark, folder))
 
 
+def nearby_best_zones(spark: SparkSession, folder: str, radius_km: float = 5.0, n: int = 3) -> DataFrame:
+    """For a driver in any zone, the best zones close by."""
+    current = latest.store_totals(tables.latest_kv(spark, folder))
+    return insights.nearby_best_zones(current, zones.zone_table(tables.zone_geojson(spark, folder)), radius_km, n)
+
+
+def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Rides recovered from messages that were set aside only for unknown fields."""
+    rejected = decode.quarantine(decode.decode_distinct(tables.ride_messages(spark, folder)))
+    return decode.valid_rides(decode.decode_again(rejected))
+
+
 # --- building blocks of the live job, run over the tables --------------------
 
 

@@ -21,6 +21,15 @@ class _Obj(list):
     """The key-value pairs of a JSON object, in text order."""
 
 
+class _Float(float):
+    """A number that remembers how it was written."""
+
+    def __new__(cls, text):
+        number = super().__new__(cls, text)
+        number.text = text
+        return number
+
+
 def _reject_constant(name):
     raise ValueError(name)
 
@@ -29,7 +38,7 @@ def _parse(text):
     if text is None:
         return None
     try:
-        obj = json.loads(text, object_pairs_hook=_Obj, parse_constant=_reject_constant)
+        obj = json.loads(text, object_pairs_hook=_Obj, parse_constant=_reject_constant, parse_float=_Float)
     except ValueError:
         return None
     return obj if isinstance(obj, _Obj) else None
@@ -108,7 +117,7 @@ def decode(text):
                 elif isinstance(v, bool):
                     out[name] = "true" if v else "false"
                 elif isinstance(v, (int, float)):
-                    out[name] = repr(v)
+                    out[name] = getattr(v, "text", str(v))
                 else:
                     raise _Bad()
             else:

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 from brute_decode import decode as brute
 from conftest import folder
 
@@ -75,6 +76,10 @@ CASES = [
     (_with(tip_amount="Infinity"), "bad_value", {}),
     (_with(tip_amount="4.25"), None, {"tip_amount": 4.25}),
     (_with(congestion_surcharge=2.5), None, {"congestion_surcharge": "2.5"}),
+    (_with(congestion_surcharge=1).replace(": 1}", ": 2.50}"), None, {"congestion_surcharge": "2.50"}),
+    (_with(congestion_surcharge=1).replace(": 1}", ": 1e7}"), None, {"congestion_surcharge": "1e7"}),
+    (_with(congestion_surcharge=1).replace(": 1}", ": 0.0}"), None, {"congestion_surcharge": "0.0"}),
+    (_with(tip_amount="5d"), "bad_value", {}),
     (_with(congestion_surcharge=True), None, {"congestion_surcharge": "true"}),
     (_with(congestion_surcharge={"a": 1}), "bad_value", {}),
     (_with(tpep_dropoff_datetime=1546301400000), None,
@@ -139,12 +144,26 @@ def test_tables_agree_with_plain_python(spark, scale):
                     v = v.replace(tzinfo=None)
                 if isinstance(v, float) and k != "congestion_surcharge":
                     assert g == pytest.approx(v), (k, row.value[:200])
-                elif k in ("store_and_fwd_flag", "congestion_surcharge") and isinstance(g, str) and "E" in g:
-                    continue
                 else:
                     assert g == v, (k, g, v, row.value[:200])
 
 
+def test_times_after_year_9999(spark):
+    text = _with(tpep_dropoff_datetime=300_000_000_000_000)
+    rows = decode.decode_messages(spark.createDataFrame([(1, text)], MESSAGE_SCHEMA))
+    assert rows.select("error", F.unix_millis("tpep_dropoff_datetime")).first()[:] == (None, 300_000_000_000_000)
+
+
+def test_second_chance_for_unknown_fields(spark):
+    texts = [_with(extra_key={"tip_amount": "x"}), '{"SomeRandom": "Data"}', "{"]
+    bad = decode.quarantine(decode.decode_messages(spark.createDataFrame(list(enumerate(texts)), MESSAGE_SCHEMA)))
+    again = decode.decode_again(bad)
+    assert [(r.seq, r.tip_amount) for r in decode.valid_rides(again).collect()] == [(0, 2.0)]
+    left = decode.quarantine(again)
+    assert {r.seq: r.error for r in left.collect()} == {1: "missing_event_time", 2: "malformed_json"}
+    assert decode.valid_rides(decode.decode_again(left)).isEmpty()
+
+
 def test_valid_plus_quarantined_is_every_message(spark):
     messages = spark.read.parquet(f"{folder('odd')}/ride_messages.parquet")
     decoded = decode.decode_messages(decode.one_per_seq(messages))
