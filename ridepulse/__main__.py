@@ -7,9 +7,16 @@ Jobs::
     export      TRIPS OUT [--rows N]
     export-results TRIPS OUT
     scan-csv    CSV OUT
-    ingest      SOURCE OUTPUT CHECKPOINT [--follow]
+    ingest      SOURCE OUTPUT CHECKPOINT [--follow] [source options]
     live        SOURCE ZONES OUTPUT CHECKPOINT [--size 1h] [--slide 30m] [--delay 10s] [--available-now]
-    report      NAME TABLES OUT      (any table report of ridepulse.plans.catalog)
+                [--feeds] [--alert-at DOLLARS] [source options]
+    leaderboard LIVE_OUTPUT OUT [--n N]
+    map-report  HISTORY OUT [--start T] [--end T]
+    report      NAME TABLES OUT [--n N] [--start T] [--end T] [--period P] [--threshold X]
+                (any table report of ridepulse.plans.catalog)
+
+Source options: ``--format kafka``, ``--option name=value`` (repeatable) and
+``--batch-limit N`` files or offsets in each micro-batch.
 """
 
 from __future__ import annotations
@@ -17,9 +24,21 @@ from __future__ import annotations
 import argparse
 
 from ridepulse.plans import catalog, jobs
+from ridepulse.schema import TOP_N
 from ridepulse.session import build_session
 
 
+def _add_source_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--format", default="parquet")
+    parser.add_argument("--option", action="append", default=[], metavar="NAME=VALUE")
+    parser.add_argument("--batch-limit", type=int)
+
+
+def _source_options(args: argparse.Namespace) -> dict:
+    options = dict(option.split("=", 1) for option in args.option)
+    return {"fmt": args.format, "options": options, "max_per_trigger": args.batch_limit}
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="ridepulse")
     sub = parser.add_subparsers(dest="job", required=True)
@@ -45,6 +64,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("output")
     p.add_argument("checkpoint")
     p.add_argument("--follow", action="store_true", help="keep running instead of stopping at the end")
+    _add_source_options(p)
     p = sub.add_parser("live")
     p.add_argument("source")
     p.add_argument("zones")
@@ -54,11 +74,28 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--slide", default="30 minutes")
     p.add_argument("--delay", default="10 seconds")
     p.add_argument("--available-now", action="store_true")
+    p.add_argument("--feeds", action="store_true", help="also write closed windows, hourly best zones and keyed messages")
+    p.add_argument("--alert-at", type=float, help="also write an alert when a window total reaches this")
+    _add_source_options(p)
+    p = sub.add_parser("leaderboard")
+    p.add_argument("live_output")
+    p.add_argument("out")
+    p.add_argument("--n", type=int, default=TOP_N)
+    p = sub.add_parser("map-report")
+    p.add_argument("history")
+    p.add_argument("out")
+    p.add_argument("--start")
+    p.add_argument("--end")
     p = sub.add_parser("report")
     p.add_argument("name")
     p.add_argument("tables")
     p.add_argument("out")
     p.add_argument("--master")
+    p.add_argument("--n", type=int)
+    p.add_argument("--start")
+    p.add_argument("--end")
+    p.add_argument("--period")
+    p.add_argument("--threshold", type=float)
     args = parser.parse_args(argv)
 
     spark = build_session(master=getattr(args, "master", None))
@@ -73,14 +110,24 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "scan-csv":
         jobs.scan_ride_csv(spark, args.csv, args.out)
     elif args.job == "ingest":
-        jobs.ingest_messages(spark, args.source, args.output, args.checkpoint, available_now=not args.follow).awaitTermination()
+        jobs.ingest_messages(
+            spark, args.source, args.output, args.checkpoint, available_now=not args.follow, **_source_options(args)
+        ).awaitTermination()
     elif args.job == "live":
         jobs.run_live(
             spark, args.source, args.zones, args.output, args.checkpoint,
             size=args.size, slide=args.slide, delay=args.delay, available_now=args.available_now,
+            closed_windows=args.feeds, hourly_best=args.feeds, publish=args.feeds, spike_threshold=args.alert_at,
+            **_source_options(args),
         ).awaitTermination()
+    elif args.job == "leaderboard":
+        jobs.leaderboard(spark, args.live_output, args.n).write.mode("overwrite").parquet(args.out)
+    elif args.job == "map-report":
+        jobs.map_report(spark, args.history, args.start, args.end).write.mode("overwrite").parquet(args.out)
     elif args.job == "report":
-        getattr(catalog, args.name.replace("-", "_"))(spark, args.tables).write.mode("overwrite").parquet(args.out)
+        names = ("n", "start", "end", "period", "threshold")
+        given = {name: getattr(args, name) for name in names if getattr(args, name) is not None}
+        getattr(catalog, args.name.replace("-", "_"))(spark, args.tables, **given).write.mode("overwrite").parquet(args.out)
 
 
 if __name__ == "__main__":

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridepulse.operators import changelog, decode, export, history, insights, latest, windows, zones
+from ridepulse.operators import changelog, decode, export, forecast, history, insights, latest, windows, zones
 from ridepulse.schema import RIDE_FIELD_NAMES, TOP_N
+from ridepulse.session import new_run_dir
 from ridepulse.sources import tables
 
 
@@ -253,6 +254,22 @@ def tip_spike_model(spark: SparkSession, folder: str) -> DataFrame:
     return insights.spike_model(current, tables.tip_history(spark, folder))
 
 
+def zone_tip_forecast(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Forecast of the last week's hourly tips, learned from the three weeks before it.
+
+    The model is saved under ``model_path`` (a fresh folder if not given) and
+    the forecast made from what was saved.
+    """
+    trips = tables.trips(spark, folder)
+    end = forecast.hours_end(trips)
+    if end is None:
+        return spark.createDataFrame([], "location_id int, hour_start timestamp, actual double, predicted double")
+    start = end - forecast.WEEK
+    model_path = model_path or new_run_dir(spark, "tip-rhythm")
+    forecast.learn_rhythm(forecast.hourly_tips(trips, start - 3 * forecast.WEEK, start)).write.parquet(model_path)
+    return forecast.forecast(spark.read.parquet(model_path), forecast.hourly_tips(trips, start, end))
+
+
 def nearby_best_zones(spark: SparkSession, folder: str, radius_km: float = 5.0, n: int = 3) -> DataFrame:
     """For a driver in any zone, the best zones close by."""
     current = latest.store_totals(tables.latest_kv(spark, folder))

@@ -7,6 +7,8 @@
 * :func:`ingest_messages` decodes a message stream (or folder) into rides and
   a quarantine.
 * :func:`run_live` starts the live tip job on a message stream.
+* :func:`leaderboard` and :func:`map_report` read what the live job wrote.
+* :func:`restamp_history` and :func:`replay_quarantine` repair stored results.
 """
 
 from __future__ import annotations
@@ -14,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridepulse.operators import changelog, export, zones
-from ridepulse.schema import WATERMARK_DELAY, WINDOW_SIZE, WINDOW_SLIDE
+from ridepulse.operators import changelog, decode, export, history, zones
+from ridepulse.schema import TOP_N, WATERMARK_DELAY, WINDOW_SIZE, WINDOW_SLIDE
 from ridepulse.session import ensure_utc
 from ridepulse.sources import rides as ride_sources
 from ridepulse.sources.zones import read_geojson
@@ -86,6 +88,43 @@ def read_history_table(spark: SparkSession, history_path: str) -> DataFrame:
     return spark.read.parquet(history_path).select("seq", "location_id", "time", "location", "total_tip")
 
 
+def map_report(spark: SparkSession, history_path: str, start=None, end=None) -> DataFrame:
+    """Stored totals per zone location with a window end in range, from a history table."""
+    ensure_utc(spark)
+    stored = spark.read.schema(live.HISTORY_TABLE_SCHEMA).parquet(history_path)
+    return history.tip_by_location(stored, start, end)
+
+
+def leaderboard(spark: SparkSession, output_path: str, n: int = TOP_N) -> DataFrame:
+    """The ``n`` best zones by the latest-value store of the live job writing to ``output_path``."""
+    return live.read_leaderboard(spark, live.LiveOutputs(output_path), n)
+
+
+def restamp_history(spark: SparkSession, history_path: str, zones_path: str, restamped_path: str) -> DataFrame:
+    """Write history with current zone centres and without repeats as the next version of a table.
+
+    Earlier versions stay, so readers have a whole table however a run ends.
+    """
+    ensure_utc(spark)
+    stored = spark.read.parquet(history_path)
+    rows = history.restamp(stored, zones.zone_table(_zone_loads(spark, zones_path)))
+    version = (store.newest_batch(spark, restamped_path) or 0) + 1
+    store.write_batch(rows.withColumn("date", F.to_date("time")), restamped_path, version, partition_by=["date"])
+    return spark.read.parquet(store.batch_path(restamped_path, version))
+
+
+def replay_quarantine(spark: SparkSession, quarantine_path: str, rides_path: str, rest_path: str) -> None:
+    """Decode quarantined messages again, skipping unknown keys.
+
+    Recovered rides replace those at ``rides_path``, so a rerun adds none twice;
+    the rest goes to ``rest_path`` with the reason that now applies.
+    """
+    ensure_utc(spark)
+    again = decode.decode_again(spark.read.parquet(quarantine_path))
+    decode.valid_rides(again).write.mode("overwrite").parquet(rides_path)
+    decode.quarantine(again).write.mode("overwrite").parquet(rest_path)
+
+
 def export_rides(
     spark: SparkSession,
     trips_path: str,
@@ -157,6 +196,7 @@ def run_live(
     available_now: bool = False,
     options: dict[str, str] | None = None,
     max_per_trigger: int | None = None,
+    **results,
 ):
     """Start the live tip job on the message stream at ``source_path``.
 
@@ -164,8 +204,10 @@ def run_live(
     the zone table is read from ``zones_path`` (a table written by
     :func:`load_zones`, a Parquet table of loads, or GeoJSON files) at every
     micro-batch. ``max_per_trigger`` bounds each micro-batch (files or
-    offsets), which bounds the work and memory of one batch. Returns the
-    ``StreamingQuery``.
+    offsets), which bounds the work and memory of one batch. ``results`` switch
+    on further outputs of :class:`ridepulse.streaming.live.LiveTipJob`, such as
+    ``closed_windows``, ``hourly_best``, ``publish`` and ``spike_threshold``.
+    Returns the ``StreamingQuery``.
     """
     ensure_utc(spark)
 
@@ -176,7 +218,7 @@ def run_live(
         return zones.zone_table(_zone_loads(spark, zones_path))
 
     job = live.LiveTipJob(
-        spark, live.LiveOutputs(output_path), "messages", zone_table, size=size, slide=slide, delay=delay
+        spark, live.LiveOutputs(output_path), "messages", zone_table, size=size, slide=slide, delay=delay, **results
     )
     source = ride_sources.stream_messages(spark, source_path, fmt=fmt, max_per_trigger=max_per_trigger, options=options)
     trigger = {"availableNow": True} if available_now else None

@@ -12,9 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import StreamingQueryException
 
-from ridepulse.operators import latest, zones
+from ridepulse.operators import history, latest, zones
 from ridepulse.schema import MESSAGE_SCHEMA, TOP_N
 from ridepulse.session import new_run_dir
 from ridepulse.sources import tables
@@ -78,17 +77,15 @@ def stream_fan_out(spark: SparkSession, folder: str) -> DataFrame:
     value; ``agrees`` is true when the view holds exactly that newest row.
     """
     outputs = run_to_end(spark, folder, "messages", "fan-out")
-    history = live.read_history(spark, outputs).withColumnRenamed("time", "window_end")
-    counts = history.groupBy("location_id").agg(F.count(F.lit(1)).alias("history_rows"))
-    newest = latest.latest_per_zone(history).select(
+    written = live.read_history(spark, outputs).withColumnRenamed("time", "window_end")
+    counts = written.groupBy("location_id").agg(F.count(F.lit(1)).alias("history_rows"))
+    newest = latest.latest_per_zone(written).select(
         "location_id",
         F.col("seq").alias("history_seq"),
         F.col("window_end").alias("history_window_end"),
         F.col("total_tip").alias("history_total_tip"),
     )
     view = live.read_latest(spark, outputs)
-    if view is None:
-        view = spark.createDataFrame([], "location_id int, seq long, window_end timestamp, total_tip double")
     view = view.select(
         "location_id",
         F.col("seq").alias("view_seq"),
@@ -116,79 +113,37 @@ def stream_fan_out(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-class _LostAfterBatch(RuntimeError):
-    """Raised on purpose to end a query as a lost driver would."""
+def live_latest_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest view the live job leaves after the message stream."""
+    outputs = run_to_end(spark, folder, "messages", "live-latest-view")
+    return live.read_latest(spark, outputs).select("key", "location_id", "total_tip", "window_end")
 
 
-def live_job_across_restart(
-    spark: SparkSession,
-    messages_path: str,
-    zone_path: str,
-    stop_after_batches: int = 2,
-    files_per_trigger: int = 1,
-) -> live.LiveOutputs:
-    """Run the live job over the message files under ``messages_path`` with one loss.
-
-    ``zone_path`` is a table of zone GeoJSON loads (one row per load), read
-    again every micro-batch. The job takes ``files_per_trigger`` files per
-    micro-batch. The first query ends with an error right after batch
-    ``stop_after_batches`` has written its outputs but before the checkpoint
-    records it done, as if the driver were lost at the worst moment. A new
-    query on the same checkpoint and outputs replays that batch and runs the
-    rest. Outputs are keyed by batch and the checkpoint records each batch's
-    input, so the result equals an uninterrupted run: no ride is lost or
-    counted twice.
-    """
-    root = new_run_dir(spark, "restart")
-    outputs = live.LiveOutputs(root)
-    checkpoint = f"{root}/_checkpoint"
-    marker = f"lost after batch {stop_after_batches}"
+def live_leaderboard(spark: SparkSession, folder: str, n: int = TOP_N) -> DataFrame:
+    """The drivers' view: the best zones by the latest-value store the live job wrote."""
+    return live.read_leaderboard(spark, run_to_end(spark, folder, "messages", "live-leaderboard"), n)
 
-    def zone_table():
-        return zones.zone_table(spark.read.parquet(zone_path))
 
-    def source():
-        return (
-            spark.readStream.schema(MESSAGE_SCHEMA)
-            .option("maxFilesPerTrigger", str(files_per_trigger))
-            .parquet(messages_path)
-        )
+def live_map_report(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    """Stored totals per zone location, from the history the live job wrote."""
+    outputs = run_to_end(spark, folder, "messages", "live-map")
+    return history.tip_by_location(live.read_history(spark, outputs), start, end)
 
-    first_job = live.LiveTipJob(spark, outputs, "messages", zones_reader=zone_table)
 
-    def process_then_lose(batch: DataFrame, batch_id: int) -> None:
-        first_job.process(batch, batch_id)
-        if batch_id >= stop_after_batches:
-            raise _LostAfterBatch(marker)
-
-    first = (
-        source().writeStream.foreachBatch(process_then_lose)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    try:
-        first.awaitTermination()
-    except StreamingQueryException as lost:
-        if marker not in str(lost):
-            raise
-
-    second = live.start(
-        live.LiveTipJob(spark, outputs, "messages", zones_reader=zone_table),
-        source(),
-        checkpoint,
-        trigger={"availableNow": True},
+def live_result_feeds(spark: SparkSession, folder: str, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+    """Closed windows, best zones of the hour and spike alerts of one live run, by ``feed``."""
+    outputs = run_to_end(
+        spark, folder, "messages", "live-feeds",
+        closed_windows=True, hourly_best=True, spike_threshold=threshold, publish=True,
     )
-    second.awaitTermination()
-    if second.exception() is not None:
-        raise RuntimeError(f"live job failed after the restart: {second.exception()}")
-    return outputs
-
-
-def live_latest_view(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest view the live job leaves after the message stream."""
-    outputs = run_to_end(spark, folder, "messages", "live-latest-view")
-    return live.read_latest(spark, outputs).select("key", "location_id", "total_tip", "window_end")
+    feeds = {"closed": outputs.closed, "hour": outputs.hourly_best, "alert": outputs.alerts}
+    rows = [
+        live.read_appended(spark, table)
+        .withColumn("seq", F.col("seq") if feed == "alert" else F.lit(None).cast("long"))
+        .select(F.lit(feed).alias("feed"), "location_id", "window_end", "total_tip", "seq")
+        for feed, table in feeds.items()
+    ]
+    return rows[0].unionByName(rows[1]).unionByName(rows[2])
 
 
 def stream_running_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -109,16 +109,19 @@ def stream_messages(
 
     ``max_per_trigger`` bounds a micro-batch: files per batch for a folder,
     offsets per batch for a topic. ``fmt="kafka"`` reads a topic (options
-    ``kafka.bootstrap.servers`` and ``subscribe``); the offset becomes ``seq``
-    and the bytes are decoded as UTF-8. That path needs the Kafka connector
+    ``kafka.bootstrap.servers`` and ``subscribe``); the offset and the
+    partition make up ``seq``, since offsets repeat across partitions, and the
+    bytes are decoded as UTF-8. That path needs the Kafka connector
     on the classpath.
     """
     reader = spark.readStream.options(**(options or {}))
     if fmt == "kafka":
         if max_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
+        # Room for 16,384 partitions; within one, the order of offsets stays.
+        seq = F.shiftleft(F.col("offset").cast("long"), 14) + F.col("partition")
         return reader.format("kafka").load().select(
-            F.col("offset").cast("long").alias("seq"), F.col("value").cast("string").alias("value")
+            seq.alias("seq"), F.col("value").cast("string").alias("value")
         )
     reader = reader.schema(MESSAGE_SCHEMA).format(fmt)
     if max_per_trigger:

@@ -55,6 +55,8 @@ _OPEN_SCHEMA = (
     f"exact_total {EXACT_TYPE}, large_total double, last_seq long"
 )
 
+_LATEST_SCHEMA = "key string, value string, location_id int, total_tip double, window_end timestamp, seq long"
+
 
 @dataclass
 class LiveOutputs:
@@ -438,9 +440,15 @@ def read_history(spark: SparkSession, outputs: LiveOutputs) -> DataFrame:
     return rows.select("seq", "location_id", "time", "location", "total_tip")
 
 
-def read_latest(spark: SparkSession, outputs: LiveOutputs) -> DataFrame | None:
-    """The newest complete latest-view snapshot."""
-    return store.read_snapshot(spark, outputs.latest)
+def read_latest(spark: SparkSession, outputs: LiveOutputs) -> DataFrame:
+    """The newest complete latest-view snapshot; empty before the first micro-batch."""
+    view = store.read_snapshot(spark, outputs.latest)
+    return view if view is not None else spark.createDataFrame([], _LATEST_SCHEMA)
+
+
+def read_leaderboard(spark: SparkSession, outputs: LiveOutputs, n: int = TOP_N) -> DataFrame:
+    """The ``n`` best zones by the latest-value store as the job last left it."""
+    return latest.leaderboard(spark, latest.store_totals(read_latest(spark, outputs)), n)
 
 
 def read_window_totals(spark: SparkSession, outputs: LiveOutputs) -> DataFrame:
