@@ -25,6 +25,8 @@ from ridepulse.llm.stored import stored
 BANDS, ROWS = 25, 5
 _SAMPLES, SKETCH_BITS = 512, 1024
 PIVOT_ROUNDS = 3
+# Shingles on each side of a tile of comparisons, and how many a set counts as at least.
+TILE, SMALL_SET = 1 << 19, 1 << 11
 
 _SEEDS = mixed(np.arange(1, _SAMPLES + 1, dtype=np.uint64))
 _FACTORS = (_SEEDS >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -97,16 +99,19 @@ def _full_sets(words: int):
 
 
 def _confirmed(percent: int):
-    """Pairs whose sets share at least ``percent`` hundredths of their union."""
+    """Pairs whose sets share at least ``percent`` hundredths of their union, from rows of ``pairs, sets``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+            for pairs, sets in zip(batch.column(0), batch.column(1), strict=True):
+                ids, shingles = sets.values.flatten()
+                held = {i: np.frombuffer(x.as_buffer(), np.uint64) for i, x in zip(ids.to_pylist(), shingles, strict=True)}
+                a, b = pairs.values.flatten()
+                keep = []
+                for x, y in zip(a.to_pylist(), b.to_pylist(), strict=True):
+                    both = len(np.intersect1d(held[x], held[y], assume_unique=True))
+                    keep.append(100 * both >= percent * (len(held[x]) + len(held[y]) - both))
+                yield pa.RecordBatch.from_arrays([a, b], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return run
 
@@ -149,14 +154,15 @@ def near_duplicates(
     classes = stored(
         signed.where("n_shingles > 0")
         .groupBy("digest")
-        .agg(F.min(F.struct("id", "sketch", "bands")).alias("m"))
-        .select("digest", "m.id", "m.sketch", "m.bands")
+        .agg(F.min(F.struct("id", "n_shingles", "sketch", "bands")).alias("m"))
+        .select("digest", "m.*")
     )
     members = classes.select("id", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    shared = stored(shared)
+    tiles = _tiles(members.join(shared, "band"), classes)
     members = stored(members.join(shared.select("band"), "band").join(classes.select("id", "sketch"), "id"))
-    wanted = members.select("id").distinct()
-    single = texts.join(wanted, "id", "left_semi").dropDuplicates(["id"]).select("id", "text")
+    single = texts.join(tiles, "id", "left_semi").dropDuplicates(["id"]).select("id", "text")
     sets = stored(single.mapInArrow(_full_sets(words), "id long, shingles binary"))
     links = None
     for turn in range(PIVOT_ROUNDS + 1):
@@ -177,7 +183,7 @@ def near_duplicates(
                 (now.band == other.band) & (F.col("id") < F.col("pivot")) & (F.col("component") != F.col("theirs")) & _alike("sketch", "other", percent),
             )
         pairs = stored(pairs.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct())
-        found = _verified(sets, pairs, percent)
+        found = _verified(sets, tiles, pairs, percent)
         links = stored(found if links is None else links.union(found))
     groups = components(links)
     grouped = classes.join(groups, "id", "left").select("digest", F.coalesce("component_id", "id").alias("component_id"))
@@ -198,7 +204,22 @@ def _in_several_groups(members: DataFrame, links: DataFrame) -> DataFrame:
     return stored(now.join(open_bands.select("band"), "band"))
 
 
-def _verified(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    first = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
-    second = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInArrow(_confirmed(percent), "a long, b long")
+def _tiles(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """``id, tile`` of bucket members: likely partners share a tile, or a few where they are many."""
+    homes = members.groupBy("id").agg(F.min("low").alias("home")).join(classes.select("id", "n_shingles"), "id")
+    load = F.sum(F.greatest("n_shingles", F.lit(SMALL_SET)))
+    parts = homes.groupBy("home").agg(F.ceil(load / TILE).alias("parts"))
+    part = F.pmod(F.xxhash64("id"), F.col("parts"))
+    return stored(homes.join(parts, "home").select("id", F.struct("home", part.alias("part")).alias("tile")))
+
+
+def _verified(sets: DataFrame, tiles: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs that are links; a set is sent once to each two tiles compared, not once for each pair."""
+    first = tiles.select(F.col("id").alias("a"), F.col("tile").alias("x"))
+    second = tiles.select(F.col("id").alias("b"), F.col("tile").alias("y"))
+    both = F.struct(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).alias("tiles")
+    placed = stored(pairs.join(first, "a").join(second, "b").select("a", "b", both))
+    asked = placed.groupBy("tiles").agg(F.collect_list(F.struct("a", "b")).alias("pairs"))
+    needed = placed.select("tiles", F.explode(F.array("a", "b")).alias("id")).distinct().join(sets, "id")
+    needed = needed.groupBy("tiles").agg(F.collect_list(F.struct("id", "shingles")).alias("sets"))
+    return asked.join(needed, "tiles").select("pairs", "sets").mapInArrow(_confirmed(percent), "a long, b long")
