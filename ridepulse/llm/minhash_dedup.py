@@ -218,8 +218,8 @@ def _verified(sets: DataFrame, tiles: DataFrame, pairs: DataFrame, percent: int)
     first = tiles.select(F.col("id").alias("a"), F.col("tile").alias("x"))
     second = tiles.select(F.col("id").alias("b"), F.col("tile").alias("y"))
     both = F.struct(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).alias("tiles")
-    placed = stored(pairs.join(first, "a").join(second, "b").select("a", "b", both))
-    asked = placed.groupBy("tiles").agg(F.collect_list(F.struct("a", "b")).alias("pairs"))
-    needed = placed.select("tiles", F.explode(F.array("a", "b")).alias("id")).distinct().join(sets, "id")
+    placed = pairs.join(first, "a").join(second, "b").select("a", "b", both)
+    asked = stored(placed.groupBy("tiles").agg(F.collect_list(F.struct("a", "b")).alias("pairs")))
+    needed = asked.select("tiles", F.explode(F.array_union("pairs.a", "pairs.b")).alias("id")).join(sets, "id")
     needed = needed.groupBy("tiles").agg(F.collect_list(F.struct("id", "shingles")).alias("sets"))
     return asked.join(needed, "tiles").select("pairs", "sets").mapInArrow(_confirmed(percent), "a long, b long")

@@ -27,7 +27,9 @@ def docs(spark):
     return spark.createDataFrame(rows + rows[:1], DOCS).cache()
 
 
-def test_near_duplicates_match_all_pairs(docs):
+@pytest.mark.parametrize("tile", [minhash_dedup.TILE, 1])
+def test_near_duplicates_match_all_pairs(docs, monkeypatch, tile):
+    monkeypatch.setattr(minhash_dedup, "TILE", tile)
     sets = {}
     for row in docs.collect():
         own = (row.text or "").lower().split()
