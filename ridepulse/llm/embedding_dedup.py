@@ -19,6 +19,8 @@ from ridepulse.llm.stored import stored
 
 # Vectors that serve as pivots, at most; the index is fitted on these alone.
 PIVOTS = 1024
+# Vectors that pivots are chosen from, at most.
+CANDIDATES = 4 * PIVOTS
 # Nearest pivots that describe a vector, and how many two vectors must share.
 NEAREST, SHARED = 10, 2
 # Rows of one inverted list that a task compares with as many others.
@@ -45,6 +47,20 @@ def _usable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(vectors, pa.binary())], ["id", "vector"])
 
 
+def _spread(candidates: np.ndarray, limit: float) -> np.ndarray:
+    """The first ``PIVOTS`` candidates whose cosine with all chosen before is below ``limit``.
+
+    A large group of near copies thus holds few pivots. With many of its own,
+    its members would each have different ones nearest and share too few.
+    """
+    chosen, closest = [], np.full(len(candidates), -np.inf)
+    for i in range(len(candidates)):
+        if closest[i] < limit and len(chosen) < PIVOTS:
+            chosen.append(i)
+            np.maximum(closest, candidates @ candidates[i], out=closest)
+    return candidates[chosen]
+
+
 def _postings(pivots: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,8 +122,9 @@ def near_duplicate_vectors(
     linked with it directly), ``component_id`` (smallest id reachable, itself
     included) and ``kept`` (whether it is that id).
 
-    The pivots are up to ``PIVOTS`` vectors of the table, chosen by hash;
-    every vector is indexed. A list of any length is compared in blocks of
+    The pivots are up to ``PIVOTS`` vectors of the table, chosen by hash, with
+    at least twice the squared distance of a link between them; every vector
+    is indexed. A list of any length is compared in blocks of
     about ``BLOCK`` rows, spread over tasks. Equal vectors are indexed once and
     counted. Vectors that are null, empty, zero, or hold null or non-finite
     components, and those of another length than the pivots', have no links.
@@ -124,8 +141,8 @@ def near_duplicate_vectors(
     if size is None:
         return plain
     indexed = classes.where(F.length("vector") == size.n)
-    chosen = indexed.orderBy(F.xxhash64("vector"), "id").limit(PIVOTS).select("vector").toArrow()
-    pivots = _matrix(chosen.column(0).combine_chunks())
+    chosen = indexed.orderBy(F.xxhash64("vector"), "id").limit(CANDIDATES).select("vector").toArrow()
+    pivots = _spread(_matrix(chosen.column(0).combine_chunks()), 2 * similarity - 1)
     postings = stored(indexed.mapInArrow(_postings(pivots), _POSTINGS))
     blocks = postings.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")

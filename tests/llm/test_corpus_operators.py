@@ -52,6 +52,18 @@ def test_vectors_match_all_pairs(spark):
     assert {r.vec_id: r.n_links for r in found} == {**dict(enumerate(links.tolist())), **{i: 0 for i, _ in odd}}
 
 
+def test_links_within_a_large_group_of_near_copies(spark):
+    random = np.random.default_rng(1)
+    vectors = random.normal(size=(900, 64))
+    vectors[::3] = vectors[0] + random.normal(size=(300, 64)) * 0.25
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum() - len(unit)
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    found = embedding_dedup.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    assert links > 80_000
+    assert 0.99 * links <= sum(r.n_links for r in found) <= links + 2
+
+
 def test_packing_keeps_every_token_and_fills_sequences(docs):
     path = packing.tokenizer_path()
     plain = Tokenizer.from_file(path)
