@@ -1,11 +1,11 @@
-"""Removing repeated passages by winnowing over line hashes.
-
-A text is cut into lines, and lines into sentences, since passages are often
-quoted in the middle of a line; both are called lines here. A gram is a line
-with as many following lines as it takes to reach ``GRAM_BYTES``. Of ``WINDOW``
-neighbouring grams the one with the least hash is a fingerprint, so any run
-that holds as many grams as a window shares a fingerprint with its first copy.
-From there a match is extended both ways.
+"""Removing repeated passages by winnowing over words.
+
+A text is cut into words; in scripts without spaces, into characters. Of
+``WINDOW`` neighbouring words the one with the least hash is an anchor, and the
+``RUN_WORDS`` words from there on are a gram. Any passage of 50 words holds a
+whole window of grams, so it shares one with every other copy. A gram is as long
+as the shortest run that is deleted, so its first place in the table alone
+proves a repeat. From there the run is extended both ways.
 """
 
 from __future__ import annotations
@@ -15,90 +15,124 @@ from pyspark.sql import functions as F
 
 from ridepulse.llm.stored import stored
 
-# About 17 words make a gram, and a run is deleted from about 30 words.
-GRAM_BYTES, RUN_BYTES = 100, 180
-WINDOW = 3
-# Lines that a gram may have, and that a match is extended by on each side;
-# fingerprints of a longer run lie closer together than that.
-REACH = 16
+# Words of a gram, which are also the fewest that are deleted; and characters
+# of a gram that starts in a script without spaces.
+RUN_WORDS, RUN_CHARACTERS = 30, 60
+# Passages are certain to be found from RUN_WORDS + WINDOW - 1 words on. Anchors
+# of a longer run lie no further apart than this, so runs are extended as far.
+WINDOW = 21
 
-_MARK = "\x01"
+# Thai to Lao, Burmese, Khmer, Chinese and Japanese, full-width forms.
+_UNSPACED = r"[฀-໿က-႟ក-៿⺀-鿿豈-﫿＀-￯\x{20000}-\x{3FFFF}]"
+_BETWEEN = rf"(?<=\s)(?=\S)|(?<={_UNSPACED})(?![\s\p{{M}}])"
 
 
-def text_lines(text: Column) -> Column:
-    """The lines and sentences of a text; joined, they give the text again."""
-    marked = F.replace(F.replace(text, F.lit("\n"), F.lit("\n" + _MARK)), F.lit(". "), F.lit(". " + _MARK))
-    return F.split(marked, _MARK)
+def text_words(text: Column) -> Column:
+    """The words of a text with the white space after them; joined, they give the text again."""
+    return F.split(text, _BETWEEN)
 
 
-def _fingerprints(lines: DataFrame) -> DataFrame:
-    """``doc_id, gram, line, many``: chosen grams, where they start, and their number of lines."""
-    gram = f"""
-        transform(lines, (x, i) -> aggregate(
-            slice(lines, i + 1, {REACH}),
-            named_struct('gram', 0L, 'size', 0, 'many', 0),
-            (a, x) -> if(a.size >= {GRAM_BYTES}, a,
-                named_struct('gram', xxhash64(a.gram, x.hash), 'size', a.size + x.size, 'many', a.many + 1)),
-            a -> if(a.size >= {GRAM_BYTES}, named_struct('gram', a.gram, 'many', a.many), null)))"""
-    least = f"transform(grams, (x, i) -> array_min(slice(grams, i + 1, {WINDOW})))"
-    chosen = f"""
-        filter(
-            transform(grams, (x, i) -> if(
-                array_contains(slice(least, greatest(i + 2 - {WINDOW}, 1), least(i + 1, {WINDOW})), x),
-                named_struct('gram', x.gram, 'line', i, 'many', x.many), null)),
-            x -> x is not null)"""
-    grams = lines.select("doc_id", F.expr(gram).alias("grams")).withColumn("least", F.expr(least))
-    return grams.select("doc_id", F.inline(F.expr(chosen)))
+def _let(name: str, value: str, body: str) -> str:
+    """SQL for ``body`` with ``name`` standing for ``value``, which is computed once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _equal_ahead(a: str, b: str) -> str:
-    """SQL for how many leading lines of two arrays are equal."""
-    differs = f"array_position(zip_with({a}, {b}, (x, y) -> not (x.hash <=> y.hash)), true)"
-    return f"cast(if({differs} > 0, {differs} - 1, size({a})) as int)"
+def _bare(words: str) -> str:
+    return rf"transform({words}, x -> btrim(x, ' \n\r\t\f\x0b'))".replace(r"\x0b", r"\u000b")
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, cut``: the numbers of lines in runs that an earlier place has too.
+def _window_least(keys: str) -> str:
+    """SQL for the least of each element and the ``WINDOW`` - 1 after it, from windows of half the width."""
+    width = 1
+    while width < WINDOW:
+        step = min(width, WINDOW - width)
+        keys = _let("k", keys, f"zip_with(k, slice(k, {step + 1}, size(k)), (x, y) -> least(x, y))")
+        width += step
+    return keys
+
+
+def _grams(docs: DataFrame) -> DataFrame:
+    """``doc_id, gram, at, many``: the chosen grams, their first word and number of words."""
+    # The hash in the upper bits and the place in the lower ones.
+    keys = f"transform(slice(bare, 1, size(bare) - {RUN_WORDS} + 1), (x, i) -> shiftleft(cast(hash(x) as bigint), 31) + i)"
+    windows = f"slice({_window_least(keys)}, 1, greatest(size(bare) - {RUN_WORDS} - {WINDOW} + 2, 1))"
+    anchors = f"transform(array_distinct({windows}), k -> cast(k & 2147483647 as int))"
+    many = f"if(octet_length(words[i]) >= 3 * length(words[i]), {RUN_CHARACTERS}, {RUN_WORDS})"
+    gram = _let("n", many, "named_struct('gram', xxhash64(slice(bare, i + 1, n)), 'at', i, 'many', n)")
+    found = f"filter(transform({anchors}, i -> {gram}), g -> g.at + g.many <= size(bare))"
+    found = _let("bare", _bare("words"), f"if(size(bare) >= {RUN_WORDS}, {found}, null)")
+    cut = docs.where("doc_id is not null and text is not null").select("doc_id", F.array(text_words(F.col("text"))).alias("texts"))
+    return cut.select("doc_id", F.inline(F.expr(f"transform(texts, words -> {found})[0]")))
+
+
+def _hashes(words: str) -> str:
+    return f"transform({_bare(words)}, x -> hash(x))"
+
+
+def _before(at: str) -> str:
+    """SQL for the words before place ``at``, the nearest first."""
+    return f"reverse(slice(words, greatest({at} - {WINDOW}, 0) + 1, least({at}, {WINDOW})))"
+
+
+def _after(at: str) -> str:
+    return f"slice(words, {at} + 1, {WINDOW})"
+
+
+def _equal(a: str, b: str) -> str:
+    """SQL for how many leading elements of two arrays are equal."""
+    differs = f"array_position(zip_with({a}, {b}, (x, y) -> not (x <=> y)), true)"
+    return f"cast(least(if({differs} > 0, {differs} - 1, {WINDOW}), size({a}), size({b})) as int)"
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """``doc_id, matches``: grams that an earlier place has too, with the words around that place.
 
     Earlier means a smaller ``doc_id``, or a smaller position in the same
     document without overlap.
     """
-    hashed = F.transform(
-        text_lines(F.col("text")),
-        lambda x: F.struct(F.xxhash64(F.btrim(x, F.lit(" \n\r\t"))).alias("hash"), F.octet_length(x).alias("size")),
-    )
-    lines = stored(docs.where("text is not null").select("doc_id", hashed.alias("lines")))
-    prints = _fingerprints(lines)
-    firsts = prints.groupBy("gram").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.max(F.struct("doc_id", "line")).alias("last"))
+    grams = stored(_grams(docs))
+    place = F.struct("doc_id", "at", "many")
+    firsts = grams.groupBy("gram").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
+    places = firsts.groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list(F.struct("gram", "first.at", "first.many")).alias("places"))
+    around = f"""transform(places, p -> named_struct('gram', p.gram, 'first', p.at, 'end', p.at + p.many,
+        'before', {_hashes(_before("p.at"))}, 'after', {_hashes(_after("p.at + p.many"))}))"""
+    sources = places.join(docs.select("doc_id", "text"), "doc_id").select("doc_id", "places", F.array(text_words(F.col("text"))).alias("texts"))
     # Stored, so that the join deals out both sides anew and a common gram can be split.
-    firsts = stored(firsts.where("first < last").select("gram", F.col("first.doc_id").alias("source"), F.col("first.line").alias("at")))
-    matches = prints.join(firsts, "gram").where("doc_id != source or line >= at + many")
-    pairs = matches.groupBy("doc_id", "source").agg(F.collect_list(F.struct("line", "at", "many")).alias("matches"))
-    theirs = lines.select(F.col("doc_id").alias("source"), F.col("lines").alias("theirs"))
-    pairs = pairs.join(theirs, "source").join(lines, "doc_id")
-    before = "reverse(slice({0}, greatest({1} + 1 - {2}, 1), least({1}, {2})))"
-    after = "slice({0}, {1} + m.many + 1, {2})"
-    sides = [_equal_ahead(side.format("lines", "m.line", REACH), side.format("theirs", "m.at", REACH)) for side in (before, after)]
-    runs = f"transform(matches, m -> named_struct('low', m.line - {sides[0]}, 'high', m.line + m.many - 1 + {sides[1]}))"
-    size = "aggregate(slice(lines, r.low + 1, r.high - r.low + 1), 0L, (a, x) -> a + x.size)"
-    cut = f"array_distinct(flatten(transform(filter(runs, r -> {size} >= {RUN_BYTES}), r -> sequence(r.low, r.high))))"
-    found = pairs.withColumn("runs", F.expr(runs)).select("doc_id", F.expr(cut).alias("cut")).where("size(cut) > 0")
-    return found.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("cut"))).alias("cut"))
+    sources = stored(sources.select(F.col("doc_id").alias("source"), F.inline(F.expr(f"transform(texts, words -> {around})[0]"))))
+    matches = grams.join(sources, "gram").where("doc_id != source or at >= end")
+    room = F.when(F.col("doc_id") == F.col("source"), F.col("at") - F.col("end")).otherwise(WINDOW).alias("room")
+    return matches.groupBy("doc_id").agg(F.collect_list(F.struct("at", "many", room, "before", "after")).alias("matches"))
+
+
+def _without_matches() -> str:
+    """SQL for the text of ``words`` without the runs around ``matches``."""
+    low = f"m.at - least(m.room, {_equal(_hashes(_before('m.at')), 'm.before')})"
+    high = f"m.at + m.many + {_equal(_hashes(_after('m.at + m.many')), 'm.after')}"
+    runs = f"array_sort(transform(matches, m -> named_struct('low', {low}, 'high', {high})))"
+    # Runs that touch become one.
+    joined = f"""aggregate({runs}, named_struct('done', cast(array() as array<struct<low:int,high:int>>), 'low', 0, 'high', 0),
+        (a, r) -> if(r.low <= a.high,
+            named_struct('done', a.done, 'low', a.low, 'high', greatest(a.high, r.high)),
+            named_struct('done', concat(a.done, array(named_struct('low', a.low, 'high', a.high))), 'low', r.low, 'high', r.high)),
+        a -> concat(a.done, array(named_struct('low', a.low, 'high', a.high), named_struct('low', size(words), 'high', size(words)))))"""
+    between = "if(i = 0, '', array_join(slice(words, cuts[i - 1].high + 1, greatest(c.low - cuts[i - 1].high, 0)), ''))"
+    return _let("cuts", joined, f"concat(array_join(slice(words, 1, cuts[0].low), ''), array_join(transform(cuts, (c, i) -> {between}), ''))")
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with every run of repeated lines deleted except its first copy.
+    """``docs`` with every repeated passage deleted except its first copy.
 
     Returns the rows and columns of ``docs`` with ``text`` shortened and, where
-    there is such a column, ``n_chars`` counted anew. Single short lines that
-    recur, such as licence notes, stay. A text made only of repeated passages
-    becomes empty. Null and empty texts stay as they are; rows that share an
-    id lose the same lines.
+    there is such a column, ``n_chars`` counted anew. Short lines that recur,
+    such as licence notes, stay. A text made only of repeated passages becomes
+    empty. Null and empty texts stay as they are; rows that share an id lose
+    the same words.
     """
-    cut = repeated_lines(docs).withColumnRenamed("cut", "_cut_lines")
-    left = F.filter(text_lines(F.col("text")), lambda line, i: ~F.array_contains("_cut_lines", i))
-    text = F.when(F.col("_cut_lines").isNull(), F.col("text")).otherwise(F.array_join(left, ""))
-    kept = docs.join(cut, "doc_id", "left").withColumn("text", text)
+    found = repeated_passages(docs).withColumnRenamed("matches", "_matches")
+    cut = _let("words", "_words", _let("matches", "_matches", _without_matches()))
+    words = F.when(F.col("_matches").isNotNull(), text_words(F.col("text"))).alias("_words")
+    text = F.when(F.col("_matches").isNull(), F.col("text")).otherwise(F.expr(cut))
+    kept = docs.join(found, "doc_id", "left").select("*", words).withColumn("text", text)
     if "n_chars" in docs.columns:
-        kept = kept.withColumn("n_chars", F.when(F.col("_cut_lines").isNull(), F.col("n_chars")).otherwise(F.length("text")))
+        kept = kept.withColumn("n_chars", F.when(F.col("_matches").isNull(), F.col("n_chars")).otherwise(F.length("text")))
     return kept.select(*docs.columns)

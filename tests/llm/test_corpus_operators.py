@@ -95,6 +95,23 @@ def test_repeated_passage_goes_and_the_rest_stays(spark):
     assert found == {1: first, 2: words(21, 9) + ".\nThe end.", 3: None, 4: "", 5: rows[4][1], 6: rows[5][1]}
 
 
+def test_repeated_passages_of_any_shape_are_found(spark):
+    han = "".join(chr(0x4E00 + int(x)) for x in np.random.default_rng(5).integers(0, 5000, 240))
+    shapes = [words(30 + i, 50) for i in range(8)]  # one long sentence each
+    shapes += [words(40, 30) + ". " + words(41, 30) + "."]
+    shapes += [words(42, 60).replace(" ", "\n\n"), words(43, 60).replace(" ", "! ")]
+    rows, whole = [], {}
+    for i, passage in enumerate(shapes):
+        # An earlier text holds only the beginning of the passage.
+        rows += [(10 * i, " ".join(passage.split()[:20])), (10 * i + 1, f"{words(50 + i, 7)} {passage} {words(70 + i, 7)}")]
+        rows += [(10 * i + 2, f"{words(90 + i, 40)} {passage} {words(110 + i, 40)}")]
+        whole[10 * i + 2] = f"{words(90 + i, 40)} {words(110 + i, 40)}"
+    rows += [(500, han[:160]), (501, han[200:] + han[20:140] + han[160:200])]
+    whole[501] = han[200:] + han[160:200]
+    found = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == dict(rows) | whole
+
+
 def test_mixing_reaches_targets(spark):
     rows = [(i, "w " * (i % 7 + 1), [None, "a", "b", "c"][i % 4]) for i in range(2000)] + [(5000, None, "a"), (5001, " ", None)]
     mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"))
