@@ -28,7 +28,7 @@ _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 # Elements that run on within a block; all others begin a new one.
 _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_OUTSIDE = set("nav footer aside form header menu dialog button".split())
+_OUTSIDE = set("nav footer aside header menu dialog button".split())
 _INSIDE = set("article main".split())
 # Words in class, id and role names of parts beside the main text.
 _BESIDE = re.compile(
@@ -36,23 +36,27 @@ _BESIDE = re.compile(
     r"nav\w*|newsletter|notice|pagination|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+# Names that hold such a word but belong to the main text: a layout with or without a part, the head of an article.
+_LAYOUT = re.compile(r"\b(?:has|with|no|without)[_-][\w-]+|\b(?:entry|post|article|story|content)[_-](?:header|banner|masthead)\b", re.IGNORECASE)
 
 ADJACENT, SAME_PARENT = 0.6, 0.6
-_FIRM = 50.0
+# What speaks against text in elements for parts beside the main text, and in elements only named like one.
+_FIRM, _NAMED_BESIDE = 50.0, 6.0
 
 
 class _Element:
-    """An open element: its name, and whether it lies beside or within the main text."""
+    """An open element: whether it lies beside or within the main text, and whether its name or form only hints at the former."""
 
-    __slots__ = ("name", "beside", "inside", "link")
+    __slots__ = ("name", "parent", "beside", "inside", "hint", "link")
 
     def __init__(self, name: str, attributes: str, parent: _Element | None):
         within = parent is not None and parent.inside
         named = " ".join(filter(None, (x for m in _NAMED.findall(attributes) for x in m))) if attributes else ""
-        beside = name in _OUTSIDE and not (name == "header" and within) or bool(named and name != "body" and _BESIDE.search(named))
         self.name = name
-        self.beside = beside or (parent is not None and parent.beside)
+        self.parent = parent
+        self.beside = name in _OUTSIDE and not (name == "header" and within) or (parent is not None and parent.beside)
         self.inside = within or name in _INSIDE
+        self.hint = name == "form" or bool(named and name != "body" and _BESIDE.search(_LAYOUT.sub(" ", named)))
         self.link = name == "a" or (parent is not None and parent.link and name in _INLINE)
 
 
@@ -97,12 +101,43 @@ def page_blocks(page: str) -> list[tuple[str, _Element, int]]:
     return blocks
 
 
-def _evidence(text: str, holder: _Element, linked: int) -> float:
+def _standings(blocks: list[tuple[str, _Element, int]]) -> dict[_Element | None, tuple[_Element | None, bool]]:
+    """For the elements around blocks: the outermost one with a hint, and whether an article or main part lies within all hints."""
+    known: dict[_Element | None, tuple[_Element | None, bool]] = {None: (None, False)}
+    for _, element, _ in blocks:
+        path = []
+        while element not in known:
+            path.append(element)
+            element = element.parent
+        for e in reversed(path):
+            outermost, inside = known[e.parent]
+            known[e] = (outermost or (e if e.hint else None), not e.hint and (inside or e.name in _INSIDE))
+    return known
+
+
+def _drop_hints_of_wrappers(blocks: list[tuple[str, _Element, int]]) -> dict[_Element | None, tuple[_Element | None, bool]]:
+    """Standings once no element counts as beside the main text that holds nearly all there is."""
+    while True:
+        known = _standings(blocks)
+        sizes: dict[_Element | None, int] = {None: 0}
+        article = False
+        for text, holder, linked in blocks:
+            if not holder.beside:
+                outermost, inside = known[holder]
+                sizes[outermost] = sizes.get(outermost, 0) + max(len(text) - linked, 0)
+                article |= inside and outermost is None
+        largest, total = max(sizes, key=sizes.__getitem__), sum(sizes.values())
+        if largest is None or article or sizes[None] * 10 >= total or sizes[largest] * 2 <= total:
+            return known
+        largest.hint = False
+
+
+def _evidence(text: str, holder: _Element, linked: int, hinted: bool, inside: bool) -> float:
     """Cost of calling the block boilerplate less the cost of calling it main text."""
     if holder.beside:
         return -_FIRM
     words = text.count(" ") + 1
-    score = 0.15 * min(words, 20) - 1.2 + 3.0 * holder.inside
+    score = 0.15 * min(words, 20) - 1.2 + 3.0 * inside - _NAMED_BESIDE * hinted
     score += 0.5 * (text[-1] in ".!?\"'”»…:") + 0.8 * (holder.name in ("p", "h1", "blockquote", "pre"))
     return score - 4.0 * min(1.0, linked / max(len(text), 1))
 
@@ -174,7 +209,9 @@ def main_text(page: str | None) -> str:
         if holder in last and last[holder] < i - 1:
             edges.append((last[holder], i, SAME_PARENT))
         last[holder] = i
-    sides = minimum_cut([_evidence(*b) for b in blocks], edges)
+    known = _drop_hints_of_wrappers(blocks)
+    evidence = [_evidence(*b, known[b[1]][0] is not None, known[b[1]][1]) for b in blocks]
+    sides = minimum_cut(evidence, edges)
     return "\n".join(b[0] for b, kept in zip(blocks, sides, strict=True) if kept)
 
 

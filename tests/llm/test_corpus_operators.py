@@ -137,6 +137,23 @@ def test_main_text_of_a_page():
     assert html_text.main_text(None) == html_text.main_text("<p") == ""
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class='content has-sidebar'>{}</div>",
+        "<form id=aspnetForm>{}</form>",
+        "<div class='sidebar layout'>{}</div>",
+        "<div class='widget'><article><header class='entry-header'>{}</article></div>",
+        "<article><header class='entry-header'>{}</article>",
+    ],
+)
+def test_main_text_in_wrappers_named_like_other_parts(layout):
+    text = "<h1>A headline of five words</h1></header><p>First paragraph, long enough to be read as a sentence of the text.</p><p>Second one, which is longer.</p>"
+    beside = "<div class='sidebar'><p>Read our other texts, which are very good, too.</p></div>"
+    kept = "A headline of five words\nFirst paragraph, long enough to be read as a sentence of the text.\nSecond one, which is longer."
+    assert html_text.main_text("<nav>Home</nav>" + layout.format(text + beside) + "<footer>Me</footer>") == kept
+
+
 def test_archives_round_trip_over_small_ranges(spark, scratch_dir):
     random = np.random.default_rng(1)
     pages = [(i, f"http://x/{i} y", bytes(random.integers(32, 127, 3000).astype(np.uint8)).decode()) for i in range(30)]
