@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridepulse.llm import embedding_dedup, fingerprint, html_text, language, line_dedup, minhash_dedup, mixing, packing, toxicity, warc
+from ridepulse.llm import (
+    collocations,
+    embedding_dedup,
+    fingerprint,
+    html_text,
+    language,
+    line_dedup,
+    minhash_dedup,
+    mixing,
+    packing,
+    secret_scan,
+    toxicity,
+    vector_codes,
+    warc,
+)
 from ridepulse.llm.labelled import in_fold
 from ridepulse.session import new_run_dir
 from ridepulse.sources.tables import read_table
@@ -66,3 +80,18 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels = read_table(spark, folder, "labels").where(~in_fold(F.col("doc_id")))
     model = toxicity.train(docs, labels)
     return toxicity.score(docs, model).withColumn("held_out", in_fold(F.col("doc_id")))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
+
+
+def vector_compression(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's code of eight codebook entries, with its error."""
+    return vector_codes.coded_vectors(read_table(spark, folder, "embeddings"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and places of the secrets in every document."""
+    return secret_scan.secret_report(read_table(spark, folder, "documents"))
