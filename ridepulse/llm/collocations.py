@@ -1,17 +1,18 @@
 """Mining collocations: phrases whose words occur together more often than apart.
 
 Phrase counts come from suffix trees cut off at ``LONGEST`` words. Every word of
-a text begins a suffix. Equal suffixes are counted where they are read, and the
-counts are grouped by prefix so that a group fits the memory of a task: frequent
-prefixes are divided at their next words, neighbouring rare ones share a group.
-Each group is sorted, which lays out its subtree, and the occurrences of a phrase
-are the total of the leaves under it.
+a text begins a suffix, and equal suffixes are counted where they are read. The
+counts are grouped by prefix so that a group fits the memory of a task: rare
+first words share a group, and a prefix too frequent for one is divided at its
+next word. Each group is sorted, which lays out its subtree, and the occurrences
+of a phrase are the total of the leaves under it.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,10 @@ UNKNOWN = "und"
 
 # Bytes of text whose suffixes are counted together.
 TEXT = 4 << 20
-# Suffixes of a group that one task lays out as a subtree.
+# Suffixes of a group, about.
 GROUP = 2_000_000
+# A prefix with more than twice this share of all suffixes is divided.
+SHARE = 1 / (1 << 14)
 
 _BREAKS = b".,;:!?\n\v\f\r"
 _IS_BREAK = np.isin(np.arange(256), list(_BREAKS))
@@ -40,7 +43,7 @@ _IS_GAP = _IS_BREAK | np.isin(np.arange(256), list(b" \t"))
 _TO_SORTED, _FROM_SORTED = np.arange(256, dtype=np.uint8), np.arange(256, dtype=np.uint8)
 _TO_SORTED[[32, 0]] = 0, 9
 _FROM_SORTED[[0, 9]] = 32, 0
-_FACTORS = mixed(np.arange(1, LONGEST + 2, dtype=np.uint64))
+_FACTOR = np.uint64(0xD6E8FEB86659FD93)
 
 _END = re.compile(rb"[ \t" + _BREAKS + rb"]")
 _NEXT_WORDS = re.compile(rb"(?:[^ \t" + _BREAKS + rb"]*[ \t" + _BREAKS + rb"]+){%d}" % LONGEST)
@@ -53,67 +56,125 @@ def _strings(letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Ar
     return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(letters[places]))
 
 
-def _suffixes(text: bytes, owners: np.ndarray, ends: np.ndarray, limit: int) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    """Distinct suffixes that begin before ``limit``: owner, words and number of each.
+class _Suffixes:
+    """The suffixes that begin before ``limit`` in texts joined by line feeds.
 
-    ``owners`` tells texts that are counted apart; the one at i ends at ``ends[i]``.
+    ``keys[d]`` identifies the language and first d + 1 words of each; it is
+    final from ``depth``, the number of its words, on. ``owner`` tells the text.
     """
-    letters = np.frombuffer(text + b"\n", np.uint8)
-    gap = _IS_GAP[letters]
-    # One space after each word remains of what is between words.
-    kept = ~gap | np.concatenate(([False], ~gap[:-1]))
-    plain = np.where(gap, np.uint8(32), letters)[kept]
-    place = np.flatnonzero(kept)
-    starts, hashes = word_hashes(plain.tobytes())
-    if not len(starts):
-        return np.zeros(0, np.int64), pa.array([], pa.string()), np.zeros(0, np.int64)
-    word_ends = np.append(starts[1:], len(plain)) - 1
-    piece = np.cumsum(_IS_BREAK[letters])[place[starts]]
-    owner = owners[np.searchsorted(ends, place[starts], side="right")]
-    count = int(np.searchsorted(place[starts], limit))
-    keys, depth = mixed(owner[:count].astype(np.uint64) + _FACTORS[-1]), np.zeros(count, np.int64)
-    for i in range(LONGEST):
-        own = np.flatnonzero(piece[i : count + i] == piece[: max(min(count, len(piece) - i), 0)])
-        keys[own] += hashes[own + i] * _FACTORS[i]
-        depth[own] += 1
-    _, first, number = np.unique(mixed(keys), return_index=True, return_counts=True)
-    return owner[first], _strings(_TO_SORTED[plain], starts[first], word_ends[first + depth[first] - 1]), number
-
-
-def _count_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def counted(texts: list[bytes], langs: list[str], limit: int | None = None) -> pa.RecordBatch:
-        names = sorted(set(langs))
-        owners = np.array([names.index(lang) for lang in langs])
-        text = b"\n".join(texts)
-        owner, suffix, number = _suffixes(text, owners, np.cumsum([len(t) + 1 for t in texts]), len(text) if limit is None else limit)
-        return pa.RecordBatch.from_arrays([pa.array(names, pa.string()).take(pa.array(owner)), suffix, pa.array(number)], ["lang", "suffix", "number"])
-
-    texts, langs, size = [], [], 0
+
+    def __init__(self, texts: list[bytes], langs: list[str], limit: int | None) -> None:
+        letters = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
+        gap = _IS_GAP[letters]
+        # One space after each word remains of what is between words.
+        kept = ~gap | np.concatenate(([False], ~gap[:-1]))
+        self.letters = np.where(gap, np.uint8(32), letters)[kept]
+        starts, hashes = word_hashes(self.letters.tobytes())
+        places = np.flatnonzero(kept)[starts]
+        piece = np.cumsum(_IS_BREAK[letters])[places]
+        count = len(starts) if limit is None else int(np.searchsorted(places, limit))
+        self.starts, self.ends = starts, np.append(starts[1:], len(self.letters)) - 1
+        self.owner = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), places[:count], side="right")
+        names = {lang: int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest(), "little") for lang in set(langs)}
+        key = np.array([names[lang] for lang in langs], np.uint64)[self.owner]
+        self.depth, self.keys = np.zeros(count, np.int64), []
+        for i in range(LONGEST):
+            own = np.flatnonzero(piece[i : count + i] == piece[: max(min(count, len(piece) - i), 0)])
+            key = key.copy()
+            key[own] = mixed(key[own] * _FACTOR + hashes[own + i])
+            self.depth[own] += 1
+            self.keys.append(key)
+
+
+def _each_text(give: Callable[[_Suffixes, list[str]], Iterator[pa.RecordBatch]]):
+    """A task's work on ``lang, text``: ``give`` for about ``TEXT`` bytes of text at a time."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, langs, size = [], [], 0
+        for batch in batches:
+            for lang, text in zip(batch.column(0), batch.column(1), strict=True):
+                raw, lang = (text.as_py() or "").encode("utf-8", "replace").lower(), lang.as_py()
+                while len(raw) > TEXT:
+                    # A long text is cut at a gap; the words after it complete the last suffixes.
+                    end = _END.search(raw, TEXT)
+                    end = end.start() if end else len(raw)
+                    after = _NEXT_WORDS.match(raw, end)
+                    yield from give(_Suffixes([raw[: after.end() if after else len(raw)]], [lang], end), [lang])
+                    raw = raw[end:]
+                if texts and size + len(raw) > TEXT:
+                    yield from give(_Suffixes(texts, langs, None), langs)
+                    texts, langs, size = [], [], 0
+                texts.append(raw)
+                langs.append(lang)
+                size += len(raw) + 1
+        if texts:
+            yield from give(_Suffixes(texts, langs, None), langs)
+
+    return run
+
+
+def _frequent_prefixes(found: _Suffixes, langs: list[str]) -> Iterator[pa.RecordBatch]:
+    """Prefixes with at least ``SHARE`` of the suffixes at hand, and the words of each language."""
+    least = len(found.depth) * SHARE
+    own, frequent = np.arange(len(found.depth)), []
+    for i in range(LONGEST - 1):
+        own = own[found.depth[own] > i]
+        keys, place, number = np.unique(found.keys[i][own], return_inverse=True, return_counts=True)
+        frequent.append((keys[number >= least], number[number >= least]))
+        own = own[(number >= least)[place]]
+    keys, number = (np.concatenate(column) for column in zip(*frequent, strict=True))
+    names = sorted(set(langs))
+    words = np.bincount(np.array([names.index(lang) for lang in langs])[found.owner], minlength=len(names))
+    yield pa.RecordBatch.from_arrays(
+        [
+            pa.concat_arrays([pa.nulls(len(keys), pa.string()), pa.array(names, pa.string())]),
+            pa.concat_arrays([pa.array(keys.view(np.int64)), pa.nulls(len(names), pa.int64())]),
+            pa.array(np.concatenate([number, words])),
+        ],
+        ["lang", "prefix", "number"],
+    )
+
+
+def _grouped_suffixes(frequent: np.ndarray, groups: int):
+    """Distinct suffixes with their number, packed by group."""
+
+    def give(found: _Suffixes, langs: list[str]) -> Iterator[pa.RecordBatch]:
+        _, first, number = np.unique(found.keys[-1], return_index=True, return_counts=True)
+        prefix, words = found.keys[0][first], np.ones(len(first), np.int8)
+        for i in range(LONGEST - 1):
+            divided = np.flatnonzero((words == i + 1) & np.isin(prefix, frequent))
+            prefix[divided] = found.keys[i + 1][first[divided]]
+            words[divided] += 1
+        group = (prefix % np.uint64(groups)).astype(np.int32)
+        order = np.argsort(group, kind="stable")
+        first, number, words, group = first[order], number[order], words[order], group[order]
+        suffixes = _strings(_TO_SORTED[found.letters], found.starts[first], found.ends[first + found.depth[first] - 1])
+        names = pa.array(langs, pa.string()).take(pa.array(found.owner[first]))
+        rows = pa.RecordBatch.from_arrays([names, suffixes, pa.array(number), pa.array(words)], ["lang", "suffix", "number", "divided"])
+        heads = np.flatnonzero(np.diff(group, prepend=-1))
+        packed = []
+        for start, end in zip(heads, np.append(heads[1:], len(group)), strict=True):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+                writer.write_batch(rows.slice(start, end - start))
+            packed.append(sink.getvalue().to_pybytes())
+        yield pa.RecordBatch.from_arrays([pa.array(group[heads], pa.int32()), pa.array(packed, pa.binary())], ["part", "packed"])
+
+    return give
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for lang, text in zip(batch.column(0), batch.column(1), strict=True):
-            raw, lang = (text.as_py() or "").encode("utf-8", "replace").lower(), lang.as_py()
-            while len(raw) > TEXT:
-                # A long text is cut at a gap; the words after it complete the last suffixes.
-                end = _END.search(raw, TEXT)
-                end = end.start() if end else len(raw)
-                after = _NEXT_WORDS.match(raw, end)
-                yield counted([raw[: after.end() if after else len(raw)]], [lang], end)
-                raw = raw[end:]
-            if texts and size + len(raw) > TEXT:
-                yield counted(texts, langs)
-                texts, langs, size = [], [], 0
-            texts.append(raw)
-            langs.append(lang)
-            size += len(raw) + 1
-    if texts:
-        yield counted(texts, langs)
+        for packed in batch.column(1):
+            yield from pa.ipc.open_stream(packed.as_buffer())
 
 
 def _phrase_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Phrases and their occurrences in sorted suffixes.
 
-    A phrase whose suffixes may go on in the neighbouring batch is given with its
-    share so far; any other with fewer than ``LEAST`` occurrences is left out.
+    A phrase whose suffixes may go on in the neighbouring batch or in another
+    group is given with its share so far; any other with fewer than ``LEAST``
+    occurrences is left out.
     """
     for batch in batches:
         if not batch.num_rows:
@@ -130,15 +191,15 @@ def _phrase_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         first = np.searchsorted(starts, begin)
         depth = np.diff(np.append(first, len(starts)))
         number = batch.column(2).to_numpy()
-        keys = mixed(langs + _FACTORS[-1])
+        keys, divided = mixed(langs + _FACTOR), batch.column(3).to_numpy()
         for i in range(LONGEST):
             own = np.flatnonzero(depth > i)
             if not len(own):
                 break
-            keys[own] = mixed(keys[own] + hashes[first[own] + i] * _FACTORS[i])
+            keys[own] = mixed(keys[own] * _FACTOR + hashes[first[own] + i])
             heads = np.flatnonzero(np.append(True, keys[own][1:] != keys[own][:-1]))
             total = np.add.reduceat(number[own], heads)
-            chosen = total >= LEAST
+            chosen = (total >= LEAST) | (np.maximum.reduceat(divided[own], heads) > i + 1)
             chosen[[0, -1]] = True
             row = own[heads[chosen]]
             ends = np.where(depth[row] > i + 1, starts[np.minimum(first[row] + i + 1, len(starts) - 1)] - 1, end[row])
@@ -156,14 +217,19 @@ def phrase_counts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     spaces; ``lang, n`` counts all words.
     """
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text")
-    suffixes = stored(texts.mapInArrow(_count_suffixes, "lang string, suffix string, number long"))
-    sizes = suffixes.groupBy("lang").agg(F.sum("number").alias("n"), F.count("*").alias("suffixes"))
-    groups = -(-(sizes.agg(F.sum("suffixes")).first()[0] or 1) // GROUP)
-    default = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    grouped = suffixes.repartitionByRange(max(groups, default), "lang", "suffix").sortWithinPartitions("lang", "suffix")
-    parts = grouped.mapInArrow(_phrase_totals, "lang string, phrase string, words int, a long")
+    read = texts.mapInArrow(_each_text(_frequent_prefixes), "lang string, prefix long, number long")
+    totals = stored(read.groupBy("lang", "prefix").agg(F.sum("number").alias("n")))
+    sizes = totals.where("lang is not null").select("lang", "n")
+    words = sizes.agg(F.sum("n")).first()[0] or 0
+    # No more than 1 / SHARE prefixes of each length.
+    frequent = totals.where(F.col("prefix").isNotNull() & (F.col("n") >= words * SHARE)).select("prefix").toArrow()
+    frequent = np.sort(frequent.column(0).to_numpy().view(np.uint64))
+    groups = max(-(-words // GROUP), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    packed = texts.mapInArrow(_each_text(_grouped_suffixes(frequent, groups)), "part int, packed binary")
+    suffixes = packed.repartitionById(groups, "part").mapInArrow(_unpacked, "lang string, suffix string, number long, divided tinyint")
+    parts = suffixes.sortWithinPartitions("lang", "suffix").mapInArrow(_phrase_totals, "lang string, phrase string, words int, a long")
     phrases = parts.groupBy("lang", "phrase", "words").agg(F.sum("a").alias("a")).where(F.col("a") >= LEAST)
-    return stored(phrases), sizes.select("lang", "n")
+    return stored(phrases), sizes
 
 
 def _inner_phrases() -> Column:
