@@ -4,8 +4,8 @@ Phrase counts come from suffix trees cut off at ``LONGEST`` words. Every word of
 a text begins a suffix, and equal suffixes are counted where they are read. The
 counts are grouped by prefix so that a group fits the memory of a task: rare
 first words share a group, and a prefix too frequent for one is divided at its
-next word. Each group is sorted, which lays out its subtree, and the occurrences
-of a phrase are the total of the leaves under it.
+next word. A task builds the subtrees of one group after the other, and the
+occurrences of a phrase are the total of the leaves under it.
 """
 
 from __future__ import annotations
@@ -16,10 +16,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridepulse.llm.shingles import mixed, word_hashes
+from ridepulse.llm.shingles import PIECE, mixed, word_hashes
 from ridepulse.llm.stored import stored
 
 LONGEST, LEAST = 4, 30
@@ -29,20 +30,15 @@ TOP = 2000
 UNKNOWN = "und"
 
 # Bytes of text whose suffixes are counted together.
-TEXT = 4 << 20
-# Suffixes of a group, about.
-GROUP = 2_000_000
+TEXT = 1 << 20
+# Suffixes, about, of a group and of all groups that a task takes.
+GROUP, TASK = 500_000, 8_000_000
 # A prefix with more than twice this share of all suffixes is divided.
 SHARE = 1 / (1 << 14)
 
 _BREAKS = b".,;:!?\n\v\f\r"
 _IS_BREAK = np.isin(np.arange(256), list(_BREAKS))
 _IS_GAP = _IS_BREAK | np.isin(np.arange(256), list(b" \t"))
-# In sorted suffixes the least byte parts words, so that a prefix stays together.
-# Words can hold that byte, but no tab, which stands for it.
-_TO_SORTED, _FROM_SORTED = np.arange(256, dtype=np.uint8), np.arange(256, dtype=np.uint8)
-_TO_SORTED[[32, 0]] = 0, 9
-_FROM_SORTED[[0, 9]] = 32, 0
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
 
 _END = re.compile(rb"[ \t" + _BREAKS + rb"]")
@@ -136,78 +132,108 @@ def _frequent_prefixes(found: _Suffixes, langs: list[str]) -> Iterator[pa.Record
 
 
 def _grouped_suffixes(frequent: np.ndarray, groups: int):
-    """Distinct suffixes with their number, packed by group."""
+    """Distinct suffixes with their number, packed by group and language."""
 
     def give(found: _Suffixes, langs: list[str]) -> Iterator[pa.RecordBatch]:
         _, first, number = np.unique(found.keys[-1], return_index=True, return_counts=True)
-        prefix, words = found.keys[0][first], np.ones(len(first), np.int8)
+        # Words of the prefix that decides on the group.
+        prefix, words = found.keys[0][first], np.ones(len(first), np.uint8)
         for i in range(LONGEST - 1):
             divided = np.flatnonzero((words == i + 1) & np.isin(prefix, frequent))
             prefix[divided] = found.keys[i + 1][first[divided]]
             words[divided] += 1
-        group = (prefix % np.uint64(groups)).astype(np.int32)
-        order = np.argsort(group, kind="stable")
-        first, number, words, group = first[order], number[order], words[order], group[order]
-        suffixes = _strings(_TO_SORTED[found.letters], found.starts[first], found.ends[first + found.depth[first] - 1])
-        names = pa.array(langs, pa.string()).take(pa.array(found.owner[first]))
-        rows = pa.RecordBatch.from_arrays([names, suffixes, pa.array(number), pa.array(words)], ["lang", "suffix", "number", "divided"])
-        heads = np.flatnonzero(np.diff(group, prepend=-1))
-        packed = []
-        for start, end in zip(heads, np.append(heads[1:], len(group)), strict=True):
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-                writer.write_batch(rows.slice(start, end - start))
-            packed.append(sink.getvalue().to_pybytes())
-        yield pa.RecordBatch.from_arrays([pa.array(group[heads], pa.int32()), pa.array(packed, pa.binary())], ["part", "packed"])
+        names = sorted(set(langs))
+        lang = np.array([names.index(lang) for lang in langs])[found.owner[first]]
+        block = (prefix % np.uint64(groups)).astype(np.int64) * len(names) + lang
+        order = np.argsort(block, kind="stable")
+        first, number, words, block = first[order], number[order].astype(np.uint32), words[order], block[order]
+        depth = found.depth[first]
+        texts = _strings(found.letters, found.starts[first], found.ends[first + depth - 1] + 1)
+        offsets, letters = np.frombuffer(texts.buffers()[1], np.int32), memoryview(texts.buffers()[2])
+        flags = (depth + 8 * words).astype(np.uint8)
+        heads = np.flatnonzero(np.diff(block, prepend=-1))
+        pack = zstandard.ZstdCompressor(level=1).compress
+        packed = [
+            pack(b"".join([number[a:b].tobytes(), flags[a:b].tobytes(), letters[offsets[a] : offsets[b]]]))
+            for a, b in zip(heads, np.append(heads[1:], len(block)), strict=True)
+        ]
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array(block[heads] // len(names), pa.int32()),
+                pa.array(names, pa.string()).take(pa.array(block[heads] % len(names))),
+                pa.array(np.diff(heads, append=len(block)), pa.int32()),
+                pa.array(packed, pa.binary()),
+            ],
+            ["part", "lang", "many", "packed"],
+        )
 
     return give
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for packed in batch.column(1):
-            yield from pa.ipc.open_stream(packed.as_buffer())
+def _words_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Start and hash of every word in ``texts`` put together."""
+    starts, hashes, waiting, at, size = [], [], [], 0, 0
+    for text in [*texts, None]:
+        if waiting and (text is None or size + len(text) > PIECE):
+            own = word_hashes(b"".join(waiting))
+            starts.append(own[0] + at)
+            hashes.append(own[1])
+            waiting, at, size = [], at + size, 0
+        if text is not None:
+            waiting.append(text)
+            size += len(text)
+    return np.concatenate(starts), np.concatenate(hashes)
 
 
-def _phrase_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Phrases and their occurrences in sorted suffixes.
+def _subtree(lang: str, blocks: list[tuple[np.ndarray, np.ndarray, bytes]]) -> Iterator[pa.RecordBatch]:
+    """Phrases of a group with their occurrences, from the suffixes below them.
 
-    A phrase whose suffixes may go on in the neighbouring batch or in another
-    group is given with its share so far; any other with fewer than ``LEAST``
-    occurrences is left out.
+    A phrase that other groups have too is given with its share; any other with
+    fewer than ``LEAST`` occurrences is left out.
     """
+    number, flags = (np.concatenate([block[i] for block in blocks]) for i in (0, 1))
+    texts = [block[2] for block in blocks]
+    starts, hashes = _words_of(texts)
+    letters = np.frombuffer(b"".join(texts), np.uint8)
+    ends = np.append(starts[1:], len(letters)) - 1
+    number, depth, divided = number.astype(np.int64), (flags & 7).astype(np.int64), flags >> 3
+    first = np.cumsum(depth) - depth
+    key, own = np.zeros(len(depth), np.uint64), np.arange(len(depth))
+    for i in range(LONGEST):
+        own = own[depth[own] > i]
+        if not len(own):
+            break
+        key[own] = mixed(key[own] * _FACTOR + hashes[first[own] + i])
+        own = own[np.argsort(key[own])]
+        heads = np.flatnonzero(np.append(True, key[own][1:] != key[own][:-1]))
+        total = np.add.reduceat(number[own], heads)
+        chosen = (total >= LEAST) | (np.maximum.reduceat(divided[own], heads) > i + 1)
+        row = first[own[heads[chosen]]]
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array([lang], pa.string()).take(pa.array(np.zeros(len(row), np.int32))),
+                _strings(letters, starts[row], ends[row + i]),
+                pa.array(np.full(len(row), i + 1, np.int32)),
+                pa.array(total[chosen]),
+            ],
+            ["lang", "phrase", "words", "a"],
+        )
+
+
+def _phrase_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Phrases of all groups of a task; the blocks of a group follow each other."""
+    current, blocks = None, []
+    unpack = zstandard.ZstdDecompressor().decompress
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        langs = batch.column(0).dictionary_encode().indices.to_numpy().astype(np.uint64)
-        offsets = np.frombuffer(batch.column(1).buffers()[1], np.int32)[batch.column(1).offset :][: batch.num_rows + 1].astype(np.int64)
-        letters = _FROM_SORTED[np.frombuffer(batch.column(1).buffers()[2], np.uint8)[offsets[0] : offsets[-1]]]
-        offsets -= offsets[0]
-        # A gap after every suffix keeps its last word from the next one's first.
-        rows = np.arange(batch.num_rows)
-        plain = np.insert(letters, offsets[1:], 32)
-        begin, end = offsets[:-1] + rows, offsets[1:] + rows
-        starts, hashes = word_hashes(plain.tobytes())
-        first = np.searchsorted(starts, begin)
-        depth = np.diff(np.append(first, len(starts)))
-        number = batch.column(2).to_numpy()
-        keys, divided = mixed(langs + _FACTOR), batch.column(3).to_numpy()
-        for i in range(LONGEST):
-            own = np.flatnonzero(depth > i)
-            if not len(own):
-                break
-            keys[own] = mixed(keys[own] * _FACTOR + hashes[first[own] + i])
-            heads = np.flatnonzero(np.append(True, keys[own][1:] != keys[own][:-1]))
-            total = np.add.reduceat(number[own], heads)
-            chosen = (total >= LEAST) | (np.maximum.reduceat(divided[own], heads) > i + 1)
-            chosen[[0, -1]] = True
-            row = own[heads[chosen]]
-            ends = np.where(depth[row] > i + 1, starts[np.minimum(first[row] + i + 1, len(starts) - 1)] - 1, end[row])
-            phrase = _strings(plain, begin[row], ends)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(row)), phrase, pa.array(np.full(len(row), i + 1, np.int32)), pa.array(total[chosen])],
-                ["lang", "phrase", "words", "a"],
-            )
+        for part, lang, many, packed in zip(*batch.columns, strict=True):
+            group, many = (part.as_py(), lang.as_py()), many.as_py()
+            if group != current and blocks:
+                yield from _subtree(current[1], blocks)
+                blocks = []
+            current, raw = group, unpack(packed.as_py())
+            blocks.append((np.frombuffer(raw, np.uint32, many), np.frombuffer(raw, np.uint8, many, 4 * many), raw[5 * many :]))
+    if blocks:
+        yield from _subtree(current[1], blocks)
 
 
 def phrase_counts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -224,10 +250,11 @@ def phrase_counts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     # No more than 1 / SHARE prefixes of each length.
     frequent = totals.where(F.col("prefix").isNotNull() & (F.col("n") >= words * SHARE)).select("prefix").toArrow()
     frequent = np.sort(frequent.column(0).to_numpy().view(np.uint64))
-    groups = max(-(-words // GROUP), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    packed = texts.mapInArrow(_each_text(_grouped_suffixes(frequent, groups)), "part int, packed binary")
-    suffixes = packed.repartitionById(groups, "part").mapInArrow(_unpacked, "lang string, suffix string, number long, divided tinyint")
-    parts = suffixes.sortWithinPartitions("lang", "suffix").mapInArrow(_phrase_totals, "lang string, phrase string, words int, a long")
+    tasks = max(-(-words // TASK), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    groups = max(-(-words // GROUP), tasks)
+    packed = texts.mapInArrow(_each_text(_grouped_suffixes(frequent, groups)), "part int, lang string, many int, packed binary")
+    grouped = packed.repartitionById(tasks, F.col("part") % tasks).sortWithinPartitions("part", "lang")
+    parts = grouped.mapInArrow(_phrase_totals, "lang string, phrase string, words int, a long")
     phrases = parts.groupBy("lang", "phrase", "words").agg(F.sum("a").alias("a")).where(F.col("a") >= LEAST)
     return stored(phrases), sizes
 

@@ -41,16 +41,12 @@ def rows():
     gaps = [" "] * 12 + ["\t", "  ", ", ", ".", "\n", " \r\n"]
     texts = ["".join(random.choice(words) + random.choice(gaps) for _ in range(random.randrange(400))) for _ in range(150)]
     rows = [(random.choice([None, "en", "en", "fr", "und"]), t, "clash", 1) for t in texts]
-    return rows + rows[:20] + [("en", None, "", 1), ("en", "", "", 1), (None, " \t.", "", 1), ("fr", "of state " * 30_000, "", 1)]
+    return rows + rows[:20] + [("en", None, "", 1), ("en", "", "", 1), (None, " \t.", "", 1), ("fr", "of the state " * 100_000 + "of, state", "", 1)]
 
 
-@pytest.mark.parametrize("size", [4 << 20, 900, 7])
-def test_collocations_equal_plain_counts(spark, rows, monkeypatch, size):
-    monkeypatch.setattr(collocations, "TEXT", size if size > 7 else 2000)
-    monkeypatch.setattr(collocations, "GROUP", 500)
-    if size == 7:
-        # Long texts only, each cut into many stretches.
-        rows = [r for r in rows if r[1] and len(r[1]) > 2000]
+@pytest.mark.parametrize("group", [collocations.GROUP, 500])
+def test_collocations_equal_plain_counts(spark, rows, monkeypatch, group):
+    monkeypatch.setattr(collocations, "GROUP", group)
     docs = spark.createDataFrame(rows, "lang string, text string, phrase string, n int").repartition(3)
     expected = plain_collocations([r[:2] for r in rows], 150)
     assert len(expected) > 200
