@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ridepulse.functions.exact import EXACT_TYPE, exact_part, large_part
 from ridepulse.functions.rides import usable_rides
 from ridepulse.functions.time import interval_micros
-from ridepulse.operators.ordered import block_limits, prior_max, running_sums
+from ridepulse.operators.ordered import Span, prior_max, running_sums, seq_span
 from ridepulse.operators.windows import assign_windows
 from ridepulse.schema import WATERMARK_DELAY, WINDOW_SIZE, WINDOW_SLIDE
 
@@ -32,16 +32,16 @@ def _interval(text: str):
 def rides_with_watermark(
     rides: DataFrame,
     delay: str = WATERMARK_DELAY,
-    limits: list[int] | None = None,
+    span: Span | None = None,
     prior_event_time=None,
 ) -> DataFrame:
     """Add ``watermark`` to usable rides (``seq, location_id, tip, event_time``).
 
     ``prior_event_time`` is the latest event time seen before these rides, in
     epoch microseconds, used when the table continues an earlier stream.
-    ``limits`` are the starts of the seq blocks, chosen from the rides if not given.
+    ``span`` says how to divide them for scans; it is looked up if not given.
     """
-    out = prior_max(rides, "event_time", "_prior", limits or block_limits(rides))
+    out = prior_max(rides, "event_time", "_prior", span or seq_span(rides))
     if prior_event_time is not None:
         out = out.withColumn(
             "_prior", F.greatest("_prior", F.timestamp_micros(F.lit(int(prior_event_time))))
@@ -49,9 +49,9 @@ def rides_with_watermark(
     return out.withColumn("watermark", F.col("_prior") - _interval(delay)).drop("_prior")
 
 
-def event_time_watermark(trips: DataFrame, delay: str = WATERMARK_DELAY, limits: list[int] | None = None) -> DataFrame:
+def event_time_watermark(trips: DataFrame, delay: str = WATERMARK_DELAY, span: Span | None = None) -> DataFrame:
     """``seq, event_time, watermark`` for every usable ride."""
-    return rides_with_watermark(usable_rides(trips), delay, limits).select("seq", "event_time", "watermark")
+    return rides_with_watermark(usable_rides(trips), delay, span).select("seq", "event_time", "watermark")
 
 
 def judged_pairs(
@@ -60,11 +60,11 @@ def judged_pairs(
     slide: str = WINDOW_SLIDE,
     delay: str = WATERMARK_DELAY,
     grace: str = "0 seconds",
-    limits: list[int] | None = None,
+    span: Span | None = None,
     prior_event_time=None,
 ) -> DataFrame:
     """Every (ride, window) pair with its watermark and a ``late`` flag."""
-    marked = rides_with_watermark(rides, delay, limits, prior_event_time)
+    marked = rides_with_watermark(rides, delay, span, prior_event_time)
     pairs = assign_windows(marked, size, slide)
     late = F.col("watermark").isNotNull() & (
         (F.col("window_end") + _interval(grace)) <= F.col("watermark")
@@ -72,10 +72,10 @@ def judged_pairs(
     return pairs.withColumn("late", F.coalesce(late, F.lit(False)))
 
 
-def late_ride_filter(trips: DataFrame, limits: list[int] | None = None) -> DataFrame:
+def late_ride_filter(trips: DataFrame, span: Span | None = None) -> DataFrame:
     """``seq, location_id, window_end`` of the pairs that are not late."""
     return (
-        judged_pairs(usable_rides(trips), limits=limits)
+        judged_pairs(usable_rides(trips), span=span)
         .where(~F.col("late"))
         .select("seq", "location_id", "window_end")
     )
@@ -87,7 +87,7 @@ def running_totals(
     slide: str = WINDOW_SLIDE,
     delay: str = WATERMARK_DELAY,
     grace: str = "0 seconds",
-    limits: list[int] | None = None,
+    span: Span | None = None,
     prior_event_time=None,
     opening_totals: DataFrame | None = None,
 ) -> DataFrame:
@@ -97,8 +97,13 @@ def running_totals(
     made of. ``opening_totals`` carries them (with ``location_id, window_end``)
     for windows left open by earlier rides, when this table continues a stream.
     """
-    limits = limits or block_limits(rides)
-    kept = judged_pairs(rides, size, slide, delay, grace, limits, prior_event_time).where(~F.col("late"))
+    span = span or seq_span(rides)
+    kept = judged_pairs(rides, size, slide, delay, grace, span, prior_event_time).where(~F.col("late"))
+    return totals_of_pairs(kept, span, opening_totals)
+
+
+def totals_of_pairs(kept: DataFrame, span: Span, opening_totals: DataFrame | None = None) -> DataFrame:
+    """The running totals of (ride, window) pairs that are already judged; see :func:`running_totals`."""
     parts = kept.select(
         "seq",
         "location_id",
@@ -107,7 +112,7 @@ def running_totals(
         large_part(F.col("tip")).alias("large_tip"),
     )
     summed = running_sums(
-        parts, ["location_id", "window_end"], {"exact_total": "exact_tip", "large_total": "large_tip"}, limits
+        parts, ["location_id", "window_end"], {"exact_total": "exact_tip", "large_total": "large_tip"}, span
     )
     if opening_totals is not None:
         opening = opening_totals.select(
@@ -126,18 +131,18 @@ def running_totals(
     return summed.select("seq", "location_id", "window_end", total.alias("total_tip"), "exact_total", "large_total")
 
 
-def running_tip_totals(trips: DataFrame, limits: list[int] | None = None) -> DataFrame:
+def running_tip_totals(trips: DataFrame, span: Span | None = None) -> DataFrame:
     """The per-ride changelog over a ride table, with the job's defaults."""
-    return running_totals(usable_rides(trips), limits=limits).drop("exact_total", "large_total")
+    return running_totals(usable_rides(trips), span=span).drop("exact_total", "large_total")
 
 
-def late_grace_period(trips: DataFrame, grace: str = "10 seconds", limits: list[int] | None = None) -> DataFrame:
+def late_grace_period(trips: DataFrame, grace: str = "10 seconds", span: Span | None = None) -> DataFrame:
     """Running totals with windows kept open ``grace`` past the watermark."""
-    return running_totals(usable_rides(trips), grace=grace, limits=limits).drop("exact_total", "large_total")
+    return running_totals(usable_rides(trips), grace=grace, span=span).drop("exact_total", "large_total")
 
 
 def late_ride_counts(
-    trips: DataFrame, grace: str = "0 seconds", limits: list[int] | None = None
+    trips: DataFrame, grace: str = "0 seconds", span: Span | None = None
 ) -> DataFrame:
     """How many usable rides lose none, one or both of their windows.
 
@@ -146,7 +151,7 @@ def late_ride_counts(
     """
     size_us = interval_micros(WINDOW_SIZE)
     slide_us = interval_micros(WINDOW_SLIDE)
-    marked = rides_with_watermark(usable_rides(trips), limits=limits)
+    marked = rides_with_watermark(usable_rides(trips), span=span)
     t_us = F.unix_micros("event_time")
     first_end = t_us - F.pmod(t_us, F.lit(slide_us)) + F.lit(slide_us)
     gap = F.unix_micros("watermark") - F.lit(interval_micros(grace)) - first_end

@@ -3,97 +3,115 @@
 Several results depend on the order rides arrive in (``seq``): the watermark
 is the latest drop-off seen so far, and running totals add tips in arrival
 order. A window ordered by ``seq`` without a partition would run in a single
-task, so both scans are done in two levels over *seq blocks*:
+task, so rows are scanned in blocks of neighbouring ``seq`` values:
 
-* Blocks are cut at quantiles of ``seq``, so they hold about equally many rows
-  however unevenly ``seq`` is spread.
-* A small table with one row per block (or per key and block) carries the
-  aggregate of everything before the block, and each block then finishes its
-  own scan inside one partition.
+* A block spans a fixed number of ``seq`` values, chosen from how far apart
+  neighbours usually are. It holds about as many rows however large the table is.
+* The aggregates of all blocks form a much smaller table, which is scanned the
+  same way, in blocks of blocks, until one block holds everything.
+* Every block then finishes its own scan from what came before it.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
-
-BLOCK = "_seq_block"
+from collections.abc import Callable
+from typing import NamedTuple
 
-ROWS_PER_BLOCK = 1 << 16
-MAX_BLOCKS = 1 << 12
+from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import functions as F
 
+# A block holds about 2 ** ROW_BITS rows, and a block of blocks at most 2 ** BLOCK_BITS of them.
+ROW_BITS, BLOCK_BITS = 15, 12
+# Tables of blocks up to this many rows are sent to all tasks.
+BROADCAST_BLOCKS = 1 << 16
 
-def seq_quantiles(seq: str = "seq") -> Column:
-    """Aggregate: the values of ``seq`` that cut the rows into ``MAX_BLOCKS`` even parts."""
-    shares = ", ".join(f"{i / MAX_BLOCKS}D" for i in range(1, MAX_BLOCKS))
-    return F.expr(f"percentile_approx(`{seq}`, array({shares}), {4 * MAX_BLOCKS})")
 
+class Span(NamedTuple):
+    """The lowest and highest ``seq`` of some rows, and the bits of it that make up a block."""
 
-def limits_for(quantiles: list[int] | None, rows: int) -> list[int]:
-    """Where blocks start (but for the first), given :func:`seq_quantiles` of ``rows`` rows."""
-    if not quantiles:
-        return [0]
-    blocks = max(2, min(MAX_BLOCKS, -(-rows // ROWS_PER_BLOCK)))
-    return sorted({quantiles[i * MAX_BLOCKS // blocks - 1] for i in range(1, blocks)})
+    low: int
+    high: int
+    bits: int = ROW_BITS
 
 
-def block_limits(df: DataFrame, seq: str = "seq") -> list[int]:
-    """Where the seq blocks of ``df`` start; one aggregate over the ``seq`` column."""
-    row = df.agg(seq_quantiles(seq).alias("quantiles"), F.count(seq).alias("rows")).first()
-    return limits_for(row["quantiles"], row["rows"])
+def span_metrics(seq: str = "seq") -> list[Column]:
+    """Aggregates that :func:`span_of` needs, to take along in any pass over the rows."""
+    half = F.percentile_approx(seq, [0.25, 0.75])
+    return [F.min(seq).alias("low"), F.max(seq).alias("high"), F.count(seq).alias("many"), half.alias("half")]
 
 
-def with_block(df: DataFrame, limits: list[int], seq: str = "seq") -> DataFrame:
-    """Add the seq block column (monotonic in ``seq``)."""
-    splits = [float("-inf"), *sorted({float(limit) for limit in limits}), float("inf")]
-    return Bucketizer(splits=splits, inputCol=seq, outputCol=BLOCK).transform(df)
+def span_of(metrics: Row) -> Span:
+    """The span of rows with the given :func:`span_metrics`; that of one block if there are none.
 
+    The middle half of the rows tells how far apart neighbours are, so a single
+    ``seq`` far off doesn't matter.
+    """
+    if not metrics.many:
+        return Span(0, 0)
+    apart = 2 * (metrics.half[1] - metrics.half[0]) // metrics.many
+    return Span(metrics.low, metrics.high, ROW_BITS + max(apart, 1).bit_length() - 1)
+
+
+def seq_span(df: DataFrame, seq: str = "seq") -> Span:
+    """The span of ``df``; one aggregate over the ``seq`` column."""
+    return span_of(df.agg(*span_metrics(seq)).first())
+
+
+def _scan(
+    df: DataFrame,
+    keys: list[str],
+    values: dict[str, str],
+    span: Span,
+    order: str,
+    last: int,
+    total: Callable[[Column], Column],
+    merge: Callable[[Column, Column], Column],
+) -> DataFrame:
+    """Add a column per entry of ``values`` (new column: old one) with ``total`` over earlier rows.
 
-def prior_max(df: DataFrame, value: str, out: str, limits: list[int], seq: str = "seq") -> DataFrame:
+    Earlier rows have the same ``keys`` and a lower ``order``; with ``last`` 0
+    the row itself counts too. ``merge`` puts the totals of two stretches together.
+    """
+    kinds = {old: df.schema[old].dataType for old in values.values()}
+
+    def running(*partition: str) -> dict[str, Column]:
+        earlier = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, last)
+        # Sums of decimals widen; at the next level they would do so again.
+        return {new: total(F.col(old)).over(earlier).cast(kinds[old]) for new, old in values.items()}
+
+    low, high = span.low >> span.bits, span.high >> span.bits
+    if low == high:
+        return df.withColumns(running(*keys))
+    block = f"_{order.strip('_')}_block"
+    blocked = df.withColumn(block, F.shiftright(order, span.bits))
+    per_block = blocked.groupBy(*keys, block).agg(*[total(F.col(old)).cast(kinds[old]).alias(old) for old in kinds])
+    earlier = {f"_before{new}": old for new, old in values.items()}
+    before = _scan(per_block, keys, earlier, Span(low, high, BLOCK_BITS), block, -1, total, merge)
+    before = before.select(*keys, block, *[f"_before{new}" for new in values])
+    if not keys and high - low < BROADCAST_BLOCKS:
+        before = F.broadcast(before)
+    within = running(*keys, block)
+    merged = {new: merge(F.col(f"_before{new}"), within[new]).cast(kinds[old]) for new, old in values.items()}
+    return blocked.join(before, [*keys, block]).withColumns(merged).drop(block, *[f"_before{new}" for new in values])
+
+
+def prior_max(df: DataFrame, value: str, out: str, span: Span, seq: str = "seq") -> DataFrame:
     """Add ``out`` = max(``value``) over all rows with a smaller ``seq``.
 
     Null for the first row, and nulls in ``value`` never count.
     """
-    blocked = with_block(df, limits, seq)
-    per_block = blocked.groupBy(BLOCK).agg(F.max(value).alias("_block_max"))
-    # One row per block, at most MAX_BLOCKS rows: a single ordered task is cheap.
-    before = per_block.select(
-        BLOCK,
-        F.max("_block_max")
-        .over(Window.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_before_block"),
-    )
-    within = Window.partitionBy(BLOCK).orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        blocked.join(F.broadcast(before), BLOCK, "left")
-        .withColumn(out, F.greatest(F.col("_before_block"), F.max(value).over(within)))
-        .drop(BLOCK, "_before_block")
-    )
-
-
-def running_sums(
-    df: DataFrame, keys: list[str], sums: dict[str, str], limits: list[int], seq: str = "seq"
-) -> DataFrame:
+    return _scan(df, [], {out: value}, span, seq, -1, F.max, F.greatest)
+
+
+def running_sums(df: DataFrame, keys: list[str], sums: dict[str, str], span: Span, seq: str = "seq") -> DataFrame:
     """Add a running sum per entry of ``sums`` (new column: summed column).
 
     Each adds up the rows with the same ``keys`` and ``seq`` up to this row. A
     hot key (one zone and window holding a large share of rides) is split
-    across its seq blocks, so no task sorts more than one block of it.
+    across its blocks, so no task sorts more than one block of it.
     """
-    blocked = with_block(df, limits, seq)
-    per_block = blocked.groupBy(*keys, BLOCK).agg(*[F.sum(value).alias(out) for out, value in sums.items()])
-    earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_block.select(*keys, BLOCK, *[F.sum(out).over(earlier).alias(f"_before_{out}") for out in sums])
-    within = Window.partitionBy(*keys, BLOCK).orderBy(seq).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {}
-    for out, value in sums.items():
-        # Sums of decimals widen; adding two of the widest would cost a digit.
-        kind = df.schema[value].dataType
-        before = F.coalesce(F.col(f"_before_{out}").cast(kind), F.lit(0).cast(kind))
-        totals[out] = (before + F.sum(value).over(within).cast(kind)).cast(kind)
-    return (
-        blocked.join(offsets, [*keys, BLOCK], "inner")
-        .withColumns(totals)
-        .drop(BLOCK, *[f"_before_{out}" for out in sums])
-    )
+
+    def added(before: Column, within: Column) -> Column:
+        return F.coalesce(before + within, before, within)
+
+    return _scan(df, keys, sums, span, seq, 0, F.sum, added)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from ridepulse.operators.ordered import block_limits, prior_max, running_sums, with_block
+from ridepulse.operators import ordered
+from ridepulse.operators.ordered import Span, prior_max, running_sums, seq_span
 
 rows_strategy = st.lists(
     st.tuples(st.integers(0, 3), st.one_of(st.none(), st.integers(-50, 50))), min_size=1, max_size=40
@@ -13,13 +15,14 @@ rows_strategy = st.lists(
 
 
 @settings(max_examples=15, deadline=None)
-@given(rows_strategy, st.integers(1, 7), st.integers(0, 1000))
-def test_prior_max_and_running_sum(spark, rows, width, offset):
+@given(rows_strategy, st.integers(0, 7), st.integers(-50, 1 << 40))
+def test_prior_max_and_running_sum(spark, rows, bits, offset):
     data = [(offset + i * 3, k, v) for i, (k, v) in enumerate(rows)]
     df = spark.createDataFrame(data, "seq long, k int, v long")
-    limits = list(range(offset, offset + 3 * len(rows), width))
-    got_max = {r.seq: r.pm for r in prior_max(df, "v", "pm", limits).collect()}
-    got_sum = {r.seq: r.rs for r in running_sums(df.fillna(0, ["v"]), ["k"], {"rs": "v"}, limits).collect()}
+    # Few bits make many blocks, which need blocks of blocks at 3 bits a level.
+    ordered.BLOCK_BITS, span = 3, seq_span(df)._replace(bits=bits)
+    got_max = {r.seq: r.pm for r in prior_max(df, "v", "pm", span).collect()}
+    got_sum = {r.seq: r.rs for r in running_sums(df.fillna(0, ["v"]), ["k"], {"rs": "v"}, span).collect()}
     best = None
     sums = {}
     for seq, k, v in data:
@@ -30,7 +33,10 @@ def test_prior_max_and_running_sum(spark, rows, width, offset):
         assert got_sum[seq] == sums[k]
 
 
-def test_one_far_seq_leaves_the_blocks_even(spark):
-    df = spark.range(300_000).selectExpr("if(id = 0, 1000000000000000, id) as seq")
-    sizes = [r["count"] for r in with_block(df, block_limits(df)).groupBy("_seq_block").count().collect()]
-    assert len(sizes) == 5 and max(sizes) < 65_000
+def test_blocks_hold_as_many_rows_in_any_table(spark):
+    for rows, apart in ((300_000, 1), (1_200_000, 1), (300_000, 100)):
+        df = spark.range(rows).selectExpr(f"if(id = 0, 1000000000000000, id * {apart}) as seq")
+        blocks = df.groupBy(F.shiftright("seq", seq_span(df).bits)).count()
+        assert 16_000 < blocks.agg(F.max("count")).first()[0] <= 65_536
+        far = Span(0, 10**15, 15)
+        assert prior_max(df.limit(1000), "seq", "m", far).where("m is null").count() == 1

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ridepulse.functions.rides import usable_rides
 from ridepulse.operators import changelog, history, windows, zones
+from ridepulse.operators.ordered import seq_span
 from ridepulse.plans import jobs
 from ridepulse.sources import tables
 
@@ -31,7 +32,7 @@ def test_repartitioning_changes_nothing(spark):
     trips = tables.trips(spark, folder("sf0.01"))
     base = spark_rows(changelog.running_tip_totals(trips))
     shuffled = trips.repartition(13, F.rand(seed=5))
-    assert_same_rows(spark_rows(changelog.running_tip_totals(shuffled, limits=list(range(0, 3_000_000, 50_000)))), base)
+    assert_same_rows(spark_rows(changelog.running_tip_totals(shuffled, span=seq_span(shuffled)._replace(bits=16))), base)
 
 
 def test_grace_keeps_more_pairs(spark):

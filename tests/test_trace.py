@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridepulse.operators import changelog, history, latest, windows
+from ridepulse.operators.ordered import Span
 from ridepulse.schema import RIDE_SCHEMA
 from ridepulse.streaming import live
 
@@ -84,8 +85,8 @@ def test_running_totals_give_the_fifteen_rows(spark):
 
 
 def test_running_totals_do_not_depend_on_seq_blocks(spark):
-    for limits in ([100], [5], [3, 6], list(range(1, 10))):
-        assert _rows(changelog.running_tip_totals(trace(spark), limits=limits)) == sorted(EXPECTED)
+    for bits in range(5):
+        assert _rows(changelog.running_tip_totals(trace(spark), span=Span(1, 9, bits))) == sorted(EXPECTED)
 
 
 def test_totals_are_exact(spark):
