@@ -32,6 +32,9 @@ from pyspark.sql import functions as F
 
 from ridepulse.schema import RIDE_FIELDS
 
+# Why a message is rejected, in the order in which reasons apply.
+REASONS = ("malformed_json", "unknown_field", "bad_value", "missing_event_time")
+
 _JSON_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -264,6 +267,18 @@ def decode_again(quarantined: DataFrame) -> DataFrame:
     return decode_messages(quarantined.select("seq", "value"), ignore_unknown=True)
 
 
+def outcome_metrics() -> list[Column]:
+    """Aggregates that count the messages of each outcome, to take along in any pass over them."""
+    accepted = F.count(F.when(F.col("error").isNull(), 1)).alias("accepted")
+    return [accepted, *[F.count(F.when(F.col("error") == reason, 1)).alias(reason) for reason in REASONS]]
+
+
+def counted_outcomes(spark: SparkSession, metrics: dict[str, int]) -> DataFrame:
+    """The values of :func:`outcome_metrics` as :func:`outcome_counts` gives them."""
+    rows = [(None if name == "accepted" else name, metrics[name]) for name in ("accepted", *REASONS) if metrics[name]]
+    return spark.createDataFrame(rows, "error string, messages long").coalesce(1)
+
+
 def outcome_counts(decoded: DataFrame) -> DataFrame:
     """``error, messages``: how many messages had each outcome (null = accepted)."""
     return decoded.groupBy("error").agg(F.count(F.lit(1)).alias("messages"))

@@ -8,8 +8,6 @@ zone's level times the rhythm.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,25 +15,28 @@ from ridepulse.functions.rides import DROPOFF
 from ridepulse.operators.windows import tumbling_tip_totals
 from ridepulse.schema import ZONE_MAX, ZONE_MIN
 
-WEEK = dt.timedelta(days=7)
+# Hours of a week. Hours are counted since the epoch, so clock changes don't matter.
+WEEK = 168
 
 
 def _hour_of_week() -> Column:
-    return F.pmod(F.expr("unix_seconds(hour_start) div 3600"), F.lit(168)).cast("int")
+    return F.pmod(F.expr("unix_seconds(hour_start) div 3600"), F.lit(WEEK)).cast("int")
 
 
-def hours_end(trips: DataFrame) -> dt.datetime | None:
-    """End of the hour holding the latest drop-off."""
-    return trips.agg((F.date_trunc("hour", F.max(DROPOFF)) + F.expr("INTERVAL 1 HOUR")).alias("end")).first()["end"]
+def hours_end(trips: DataFrame) -> int | None:
+    """End of the hour holding the latest drop-off, in hours since the epoch."""
+    latest = trips.agg(F.unix_micros(F.max(DROPOFF))).first()[0]
+    return None if latest is None else latest // 3_600_000_000 + 1
 
 
-def hourly_tips(trips: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+def hourly_tips(trips: DataFrame, start: int, end: int) -> DataFrame:
     """``location_id, hour_start, total_tip`` of every zone and hour in range, 0.0 without rides."""
-    hours = F.sequence(F.lit(start), F.lit(end - dt.timedelta(hours=1)), F.expr("INTERVAL 1 HOUR"))
+    first, last, until = (F.timestamp_seconds(F.lit(hour * 3600)) for hour in (start, end - 1, end))
+    hours = F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))
     grid = trips.sparkSession.range(ZONE_MIN, ZONE_MAX + 1).select(
         F.col("id").cast("int").alias("location_id"), F.explode(hours).alias("hour_start")
     )
-    in_range = trips.where((F.col(DROPOFF) >= F.lit(start)) & (F.col(DROPOFF) < F.lit(end)))
+    in_range = trips.where((F.col(DROPOFF) >= first) & (F.col(DROPOFF) < until))
     totals = tumbling_tip_totals(in_range, "1 hour").select(
         "location_id", (F.col("window_end") - F.expr("INTERVAL 1 HOUR")).alias("hour_start"), "total_tip"
     )

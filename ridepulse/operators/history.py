@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ridepulse.functions.exact import exact_sum
 from ridepulse.functions.geo import geohash, location_lat_lon
 from ridepulse.functions.text import double_text
 from ridepulse.operators.latest import latest_per_zone, leaderboard
@@ -200,7 +201,7 @@ def disjoint_tip_by_location(history: DataFrame, start=None, end=None) -> DataFr
 def top_zones(history: DataFrame, start=None, end=None, n: int = TOP_N) -> DataFrame:
     """``rank, location_id, total_tip``: zones 1-263 with the highest summed stored totals."""
     rows = time_range(history, start, end).where(F.col("location_id").between(ZONE_MIN, ZONE_MAX))
-    sums = rows.groupBy("location_id").agg(F.sum("total_tip").alias("total_tip"))
+    sums = rows.groupBy("location_id").agg(exact_sum("total_tip").alias("total_tip"))
     return rank_top(sums, n)
 
 
@@ -212,7 +213,7 @@ def top_zones_by_period(history: DataFrame, period: str = "day", n: int = TOP_N)
     """
     rows = history.where(F.col("location_id").between(ZONE_MIN, ZONE_MAX))
     sums = rows.groupBy(period_start(period).alias("period_start"), "location_id").agg(
-        F.sum("total_tip").alias("total_tip")
+        exact_sum("total_tip").alias("total_tip")
     )
     order = Window.partitionBy("period_start").orderBy(F.col("total_tip").desc(), F.col("location_id").asc())
     return (

@@ -10,7 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridepulse.operators import changelog, decode, export, forecast, history, insights, latest, windows, zones
+from ridepulse.operators import (
+    changelog,
+    decode,
+    export,
+    forecast,
+    history,
+    insights,
+    latest,
+    outlook,
+    resends,
+    summaries,
+    windows,
+    zones,
+)
+from ridepulse.plans import jobs
 from ridepulse.schema import RIDE_FIELD_NAMES, TOP_N
 from ridepulse.session import new_run_dir
 from ridepulse.sources import tables
@@ -236,14 +250,8 @@ def approx_window_total_quantiles(spark: SparkSession, folder: str) -> DataFrame
     return insights.window_total_quantiles(tables.tip_history(spark, folder))
 
 
-# Default spike threshold for the table-level report: a current total of $100.
-SPIKE_THRESHOLD = 100.0
-
-
-def tip_spike_context(
-    spark: SparkSession, folder: str, threshold: float = SPIKE_THRESHOLD, cutoff=None
-) -> DataFrame:
-    """Zones with a high current total next to their past window totals."""
+def tip_spike_context(spark: SparkSession, folder: str, threshold: float, cutoff=None) -> DataFrame:
+    """Zones with a current total of at least ``threshold`` next to their past window totals."""
     current = latest.store_totals(tables.latest_kv(spark, folder))
     return insights.spike_context(current, tables.tip_history(spark, folder), threshold, cutoff)
 
@@ -282,6 +290,23 @@ def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
     return decode.valid_rides(decode.decode_again(rejected))
 
 
+def history_tip_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Tips and normal pattern per zone and day, week and month, from daily summaries of the history."""
+    path = new_run_dir(spark, "history-summaries")
+    jobs.summarise_history(spark, tables.table_path(folder, "tip_history"), path)
+    return summaries.tip_patterns(jobs.read_summaries(spark, path))
+
+
+def shift_tip_outlook(spark: SparkSession, folder: str, k: int = outlook.RIDES) -> DataFrame:
+    """Where to begin a shift: expected tips over the next ``k`` rides from each zone."""
+    return jobs.tip_outlook(spark, tables.table_path(folder, "trips"), k)
+
+
+def ride_resend_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """The ride table without rides that were sent again under a new ``seq``."""
+    return resends.distinct_rides(tables.trips(spark, folder))
+
+
 # --- building blocks of the live job, run over the tables --------------------
 
 

@@ -8,20 +8,27 @@
   a quarantine.
 * :func:`run_live` starts the live tip job on a message stream.
 * :func:`leaderboard` and :func:`map_report` read what the live job wrote.
-* :func:`restamp_history` and :func:`replay_quarantine` repair stored results.
+* :func:`restamp_history`, :func:`replay_quarantine`, :func:`correct_late_tips`
+  and :func:`remove_resends` repair stored results.
+* :func:`summarise_history` keeps daily summaries of the history for reports.
+* :func:`place_rides` finds the pickup zones of rides that come with coordinates.
+* :func:`tip_outlook` tells where to begin a shift.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridepulse.operators import changelog, decode, export, history, zones
+from ridepulse.functions.exact import EXACT_TYPE, exact_part, large_part
+from ridepulse.operators import changelog, decode, export, history, outlook, resends, shapes, summaries, zones
 from ridepulse.schema import TOP_N, WATERMARK_DELAY, WINDOW_SIZE, WINDOW_SLIDE
-from ridepulse.session import ensure_utc
+from ridepulse.session import ensure_utc, new_run_dir
 from ridepulse.sources import rides as ride_sources
 from ridepulse.sources.zones import read_geojson
-from ridepulse.streaming import ingest, live, store
+from ridepulse.streaming import history_table, ingest, live, store
 
 
 def _zone_loads(spark: SparkSession, path: str) -> DataFrame:
@@ -84,15 +91,57 @@ def backfill_history(spark: SparkSession, trips_path: str, zones_path: str, hist
 
 
 def read_history_table(spark: SparkSession, history_path: str) -> DataFrame:
-    """A history table written by :func:`backfill_history` or the live job."""
-    return spark.read.parquet(history_path).select("seq", "location_id", "time", "location", "total_tip")
+    """The history as it stands, written by :func:`backfill_history`, the live job or a repair."""
+    return history_table.read(spark, history_path).drop("date")
+
+
+def map_report(
+    spark: SparkSession, history_path: str, start=None, end=None, summaries_path: str | None = None
+) -> DataFrame:
+    """Stored totals per zone location with a window end in range, from a history table.
+
+    For a range of whole days, given as dates, ``summaries_path`` names daily
+    summaries to read instead of the documents.
+    """
+    ensure_utc(spark)
+    if summaries_path:
+        return summaries.tip_by_location(read_summaries(spark, summaries_path, start, end))
+    return history.tip_by_location(history_table.read(spark, history_path), start, end)
+
 
+def summarise_history(spark: SparkSession, history_path: str, summaries_path: str) -> None:
+    """Bring the daily summaries of a history up to date.
 
-def map_report(spark: SparkSession, history_path: str, start=None, end=None) -> DataFrame:
-    """Stored totals per zone location with a window end in range, from a history table."""
+    Only days with documents of new micro-batches are summarised again, each as
+    a whole, so a rerun changes nothing. All days are, if the history was
+    replaced since or isn't written in micro-batches.
+    """
     ensure_utc(spark)
-    stored = spark.read.schema(live.HISTORY_TABLE_SCHEMA).parquet(history_path)
-    return history.tip_by_location(stored, start, end)
+    version, through = history_table.current_version(spark, history_path) or (0, -1)
+    last = max(history_table.last_batch(spark, history_path), through)
+    stored = history_table.read_stored(spark, history_path)
+    progress = f"{summaries_path}/_state"
+    done = store.read_snapshot(spark, progress)
+    done = done.first() if done is not None else None
+    if done and done.version == version and last >= 0:
+        days = stored.where(F.col("batch") > done.batch).select("date").distinct().collect()
+        stored = stored.where(F.col("date").isin([day.date for day in days]))
+    (
+        summaries.daily_summaries(stored)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("date")
+        .parquet(summaries_path)
+    )
+    state = spark.createDataFrame([(version, last)], "version long, batch long")
+    store.write_batch(state, progress, (store.newest_batch(spark, progress) or 0) + 1)
+
+
+def read_summaries(
+    spark: SparkSession, summaries_path: str, start: dt.date | None = None, end: dt.date | None = None
+) -> DataFrame:
+    """Daily summaries of the days from ``start`` until before ``end``."""
+    return summaries.in_days(spark.read.parquet(summaries_path), start, end)
 
 
 def leaderboard(spark: SparkSession, output_path: str, n: int = TOP_N) -> DataFrame:
@@ -100,29 +149,95 @@ def leaderboard(spark: SparkSession, output_path: str, n: int = TOP_N) -> DataFr
     return live.read_leaderboard(spark, live.LiveOutputs(output_path), n)
 
 
-def restamp_history(spark: SparkSession, history_path: str, zones_path: str, restamped_path: str) -> DataFrame:
-    """Write history with current zone centres and without repeats as the next version of a table.
+def restamp_history(spark: SparkSession, history_path: str, zones_path: str) -> DataFrame:
+    """Give every document its zone's current centre and drop repeated writes.
 
-    Earlier versions stay, so readers have a whole table however a run ends.
+    The result replaces the history at ``history_path`` as a whole once it is
+    written; a stop before that leaves the old history in place. What a live job
+    appends meanwhile is kept as it is. Returns the new history.
     """
     ensure_utc(spark)
-    stored = spark.read.parquet(history_path)
+    last = history_table.last_batch(spark, history_path)
+    stored = history_table.read_stored(spark, history_path).where(F.col("batch").isNull() | (F.col("batch") <= last))
     rows = history.restamp(stored, zones.zone_table(_zone_loads(spark, zones_path)))
-    version = (store.newest_batch(spark, restamped_path) or 0) + 1
-    store.write_batch(rows.withColumn("date", F.to_date("time")), restamped_path, version, partition_by=["date"])
-    return spark.read.parquet(store.batch_path(restamped_path, version))
+    history_table.replace(spark, history_path, rows, last)
+    return read_history_table(spark, history_path)
 
 
-def replay_quarantine(spark: SparkSession, quarantine_path: str, rides_path: str, rest_path: str) -> None:
-    """Decode quarantined messages again, skipping unknown keys.
+def replay_quarantine(spark: SparkSession, quarantine_path: str, rides_path: str, rest_path: str) -> DataFrame:
+    """Decode quarantined messages again, skipping unknown keys, and add the recovered rides.
 
-    Recovered rides replace those at ``rides_path``, so a rerun adds none twice;
-    the rest goes to ``rest_path`` with the reason that now applies.
+    Rides are added to the table at ``rides_path`` unless it has their ``seq``
+    already, so no ride is lost or doubled, also when run again or after a stop.
+    Messages that stay in quarantine are written as the next version of
+    ``rest_path``, with the reason that now applies, and returned.
     """
     ensure_utc(spark)
-    again = decode.decode_again(spark.read.parquet(quarantine_path))
-    decode.valid_rides(again).write.mode("overwrite").parquet(rides_path)
-    decode.quarantine(again).write.mode("overwrite").parquet(rest_path)
+    again = decode.decode_again(spark.read.parquet(quarantine_path).dropDuplicates(["seq"]))
+    rides = decode.valid_rides(again)
+    if store.file_names(spark, rides_path):
+        rides = rides.join(spark.read.parquet(rides_path).select("seq"), "seq", "left_anti")
+    batches = store.finished_batches(spark, rides_path)
+    if batches:
+        # Beside the micro-batches of a stream, which count from zero.
+        store.write_batch(rides, rides_path, min(batches[0], 0) - 1)
+    else:
+        rides.write.mode("append").parquet(rides_path)
+    version = (store.newest_batch(spark, rest_path) or 0) + 1
+    store.write_batch(decode.quarantine(again), rest_path, version)
+    return spark.read.parquet(store.batch_path(rest_path, version))
+
+
+def correct_late_tips(spark: SparkSession, output_path: str, corrected_path: str) -> DataFrame:
+    """Window totals with the tips that the live job at ``output_path`` dropped as late.
+
+    One row per zone and window with dropped rides: ``location_id, window_end,
+    late_rides, live_total, corrected_total``. The job must run with
+    ``keep_late``. The result is written as the version of the last finished
+    micro-batch, so a second run replaces it with the same rows. History and the
+    latest view stay as they are.
+    """
+    ensure_utc(spark)
+    outputs = live.LiveOutputs(output_path)
+    last = history_table.last_batch(spark, outputs.history)
+    dropped = store.read_all(spark, outputs.late).where(F.col("batch") <= last).groupBy("location_id", "window_end").agg(
+        F.count(F.lit(1)).alias("late_rides"), F.sum("exact").cast(EXACT_TYPE).alias("exact"), F.sum("large").alias("large")
+    )
+    written = history_table.read(spark, outputs.history).withColumnRenamed("time", "window_end")
+    totals = written.groupBy("location_id", "window_end").agg(F.max(F.struct("seq", "total_tip")).alias("newest"))
+    live_total = F.coalesce("newest.total_tip", F.lit(0.0))
+    corrected = (F.col("exact") + exact_part(live_total)).cast("double") + F.col("large") + large_part(live_total)
+    rows = dropped.join(totals, ["location_id", "window_end"], "left").select(
+        "location_id", "window_end", "late_rides", F.col("newest.total_tip").alias("live_total"), corrected.alias("corrected_total")
+    )
+    store.write_batch(rows, corrected_path, last)
+    return spark.read.parquet(store.batch_path(corrected_path, last))
+
+
+def remove_resends(spark: SparkSession, trips_path: str, clean_path: str, removed_path: str) -> DataFrame:
+    """Write each ride once, under its lowest ``seq``, and the removed rows with the ``seq`` kept."""
+    ensure_utc(spark)
+    trips = spark.read.parquet(trips_path)
+    resends.distinct_rides(trips).write.mode("overwrite").parquet(clean_path)
+    clean = spark.read.parquet(clean_path)
+    resends.resent_rides(trips, clean).write.mode("overwrite").parquet(removed_path)
+    return clean
+
+
+def place_rides(spark: SparkSession, rides: DataFrame, zones_path: str, out_path: str) -> DataFrame:
+    """Write ``rides`` (with ``lon, lat``) with the pickup zone whose polygon holds the point."""
+    ensure_utc(spark)
+    shapes.pickup_zones(rides, shapes.zone_shapes(_zone_loads(spark, zones_path))).write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
+def tip_outlook(spark: SparkSession, trips_path: str, k: int = outlook.RIDES) -> DataFrame:
+    """Expected tips of the next ride and of the next ``k`` rides, for every zone to start from."""
+    ensure_utc(spark)
+    # One row per pair of zones, read once for each of the rides ahead.
+    path = new_run_dir(spark, "zone-moves")
+    outlook.zone_moves(spark.read.parquet(trips_path)).write.parquet(path)
+    return outlook.tip_outlook(spark.read.parquet(path), k)
 
 
 def export_rides(

@@ -14,14 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridepulse.operators import history, latest, zones
+from ridepulse.plans import jobs
 from ridepulse.schema import MESSAGE_SCHEMA, TOP_N
 from ridepulse.session import new_run_dir
 from ridepulse.sources import tables
 from ridepulse.streaming import live, store
 
-# Default alert threshold for spike alerts over running window totals: $25.
-ALERT_THRESHOLD = 25.0
-
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema=None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Table ``name`` of ``folder`` as a stream, read with a fixed schema.
@@ -130,7 +128,7 @@ def live_map_report(spark: SparkSession, folder: str, start=None, end=None) -> D
     return history.tip_by_location(live.read_history(spark, outputs), start, end)
 
 
-def live_result_feeds(spark: SparkSession, folder: str, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+def live_result_feeds(spark: SparkSession, folder: str, threshold: float) -> DataFrame:
     """Closed windows, best zones of the hour and spike alerts of one live run, by ``feed``."""
     outputs = run_to_end(
         spark, folder, "messages", "live-feeds",
@@ -146,6 +144,12 @@ def live_result_feeds(spark: SparkSession, folder: str, threshold: float = ALERT
     return rows[0].unionByName(rows[1]).unionByName(rows[2])
 
 
+def late_tip_correction(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals of the windows for which the live job dropped late rides, with their tips put back."""
+    outputs = run_to_end(spark, folder, "messages", "late-tips", keep_late=True)
+    return jobs.correct_late_tips(spark, outputs.root, f"{outputs.root}/corrected_totals")
+
+
 def stream_running_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The per-ride changelog appended by the job over the ride stream."""
     outputs = run_to_end(spark, folder, "rides", "stream-running-totals")
@@ -180,7 +184,7 @@ def stream_top_zones(spark: SparkSession, folder: str, n: int = TOP_N) -> DataFr
     return store.read_snapshot(spark, outputs.leaderboard).select("rank", "location_id", "total_tip")
 
 
-def stream_tip_spike_alerts(spark: SparkSession, folder: str, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+def stream_tip_spike_alerts(spark: SparkSession, folder: str, threshold: float) -> DataFrame:
     """Alerts when a zone's running window total first reaches ``threshold``."""
     outputs = run_to_end(
         spark,
@@ -210,8 +214,6 @@ def ride_stream_source(spark: SparkSession, folder: str) -> DataFrame:
 
 def history_sink(spark: SparkSession, folder: str) -> DataFrame:
     """History rebuilt from the ride table, written partitioned by day and read back."""
-    from ridepulse.plans import jobs
-
     path = new_run_dir(spark, "history")
     jobs.backfill_history(spark, tables.table_path(folder, "trips"), tables.table_path(folder, "zone_geojson"), path)
     return jobs.read_history_table(spark, path)

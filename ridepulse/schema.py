@@ -115,3 +115,6 @@ TOP_N = 7
 
 # Reasons a message is set aside, in the order they are checked.
 ERROR_REASONS = ["malformed_json", "unknown_field", "bad_value", "missing_event_time"]
+
+# Versions of the latest view and of a stream's state that a run keeps for readers.
+KEPT_VERSIONS = 20

@@ -80,6 +80,6 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def remove_run_dir(spark: SparkSession, path: str) -> None:
-    """Remove a folder that this run made with :func:`new_run_dir`, or one inside it."""
+    """Remove a folder that this same run has made."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)

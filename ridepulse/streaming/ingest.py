@@ -10,10 +10,11 @@ messages need that comparison.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ridepulse.operators import decode
+from ridepulse.schema import KEPT_VERSIONS
 from ridepulse.streaming import store
 
 
@@ -23,6 +24,7 @@ class IngestJob:
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.spark = spark
         self.output = output.rstrip("/")
+        self._marks = store.Snapshots(spark, KEPT_VERSIONS)
 
     @property
     def rides(self) -> str:
@@ -45,14 +47,18 @@ class IngestJob:
         max_seq = mark.first()["max_seq"] if mark is not None else None
         fresh = store.without_stored(batch.select("seq", "value"), [self.rides, self.quarantine], max_seq, batch_id)
         decoded = decode.decode_distinct(fresh).persist()
-        store.write_batch(decode.valid_rides(decoded), self.rides, batch_id)
+        # Counted in the pass that writes the rides.
+        seen = Observation()
+        observed = decoded.observe(seen, *decode.outcome_metrics(), F.max("seq").alias("max_seq"))
+        store.write_batch(decode.valid_rides(observed), self.rides, batch_id)
         store.write_batch(decode.quarantine(decoded), self.quarantine, batch_id)
-        store.write_batch(decode.outcome_counts(decoded), self.counts, batch_id)
-        top = decoded.agg(F.max("seq").alias("s")).first()["s"]
+        store.write_batch(decode.counted_outcomes(self.spark, seen.get), self.counts, batch_id)
+        top = seen.get["max_seq"]
         new_mark = max((v for v in (max_seq, top) if v is not None), default=None)
         store.write_batch(
             self.spark.createDataFrame([(new_mark,)], "max_seq long"), self._mark, batch_id
         )
+        self._marks.wrote(self._mark, batch_id)
         decoded.unpersist()
 
     # --- readers -------------------------------------------------------------

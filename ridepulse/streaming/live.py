@@ -33,22 +33,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ridepulse.functions.exact import EXACT_TYPE
+from ridepulse.functions.exact import EXACT_TYPE, exact_part, large_part
 from ridepulse.functions.rides import usable_rides
 from ridepulse.functions.time import interval_micros
 from ridepulse.operators import changelog, decode, export, latest, windows, zones
 from ridepulse.operators.history import window_final_totals
-from ridepulse.operators.ordered import limits_for, seq_quantiles
-from ridepulse.schema import HISTORY_SCHEMA, TOP_N, WATERMARK_DELAY, WINDOW_SIZE, WINDOW_SLIDE
-from ridepulse.streaming import store
-
-# History as stored: the declared document fields plus the partition columns.
-HISTORY_TABLE_SCHEMA = T.StructType(
-    list(HISTORY_SCHEMA.fields)
-    + [T.StructField("date", T.DateType()), T.StructField("batch", T.LongType())]
-)
+from ridepulse.operators.ordered import span_metrics, span_of
+from ridepulse.schema import KEPT_VERSIONS, TOP_N, WATERMARK_DELAY, WINDOW_SIZE, WINDOW_SLIDE
+from ridepulse.streaming import history_table, store
 
 _OPEN_SCHEMA = (
     "location_id int, window_end timestamp, total_tip double, "
@@ -111,6 +104,10 @@ class LiveOutputs:
     def published(self) -> str:
         return f"{self.root}/published"
 
+    @property
+    def late(self) -> str:
+        return f"{self.root}/late_pairs"
+
     @property
     def state(self) -> str:
         return f"{self.root}/_state"
@@ -146,6 +143,8 @@ class LiveTipJob:
         pattern: DataFrame | None = None,
         keep_rides: bool = False,
         publish: bool = False,
+        keep_late: bool = False,
+        kept_versions: int = KEPT_VERSIONS,
     ) -> None:
         if source_kind not in ("messages", "rides"):
             raise ValueError("source_kind must be 'messages' or 'rides'")
@@ -164,9 +163,11 @@ class LiveTipJob:
         self.pattern = pattern
         self.keep_rides = keep_rides
         self.publish = publish
+        self.keep_late = keep_late
+        self.snapshots = store.Snapshots(spark, kept_versions)
         self._pattern_path = None
         # The history table exists with its declared schema before any write.
-        store.declare_schema(spark, outputs.history, HISTORY_TABLE_SCHEMA)
+        store.declare_schema(spark, outputs.history, history_table.HISTORY_TABLE_SCHEMA)
 
     # --- state -------------------------------------------------------------
 
@@ -207,7 +208,6 @@ class LiveTipJob:
             decoded = decode.decode_distinct(fresh).persist()
             rides = decode.valid_rides(decoded)
             submit(store.write_batch, decode.quarantine(decoded), self.out.quarantine, batch_id)
-            submit(store.write_batch, decode.outcome_counts(decoded), self.out.counts, batch_id)
             if self.keep_rides:
                 submit(store.write_batch, rides, self.out.rides, batch_id)
         else:
@@ -219,31 +219,31 @@ class LiveTipJob:
 
         usable = usable_rides(rides).persist()
         # One pass gives the batch's event-time and seq statistics (for the
-        # watermark, the redelivery mark and the seq blocks of the scans).
+        # watermark, the redelivery mark and the scans) and counts outcomes.
         counted = decoded if decoded is not None else rides
         is_usable = F.col("tpep_dropoff_datetime").isNotNull()
         if decoded is not None:
             is_usable = is_usable & F.col("error").isNull()
         stats = counted.withColumn("_usable_seq", F.when(is_usable, F.col("seq"))).agg(
             F.max(F.when(is_usable, F.unix_micros("tpep_dropoff_datetime"))).alias("max_event_us"),
-            seq_quantiles("_usable_seq").alias("quantiles"),
-            F.count("_usable_seq").alias("n"),
+            *span_metrics("_usable_seq"),
             F.max("seq").alias("max_seq"),
+            *(decode.outcome_metrics() if decoded is not None else []),
         ).first()
+        if decoded is not None:
+            submit(store.write_batch, decode.counted_outcomes(spark, stats.asDict()), self.out.counts, batch_id)
         submit(store.write_batch, counted.select("seq"), seen, batch_id)
         batch_max_seq = stats["max_seq"]
 
-        if stats["n"]:
-            results = changelog.running_totals(
-                usable,
-                self.size,
-                self.slide,
-                self.delay,
-                self.grace,
-                limits=limits_for(stats["quantiles"], stats["n"]),
-                prior_event_time=max_event,
-                opening_totals=open_windows,
-            ).persist()
+        if stats["many"]:
+            span = span_of(stats)
+            pairs = changelog.judged_pairs(usable, self.size, self.slide, self.delay, self.grace, span, max_event)
+            if self.keep_late:
+                pairs = pairs.persist()
+                tip = F.col("tip")
+                late = pairs.where("late").select("seq", "location_id", "window_end", exact_part(tip).alias("exact"), large_part(tip).alias("large"))
+                submit(store.write_batch, late, self.out.late, batch_id)
+            results = changelog.totals_of_pairs(pairs.where(~F.col("late")), span, open_windows).persist()
         else:
             results = spark.createDataFrame(
                 [],
@@ -320,7 +320,8 @@ class LiveTipJob:
             waiting = closed_now.select("location_id", "window_end", "total_tip")
             if pending is not None:
                 waiting = pending.select("location_id", "window_end", "total_tip").unionByName(waiting)
-            hour_end_us = F.unix_micros(windows.window_hour()) + F.lit(3_600_000_000)
+            # An hour is over when the last window that ends in it has closed.
+            hour_end_us = F.unix_micros(windows.window_hour()) + F.lit(3_600_000_000 + self.grace_us)
             wm = F.lit(watermark_us if watermark_us is not None else -(2**62))
             ready = waiting.where(hour_end_us <= wm)
             submit(store.write_batch, windows.best_per_hour(ready), self.out.hourly_best, batch_id)
@@ -335,6 +336,9 @@ class LiveTipJob:
         store.write_batch(still_open, f"{self.out.state}/open", batch_id)
         scalars = spark.createDataFrame([(new_max_event, new_max_seq)], "max_event_us long, max_seq long")
         store.write_batch(scalars, f"{self.out.state}/scalars", batch_id)
+        state = {"open": True, "scalars": True, "pending_closed": self.hourly_best, "alerted": self.spike_threshold is not None}
+        for table in [self.out.latest, *([self.out.leaderboard] if self.leaderboard else []), *(f"{self.out.state}/{t}" for t in state if state[t])]:
+            self.snapshots.wrote(table, batch_id)
 
         for df in (decoded, rides if decoded is None else None, usable, results, closed_now, view, zone_table):
             if df is not None:
@@ -434,10 +438,8 @@ def start(
 
 
 def read_history(spark: SparkSession, outputs: LiveOutputs) -> DataFrame:
-    """Every history row written so far: ``seq, location_id, time, location, total_tip``."""
-    schema = store.declared_schema(spark, outputs.history) or HISTORY_TABLE_SCHEMA
-    rows = spark.read.schema(schema).parquet(outputs.history)
-    return rows.select("seq", "location_id", "time", "location", "total_tip")
+    """The history as it stands: ``seq, location_id, time, location, total_tip``."""
+    return history_table.read(spark, outputs.history).drop("date")
 
 
 def read_latest(spark: SparkSession, outputs: LiveOutputs) -> DataFrame:

@@ -13,6 +13,9 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from ridepulse.session import remove_run_dir
 
 
 def _fs(spark: SparkSession, path: str):
@@ -96,34 +99,67 @@ def read_all(spark: SparkSession, table: str) -> DataFrame | None:
     return spark.read.option("basePath", table).parquet(*[batch_path(table, b) for b in ids])
 
 
-def declare_schema(spark: SparkSession, table: str, schema) -> None:
-    """Write ``table/_schema.json`` with the table's declared schema, unless it exists.
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in ``folder``; none if it doesn't exist."""
+    fs, path, _ = _fs(spark, folder)
+    return [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
 
-    Files and folders starting with ``_`` are not data to Spark's readers, so
-    the declaration sits beside the data; :func:`declared_schema` reads it back.
-    """
-    fs, root, jvm = _fs(spark, table)
-    path = jvm.org.apache.hadoop.fs.Path(root, "_schema.json")
-    if fs.exists(path):
-        return
-    out = fs.create(path, False)
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that doesn't exist yet."""
+    fs, target, _ = _fs(spark, path)
+    out = fs.create(target, False)
     try:
-        out.write(bytearray(schema.json().encode("utf-8")))
+        out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
 
 
-def declared_schema(spark: SparkSession, table: str):
-    """The schema written by :func:`declare_schema`, or None."""
-    from pyspark.sql import types as T
-
-    fs, root, jvm = _fs(spark, table)
-    path = jvm.org.apache.hadoop.fs.Path(root, "_schema.json")
-    if not fs.exists(path):
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None if there is no such file."""
+    fs, source, jvm = _fs(spark, path)
+    if not fs.exists(source):
         return None
-    stream = fs.open(path)
+    stream = fs.open(source)
     try:
-        text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
-    return T.StructType.fromJson(json.loads(text))
+
+
+def declare_schema(spark: SparkSession, table: str, schema: StructType) -> None:
+    """Write ``table/_schema.json`` with the table's declared schema, unless it exists.
+
+    Files and folders starting with ``_`` are not data to Spark's readers, so
+    the declaration sits beside the data; :func:`declared_schema` reads it back.
+    """
+    path = f"{table}/_schema.json"
+    if read_text(spark, path) is None:
+        write_text(spark, path, schema.json())
+
+
+def declared_schema(spark: SparkSession, table: str) -> StructType | None:
+    """The schema written by :func:`declare_schema`, or None."""
+    text = read_text(spark, f"{table}/_schema.json")
+    return None if text is None else StructType.fromJson(json.loads(text))
+
+
+class Snapshots:
+    """The versions of snapshot tables that one run of a job has written.
+
+    Readers take the newest version. Each new one makes the oldest superfluous,
+    but a reader may still be at it, so the last ``kept`` stay. Versions of
+    earlier runs are left alone.
+    """
+
+    def __init__(self, spark: SparkSession, kept: int) -> None:
+        self.spark, self.kept = spark, kept
+        self._written: dict[str, list[int]] = {}
+
+    def wrote(self, table: str, batch_id: int) -> None:
+        """Note a finished version and remove the one that drops out."""
+        versions = self._written.setdefault(table, [])
+        if batch_id not in versions:
+            versions.append(batch_id)
+        while len(versions) > self.kept:
+            remove_run_dir(self.spark, batch_path(table, versions.pop(0)))

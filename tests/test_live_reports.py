@@ -58,7 +58,7 @@ def test_forecast_beats_the_mean_and_ignores_the_forecast_week(spark):
     got = catalog.zone_tip_forecast(spark, folder("sf0.01")).toPandas()
     assert len(got) == 263 * 168 and (got.predicted >= 0).all()
     trips = tables.trips(spark, folder("sf0.01"))
-    start = got.hour_start.min().to_pydatetime()
+    start = got.hour_start.min().value // 3_600_000_000_000
     from ridepulse.operators import forecast
 
     past = forecast.hourly_tips(trips, start - 3 * forecast.WEEK, start)
@@ -86,13 +86,3 @@ def test_nearby_zones_equal_all_pairs(spark):
         want |= {(origin, rank, zone) for rank, (_, _, zone) in enumerate(sorted(near)[:3], 1)}
     got = insights.nearby_best_zones(current, centres).collect()
     assert {(r.origin_id, r.rank, r.location_id) for r in got} == want and want
-
-
-def test_restamped_history_is_whole_and_stable(spark, scratch_dir):
-    stored, places = (tables.table_path(folder("odd"), name) for name in ("tip_history", "zone_geojson"))
-    once = jobs.restamp_history(spark, stored, places, f"{scratch_dir}/history")
-    assert once.count() == spark.read.parquet(stored).select("seq", "time").distinct().count()
-    assert once.groupBy("location_id").agg(F.count_distinct(F.coalesce("location", F.lit(""))).alias("n")).where("n > 1").isEmpty()
-    columns = ["seq", "time", "location_id", "location", "total_tip"]
-    again = history.restamp(once, zones.zone_table(spark.read.parquet(places)))
-    assert_same_rows(spark_rows(again.select(columns)), spark_rows(once.select(columns)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 from conftest import folder
 from oracle import assert_same_rows, duckdb_rows, spark_rows, sql_files
@@ -13,8 +15,13 @@ SQL = sql_files()
 STREAMED = {name for name in SQL if hasattr(streams, name) and not hasattr(catalog, name)}
 
 
+# What the SQL takes as the threshold of reports that need one.
+THRESHOLDS = {"tip_spike_context": 100.0, "stream_tip_spike_alerts": 25.0}
+
+
 def _report(name):
-    return getattr(catalog, name, None) or getattr(streams, name)
+    report = getattr(catalog, name, None) or getattr(streams, name)
+    return partial(report, threshold=THRESHOLDS[name]) if name in THRESHOLDS else report
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
