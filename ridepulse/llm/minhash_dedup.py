@@ -178,12 +178,12 @@ def near_duplicates(
             pairs = now.join(pivots, "band").where((F.col("component") != F.col("theirs")) & _alike("sketch", "other", percent))
         else:
             other = now.select(
-                "band", F.col("id").alias("pivot"), F.col("sketch").alias("other"), F.col("component").alias("theirs"), F.col("bands").alias("others")
+                F.col("band").alias("met"), F.col("id").alias("pivot"), F.col("sketch").alias("other"), F.col("component").alias("theirs"), F.col("bands").alias("others")
             )
             several = (F.col("id") < F.col("pivot")) & (F.col("component") != F.col("theirs"))
             # Two members of different groups meet in every band they share; only the first makes the pair.
             first = F.coalesce(*[F.when(F.col("bands")[i] == F.col("others")[i], F.col("bands")[i]) for i in range(BANDS)])
-            pairs = now.join(other, (now.band == other.band) & several & _alike("sketch", "other", percent) & (first == now.band))
+            pairs = now.join(other, (F.col("band") == F.col("met")) & several & _alike("sketch", "other", percent) & (first == F.col("band")))
         pairs = stored(pairs.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct())
         found = _verified(sets, tiles, pairs, percent)
         links = stored(found if links is None else links.union(found))
