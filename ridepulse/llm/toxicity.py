@@ -8,6 +8,9 @@ the window with the highest score decides.
 
 from __future__ import annotations
 
+import ctypes
+import re
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,6 +33,10 @@ STEPS = 150
 THRESHOLD = 0.3
 
 _LETTERS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
+# What a word holds at most; longer ones, such as sentences in scripts without
+# spaces, are read as several. The cut is between two characters.
+LONGEST_WORD = 60
+_LONG_WORD = re.compile(rb"[^ ]{%d}[\x80-\xbf]{0,3}(?=[^ ])" % LONGEST_WORD)
 
 
 @dataclass
@@ -44,7 +51,7 @@ class Model:
 
 def _read(texts: list[str | None]) -> Iterator[tuple]:
     """Distinct words of neighbouring texts: hashes, trigrams, and each text's words by place."""
-    raw = [(t or "").encode("utf-8", "replace").translate(_LETTERS) for t in texts]
+    raw = [_LONG_WORD.sub(rb"\g<0> ", (t or "").encode("utf-8", "replace").translate(_LETTERS)) for t in texts]
     for group in shingles.text_groups(raw):
         joined = b" ".join(group) + b"  "
         start, hashes = shingles.word_hashes(joined)
@@ -54,7 +61,7 @@ def _read(texts: list[str | None]) -> Iterator[tuple]:
         code = (letters[:-2] * 961 + letters[1:-1] * 31 + letters[2:]) * np.uint32(2654435761) >> np.uint32(21)
         ends = np.flatnonzero(np.frombuffer(joined, np.uint8) == 32)
         begin = start[first]
-        length = np.minimum(ends[np.searchsorted(ends, begin)] - begin, 64)
+        length = ends[np.searchsorted(ends, begin)] - begin
         offset = np.cumsum(length) - length
         code = code[np.repeat(begin - offset, length) + np.arange(length.sum())]
         yield distinct, (code, offset, length), place, bounds
@@ -283,7 +290,11 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     """Fit a model on a bounded sample of ``docs`` with rows in ``labels`` (``doc_id, toxic``)."""
     known = labels.where("toxic is not null").select("doc_id", "toxic")
     sample = sample_by_label(docs, known, "toxic", SAMPLE_DOCS)
-    return fit(sample["text"].to_pylist(), sample["toxic"].to_pylist())
+    model = fit(sample["text"].to_pylist(), sample["toxic"].to_pylist())
+    if sys.platform == "linux" and hasattr(ctypes.CDLL(None), "malloc_trim"):
+        # Training leaves several hundred MB of free memory that the process would keep.
+        ctypes.CDLL(None).malloc_trim(0)
+    return model
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:

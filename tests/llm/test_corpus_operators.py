@@ -206,3 +206,13 @@ def test_empty_tables(docs):
 def test_word_count_is_by_ascii_space(docs):
     sizes = {r.doc_id: r["size"] for r in mixing.mix(docs).collect()}
     assert sizes == {r.doc_id: len(re.findall(r"[^\x20\x09-\x0D]+", r.text or "")) for r in docs.collect()}
+
+
+def test_toxicity_reads_long_words_to_their_end():
+    # Made-up sentences without spaces; only the last characters differ.
+    start = "今天天氣很好我們一起去公園散步然後回家吃飯" * 4
+    texts = [start + ("壞壞壞" if i % 2 else "好好好") + "吧" * (i % 3) for i in range(120)]
+    model = toxicity.fit(texts[:80], [i % 2 for i in range(80)])
+    scores = toxicity.predict(texts[80:], model)
+    assert scores[1::2].min() > scores[::2].max()
+    assert all(len(trigrams[2]) == 0 or trigrams[2].max() <= toxicity.LONGEST_WORD + 3 for _, trigrams, _, _ in toxicity._read(texts))
