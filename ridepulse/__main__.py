@@ -28,6 +28,16 @@ from ridepulse.schema import TOP_N
 from ridepulse.session import build_session
 
 
+# Jobs that take only paths, with the names of these.
+REPAIRS = {
+    "restamp": ("history", "zones"),
+    "summarise": ("history", "summaries"),
+    "replay-quarantine": ("quarantine", "rides", "rest"),
+    "remove-resends": ("trips", "clean", "removed"),
+    "correct-late": ("live_output", "out"),
+}
+
+
 def _add_source_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--option", action="append", default=[], metavar="NAME=VALUE")
@@ -75,6 +85,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--delay", default="10 seconds")
     p.add_argument("--available-now", action="store_true")
     p.add_argument("--feeds", action="store_true", help="also write closed windows, hourly best zones and keyed messages")
+    p.add_argument("--keep-late", action="store_true", help="keep rides dropped as late, for correct-late")
     p.add_argument("--alert-at", type=float, help="also write an alert when a window total reaches this")
     _add_source_options(p)
     p = sub.add_parser("leaderboard")
@@ -86,6 +97,14 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("out")
     p.add_argument("--start")
     p.add_argument("--end")
+    for name, paths in REPAIRS.items():
+        p = sub.add_parser(name)
+        for path in paths:
+            p.add_argument(path)
+    p = sub.add_parser("outlook")
+    p.add_argument("trips")
+    p.add_argument("out")
+    p.add_argument("--k", type=int, default=8, help="rides to look ahead")
     p = sub.add_parser("report")
     p.add_argument("name")
     p.add_argument("tables")
@@ -117,13 +136,24 @@ def main(argv: list[str] | None = None) -> None:
         jobs.run_live(
             spark, args.source, args.zones, args.output, args.checkpoint,
             size=args.size, slide=args.slide, delay=args.delay, available_now=args.available_now,
-            closed_windows=args.feeds, hourly_best=args.feeds, publish=args.feeds, spike_threshold=args.alert_at,
+            closed_windows=args.feeds, hourly_best=args.feeds, publish=args.feeds, spike_threshold=args.alert_at, keep_late=args.keep_late,
             **_source_options(args),
         ).awaitTermination()
     elif args.job == "leaderboard":
         jobs.leaderboard(spark, args.live_output, args.n).write.mode("overwrite").parquet(args.out)
     elif args.job == "map-report":
         jobs.map_report(spark, args.history, args.start, args.end).write.mode("overwrite").parquet(args.out)
+    elif args.job in REPAIRS:
+        repair = {
+            "restamp": jobs.restamp_history,
+            "summarise": jobs.summarise_history,
+            "replay-quarantine": jobs.replay_quarantine,
+            "remove-resends": jobs.remove_resends,
+            "correct-late": jobs.correct_late_tips,
+        }[args.job]
+        repair(spark, *[getattr(args, path) for path in REPAIRS[args.job]])
+    elif args.job == "outlook":
+        jobs.tip_outlook(spark, args.trips, args.k).write.mode("overwrite").parquet(args.out)
     elif args.job == "report":
         names = ("n", "start", "end", "period", "threshold")
         given = {name: getattr(args, name) for name in names if getattr(args, name) is not None}
