@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -30,6 +31,9 @@ BLOCK_ROWS = 50_000
 # How the vocabulary's tokenizer splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# White space, as that pattern understands it, of a length that is encoded apart.
+_LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 
 def tokenizer_path(folder: str | None = None) -> str:
     """The byte-level vocabulary in ``folder`` (default: ``TOKENIZER_DIR``)."""
@@ -53,19 +57,33 @@ def tokenizer(path: str) -> tiktoken.Encoding:
     with open(path, encoding="utf-8") as file:
         described = json.load(file)
     letters = _byte_letters()
-    special = {x["content"] for x in described["added_tokens"]}
+    special = {x["content"]: x["id"] for x in described["added_tokens"]}
     ranks = {bytes(letters[c] for c in t): i for t, i in described["model"]["vocab"].items() if t not in special}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+
+def token_ids(encoder: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of a text; added tokens of the vocabulary that stand in it count as such.
+
+    The pattern can't cope with very long white space. All of a run but its
+    last character is one unit for it anyway, so that unit is encoded apart.
+    """
+    parts, at = [], 0
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        parts += [encoder.encode_to_numpy(text[at : run.start()], allowed_special="all"), encoder._encode_single_piece(text[run.start() : end])]
+        at = end
+    return np.concatenate([*parts, encoder.encode_to_numpy(text[at:], allowed_special="all")]).astype("<u4")
 
 
 def _pieces(path: str, capacity: int, with_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer(path).encode_to_numpy
+        encoder = tokenizer(path)
         for batch in batches:
             rows: list[tuple] = []
             size = 0
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.append(encode(text.as_py() or "", disallowed_special=()), END_ID).astype("<u4")
+                ids = np.append(token_ids(encoder, text.as_py() or ""), END_ID).astype("<u4")
                 first = len(ids) % capacity or capacity
                 cuts = [0, *range(first, len(ids) + 1, capacity)]
                 for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
