@@ -10,6 +10,8 @@ proves a repeat. From there the run is extended both ways.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,9 +29,28 @@ _UNSPACED = r"[฀-໿က-႟ក-៿⺀-鿿豈-﫿＀-￯\x{20000}-\x{3FFFF}]"
 _BETWEEN = rf"(?<=\s)(?=\S)|(?<={_UNSPACED})(?![\s\p{{M}}])"
 
 
+# What stands between words while a text is cut.
+_MARK = "\x01"
+
+
+def _plainly_spaced(text: Column) -> Column:
+    """Whether words stand apart by one space, one new line or one blank line, so that plain replacing finds them."""
+    unusual = [text.contains(x) for x in ("  ", " \n", "\n ", "\n\n\n", "\t", "\r", "\f", "\x0b", _MARK)]
+    return ~reduce(Column.__or__, unusual) & ~(text.rlike(r"[\x{E00}-\x{10FFFF}]") & text.rlike(_UNSPACED))
+
+
 def text_words(text: Column) -> Column:
     """The words of a text with the white space after them; joined, they give the text again."""
-    return F.split(text, _BETWEEN)
+    marked = F.replace(F.replace(text, F.lit(" "), F.lit(" " + _MARK)), F.lit("\n"), F.lit("\n" + _MARK))
+    marked = F.replace(marked, F.lit(f"\n{_MARK}\n"), F.lit("\n\n"))
+    return F.when(_plainly_spaced(text), F.split(F.rtrim(marked, F.lit(_MARK)), _MARK)).otherwise(F.split(text, _BETWEEN))
+
+
+def bare_words(text: Column) -> Column:
+    """The words of a text without white space, as many as ``text_words`` gives."""
+    lines = F.replace(F.replace(text, F.lit("\n\n"), F.lit(" ")), F.lit("\n"), F.lit(" "))
+    trimmed = F.transform(F.split(text, _BETWEEN), lambda x: F.btrim(x, F.lit(" \n\r\t\f\x0b")))
+    return F.when(_plainly_spaced(text), F.split(F.rtrim(lines), " ")).otherwise(trimmed)
 
 
 def _let(name: str, value: str, body: str) -> str:
@@ -37,10 +58,6 @@ def _let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _bare(words: str) -> str:
-    return rf"transform({words}, x -> btrim(x, ' \n\r\t\f\x0b'))".replace(r"\x0b", r"\u000b")
-
-
 def _window_least(keys: str) -> str:
     """SQL for the least of each element and the ``WINDOW`` - 1 after it, from windows of half the width."""
     width = 1
@@ -54,19 +71,19 @@ def _window_least(keys: str) -> str:
 def _grams(docs: DataFrame) -> DataFrame:
     """``doc_id, gram, at, many``: the chosen grams, their first word and number of words."""
     # The hash in the upper bits and the place in the lower ones.
-    keys = f"transform(slice(bare, 1, size(bare) - {RUN_WORDS} + 1), (x, i) -> shiftleft(cast(hash(x) as bigint), 31) + i)"
-    windows = f"slice({_window_least(keys)}, 1, greatest(size(bare) - {RUN_WORDS} - {WINDOW} + 2, 1))"
+    keys = f"transform(slice(hashes, 1, size(hashes) - {RUN_WORDS} + 1), (x, i) -> shiftleft(cast(x as bigint), 31) + i)"
+    windows = f"slice({_window_least(keys)}, 1, greatest(size(hashes) - {RUN_WORDS} - {WINDOW} + 2, 1))"
     anchors = f"transform(array_distinct({windows}), k -> cast(k & 2147483647 as int))"
-    many = f"if(octet_length(words[i]) >= 3 * length(words[i]), {RUN_CHARACTERS}, {RUN_WORDS})"
-    gram = _let("n", many, "named_struct('gram', xxhash64(slice(bare, i + 1, n)), 'at', i, 'many', n)")
+    many = f"if(octet_length(bare[i]) >= 3 and bare[i] rlike r'^{_UNSPACED}', {RUN_CHARACTERS}, {RUN_WORDS})"
+    gram = _let("n", many, "named_struct('gram', xxhash64(slice(hashes, i + 1, n)), 'at', i, 'many', n)")
     found = f"filter(transform({anchors}, i -> {gram}), g -> g.at + g.many <= size(bare))"
-    found = _let("bare", _bare("words"), f"if(size(bare) >= {RUN_WORDS}, {found}, null)")
-    cut = docs.where("doc_id is not null and text is not null").select("doc_id", F.array(text_words(F.col("text"))).alias("texts"))
-    return cut.select("doc_id", F.inline(F.expr(f"transform(texts, words -> {found})[0]")))
+    found = _let("hashes", "transform(bare, x -> hash(x))", found)
+    cut = docs.where("doc_id is not null and text is not null").select("doc_id", F.array(bare_words(F.col("text"))).alias("texts"))
+    return cut.select("doc_id", F.inline(F.expr(f"transform(texts, bare -> if(size(bare) >= {RUN_WORDS}, {found}, null))[0]")))
 
 
 def _hashes(words: str) -> str:
-    return f"transform({_bare(words)}, x -> hash(x))"
+    return rf"transform({words}, x -> hash(btrim(x, ' \n\r\t\u000b\u000c')))"
 
 
 def _before(at: str) -> str:
@@ -96,7 +113,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     places = firsts.groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list(F.struct("gram", "first.at", "first.many")).alias("places"))
     around = f"""transform(places, p -> named_struct('gram', p.gram, 'first', p.at, 'end', p.at + p.many,
         'before', {_hashes(_before("p.at"))}, 'after', {_hashes(_after("p.at + p.many"))}))"""
-    sources = places.join(docs.select("doc_id", "text"), "doc_id").select("doc_id", "places", F.array(text_words(F.col("text"))).alias("texts"))
+    sources = places.join(docs.select("doc_id", "text"), "doc_id").select("doc_id", "places", F.array(bare_words(F.col("text"))).alias("texts"))
     # Stored, so that the join deals out both sides anew and a common gram can be split.
     sources = stored(sources.select(F.col("doc_id").alias("source"), F.inline(F.expr(f"transform(texts, words -> {around})[0]"))))
     matches = grams.join(sources, "gram").where("doc_id != source or at >= end")

@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from ridepulse.llm import embedding_dedup, fingerprint, html_text, language, line_dedup, minhash_dedup, mixing, packing, toxicity, warc
 from tokenizers import Tokenizer
 
@@ -67,7 +68,6 @@ def test_links_within_a_large_group_of_near_copies(spark):
 def test_packing_keeps_every_token_and_fills_sequences(docs):
     path = packing.tokenizer_path()
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     rows = packing.pack_documents(docs.dropDuplicates(["doc_id"]), path).collect()
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
     for doc_id, text in texts.items():
@@ -82,6 +82,12 @@ def test_packing_keeps_every_token_and_fills_sequences(docs):
     assert len(ends) <= math.ceil(sum(ends.values()) / 2048) + 1
 
 
+@pytest.mark.parametrize("text", ["", "a<|endoftext|> b", " " * 1_000_000, "a" + " \n" * 500_000 + "b c", "x" + "\u3000" * 20_000 + "\ny", "<|endoftext|>" + " " * 10_001 + "7"])
+def test_ids_equal_the_vocabularys_own_tokenizer(text):
+    path = packing.tokenizer_path()
+    assert packing.token_ids(packing.tokenizer(path), text).tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
 def test_packing_plan_uses_exact_complements():
     plan = packing.packing_plan({7: 2, 3: 1, 2: 1, 1: 1}, 10)
     assert plan[:, 2].max() == 1
@@ -112,6 +118,15 @@ def test_repeated_passages_of_any_shape_are_found(spark):
     assert found == dict(rows) | whole
 
 
+def test_words_of_a_text_join_to_the_text(spark):
+    texts = ["", " ", "\n", "a b", " a b ", "a\n\nb\n", "a\n\n\nb", "a  b\n c", "\na", "a\tb\r\nc", "漢字かな text 漢", "한국어 그 말\nb", "x\x01y z", "\n\na b"]
+    frame = spark.createDataFrame([(x,) for x in texts], "text string")
+    for text, words, bare in frame.select("text", line_dedup.text_words(F.col("text")), line_dedup.bare_words(F.col("text"))).collect():
+        assert "".join(words) == text
+        assert bare == [x.strip(" \n\r\t\f\x0b") for x in words]
+        assert len(words) >= len(text.split())
+
+
 def test_mixing_reaches_targets(spark):
     rows = [(i, "w " * (i % 7 + 1), [None, "a", "b", "c"][i % 4]) for i in range(2000)] + [(5000, None, "a"), (5001, " ", None)]
     mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"))
