@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 # Elements whose content is never text of the page.
 _RAW = "script|style|noscript|template|textarea|select|svg|math|iframe|object|title"
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_RAW})\b[^>]*>.*?(?:</\1\b[^>]*(?:>|\Z)|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<(?:svg|math)\b[^>]*/>|<({_RAW})\b[^>]*>.*?(?:</\1\b[^>]*(?:>|\Z)|\Z)"
     r"""|<(/?)([a-zA-Z][^\s/>]*+)((?>"[^"]*"|'[^']*'|[^>])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""",
     re.DOTALL | re.IGNORECASE,
 )

@@ -149,6 +149,7 @@ def test_main_text_of_a_page():
         "<div id=comments><p>A reader wrote a rather long comment here.</p></div><footer>&copy; me</footer>"
     )
     assert html_text.main_text(page) == "Head & more\nFirst part here.\nSecond one, which is longer."
+    assert html_text.main_text(page.replace("<h1>", "<svg class='icon'/><h1>")) == html_text.main_text(page)
     assert html_text.main_text(None) == html_text.main_text("<p") == ""
 
 
