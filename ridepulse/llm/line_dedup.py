@@ -86,13 +86,13 @@ def _hashes(words: str) -> str:
     return rf"transform({words}, x -> hash(btrim(x, ' \n\r\t\u000b\u000c')))"
 
 
-def _before(at: str) -> str:
+def _before(at: str, words: str = "words") -> str:
     """SQL for the words before place ``at``, the nearest first."""
-    return f"reverse(slice(words, greatest({at} - {WINDOW}, 0) + 1, least({at}, {WINDOW})))"
+    return f"reverse(slice({words}, greatest({at} - {WINDOW}, 0) + 1, least({at}, {WINDOW})))"
 
 
-def _after(at: str) -> str:
-    return f"slice(words, {at} + 1, {WINDOW})"
+def _after(at: str, words: str = "words") -> str:
+    return f"slice({words}, {at} + 1, {WINDOW})"
 
 
 def _equal(a: str, b: str) -> str:
@@ -109,7 +109,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     grams = stored(_grams(docs))
     place = F.struct("doc_id", "at", "many")
-    firsts = grams.groupBy("gram").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
+    firsts = grams.groupBy("gram").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
     places = firsts.groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list(F.struct("gram", "first.at", "first.many")).alias("places"))
     around = f"""transform(places, p -> named_struct('gram', p.gram, 'first', p.at, 'end', p.at + p.many,
         'before', {_hashes(_before("p.at"))}, 'after', {_hashes(_after("p.at + p.many"))}))"""
@@ -123,9 +123,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
 def _without_matches() -> str:
     """SQL for the text of ``words`` without the runs around ``matches``."""
-    low = f"m.at - least(m.room, {_equal(_hashes(_before('m.at')), 'm.before')})"
-    high = f"m.at + m.many + {_equal(_hashes(_after('m.at + m.many')), 'm.after')}"
-    runs = f"array_sort(transform(matches, m -> named_struct('low', {low}, 'high', {high})))"
+    low = f"m.at - least(m.room, {_equal(_before('m.at', 'hashes'), 'm.before')})"
+    high = f"m.at + m.many + {_equal(_after('m.at + m.many', 'hashes'), 'm.after')}"
+    runs = _let("hashes", _hashes("words"), f"array_sort(transform(matches, m -> named_struct('low', {low}, 'high', {high})))")
     # Runs that touch become one.
     joined = f"""aggregate({runs}, named_struct('done', cast(array() as array<struct<low:int,high:int>>), 'low', 0, 'high', 0),
         (a, r) -> if(r.low <= a.high,
