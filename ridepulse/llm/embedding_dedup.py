@@ -2,7 +2,8 @@
 
 Each vector is described by its nearest pivots, in order. Inverted lists hold,
 for each pivot, the vectors that have it among their nearest; two vectors that
-share enough pivots are compared exactly.
+share enough pivots are compared exactly. Vectors of different lengths have
+pivots of their own and never meet.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,8 @@ PIVOTS = 1024
 # Vectors that pivots are chosen from, at most.
 CANDIDATES = 4 * PIVOTS
 # Nearest pivots that describe a vector, and how many two vectors must share.
-NEAREST, SHARED = 10, 2
+# With two, about one in a thousand links of a cosine just over 0.9 is lost.
+NEAREST, SHARED = 10, 1
 # Rows of one inverted list that a task compares with as many others.
 BLOCK = 1024
 
@@ -61,27 +64,46 @@ def _spread(candidates: np.ndarray, limit: float) -> np.ndarray:
     return candidates[chosen]
 
 
-def _postings(pivots: np.ndarray):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            closeness = _matrix(batch.column(2)) @ pivots.T
-            count = min(NEAREST, len(pivots))
+def _pivots(candidates: pa.Array, limit: float) -> dict[int, tuple[int, np.ndarray]]:
+    """For each length of vectors in bytes, the number of its first pivot and its pivots."""
+    sizes, pivots, first = pc.binary_length(candidates), {}, 0
+    for size in sorted(set(sizes.to_pylist())):
+        own = _spread(_matrix(candidates.filter(pc.equal(sizes, size))), limit)
+        pivots[size] = first, own
+        first += len(own)
+    return pivots
+
+
+def _postings(pivots: dict[int, tuple[int, np.ndarray]]):
+    """Rows of the inverted lists; a length too rare to have a pivot has one list for all its vectors."""
+
+    def describe(batch: pa.RecordBatch, size: int) -> pa.RecordBatch:
+        if size in pivots:
+            first, own = pivots[size]
+            closeness = _matrix(batch.column(2)) @ own.T
+            count = min(NEAREST, len(own))
             near = np.argpartition(-closeness, count - 1, axis=1)[:, :count]
             order = np.argsort(-np.take_along_axis(closeness, near, 1), axis=1)
-            near = np.take_along_axis(near, order, 1).astype(np.int32)
-            rows = pa.array(np.repeat(np.arange(len(near)), count))
-            described = pa.array([x.tobytes() for x in near], pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(near.ravel())] + [c.take(rows) for c in (*batch.columns, described)],
-                ["pivot", "id", "weight", "vector", "nearest"],
-            )
+            near = (np.take_along_axis(near, order, 1) + first).astype(np.int32)
+        else:
+            near = np.full((batch.num_rows, 1), -size, np.int32)
+        rows = pa.array(np.repeat(np.arange(len(near)), near.shape[1]))
+        described = pa.array([x.tobytes() for x in near], pa.binary())
+        return pa.RecordBatch.from_arrays(
+            [pa.array(near.ravel())] + [c.take(rows) for c in (*batch.columns, described)],
+            ["pivot", "id", "weight", "vector", "nearest"],
+        )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = pc.binary_length(batch.column(2))
+            for size in pc.unique(sizes).to_pylist():
+                yield describe(batch.filter(pc.equal(sizes, size)), size)
 
     return run
 
 
-def _compare(limit: float, shared: int):
+def _compare(limit: float):
     """Links between the two blocks of a list, each pair only under the lowest pivot it shares."""
 
     def run(table: pa.Table) -> pa.Table:
@@ -102,7 +124,7 @@ def _compare(limit: float, shared: int):
             same = near[i][:, :, None] == near[j][:, None, :]
             same = same.any(axis=2)
             lowest = np.where(same, near[i], np.iinfo(np.int32).max).min(axis=1, initial=np.iinfo(np.int32).max)
-            own = (same.sum(axis=1) >= shared) & (lowest == pivot)
+            own = (same.sum(axis=1) >= SHARED) & (lowest == pivot)
             links.append(np.stack([i[own], j[own]]))
         a, b = np.concatenate(links, axis=1)
         linked = np.bincount(a, weight[b], len(ids)) + np.bincount(b, weight[a], len(ids))
@@ -127,23 +149,22 @@ def near_duplicate_vectors(
     is indexed. A list of any length is compared in blocks of
     about ``BLOCK`` rows, spread over tasks. Equal vectors are indexed once and
     counted. Vectors that are null, empty, zero, or hold null or non-finite
-    components, and those of another length than the pivots', have no links.
+    components have no links, and vectors of different lengths none with each
+    other. Repeated rows count as vectors of their own; an empty table gives none.
     """
     source = vectors.select(F.col(id_column).cast("long").alias("id"), vector_column)
     read = stored(source.mapInArrow(_usable, "id long, vector binary"))
     classes = stored(
         read.where("vector is not null").groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("weight")).select("id", "weight", "vector")
     )
-    size = classes.groupBy(F.length("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    chosen = classes.orderBy(F.xxhash64("vector"), "id").limit(CANDIDATES).select("vector").toArrow()
     plain = read.select(
         F.col("id").alias(id_column), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept")
     )
-    if size is None:
+    if not chosen.num_rows:
         return plain
-    indexed = classes.where(F.length("vector") == size.n)
-    chosen = indexed.orderBy(F.xxhash64("vector"), "id").limit(CANDIDATES).select("vector").toArrow()
-    pivots = _spread(_matrix(chosen.column(0).combine_chunks()), 2 * similarity - 1)
-    postings = stored(indexed.mapInArrow(_postings(pivots), _POSTINGS))
+    pivots = _pivots(chosen.column(0).combine_chunks(), 2 * similarity - 1)
+    postings = stored(classes.mapInArrow(_postings(pivots), _POSTINGS))
     blocks = postings.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
@@ -157,7 +178,7 @@ def near_duplicate_vectors(
         .withColumn("alone", F.col("low") == F.col("high"))
         .drop("own", "other", "blocks")
     )
-    compare = _compare(similarity, min(SHARED, len(pivots)))
+    compare = _compare(similarity)
     links = stored(dealt.groupBy("pivot", "low", "high").applyInArrow(compare, _LINKS))
     counts = links.groupBy("id").agg(F.sum("linked").alias("linked"))
     groups = components(links.select("id", "hub"))

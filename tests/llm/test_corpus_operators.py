@@ -53,6 +53,30 @@ def test_vectors_match_all_pairs(spark):
     assert {r.vec_id: r.n_links for r in found} == {**dict(enumerate(links.tolist())), **{i: 0 for i, _ in odd}}
 
 
+@pytest.mark.parametrize("candidates", [embedding_dedup.CANDIDATES, 3])
+def test_vectors_of_every_length_are_compared(spark, monkeypatch, candidates):
+    monkeypatch.setattr(embedding_dedup, "CANDIDATES", candidates)
+    random = np.random.default_rng(2)
+    long, short = random.normal(size=(30, 16)), random.normal(size=(4, 8))
+    rows = list(enumerate([*long, *short, *(short * 3), *(long[:5] + 0.1)]))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in rows], "vec_id long, embedding array<float>")
+    unit = {i: v / np.linalg.norm(v) for i, v in rows}
+    links = {i: sum(i != j and len(a) == len(b) and a @ b >= 0.9 for j, b in unit.items()) for i, a in unit.items()}
+    assert {r.vec_id: r.n_links for r in embedding_dedup.near_duplicate_vectors(frame).collect()} == links
+    assert embedding_dedup.near_duplicate_vectors(frame.limit(0)).count() == 0
+
+
+def test_links_just_over_the_limit_are_found(spark):
+    random = np.random.default_rng(3)
+    base, other = random.normal(size=(2, 3000, 64))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    other -= (other * base).sum(axis=1, keepdims=True) * base
+    near = 0.905 * base + np.sqrt(1 - 0.905**2) * other / np.linalg.norm(other, axis=1, keepdims=True)
+    rows = [(i, v.tolist()) for i, v in enumerate([*base, *near])]
+    found = embedding_dedup.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    assert found.where("n_links = 1").count() == 6000
+
+
 def test_links_within_a_large_group_of_near_copies(spark):
     random = np.random.default_rng(1)
     vectors = random.normal(size=(900, 64))
