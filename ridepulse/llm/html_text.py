@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -38,8 +38,15 @@ _BESIDE = re.compile(
 )
 # Names that hold such a word but belong to the main text: a layout with or without a part, the head of an article.
 _LAYOUT = re.compile(r"\b(?:has|with|no|without)[_-][\w-]+|\b(?:entry|post|article|story|content)[_-](?:header|banner|masthead)\b", re.IGNORECASE)
+# Names of what readers wrote, which is often marked up as articles.
+_REMARKS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus)(?:$|[\s_-])", re.IGNORECASE)
+# Entries of lists and tables, and what holds them.
+_ENTRIES = set("li dt dd td th caption".split())
+_LISTS = set("ul ol dl table".split())
 
 ADJACENT, SAME_PARENT = 0.6, 0.6
+# What speaks against a list or table of short entries as a whole: more than one edge, less than two.
+_SHORT_LIST = 0.8
 # What speaks against text in elements for parts beside the main text, and in elements only named like one.
 _FIRM, _NAMED_BESIDE = 50.0, 6.0
 
@@ -47,7 +54,7 @@ _FIRM, _NAMED_BESIDE = 50.0, 6.0
 class _Element:
     """An open element: whether it lies beside or within the main text, and whether its name or form only hints at the former."""
 
-    __slots__ = ("name", "parent", "beside", "inside", "hint", "link")
+    __slots__ = ("name", "parent", "beside", "inside", "hint", "remarks", "link")
 
     def __init__(self, name: str, attributes: str, parent: _Element | None):
         within = parent is not None and parent.inside
@@ -57,6 +64,7 @@ class _Element:
         self.beside = name in _OUTSIDE and not (name == "header" and within) or (parent is not None and parent.beside)
         self.inside = within or name in _INSIDE
         self.hint = name == "form" or bool(named and name != "body" and _BESIDE.search(_LAYOUT.sub(" ", named)))
+        self.remarks = self.hint and bool(_REMARKS.search(_LAYOUT.sub(" ", named)))
         self.link = name == "a" or (parent is not None and parent.link and name in _INLINE)
 
 
@@ -102,8 +110,12 @@ def page_blocks(page: str) -> list[tuple[str, _Element, int]]:
 
 
 def _standings(blocks: list[tuple[str, _Element, int]]) -> dict[_Element | None, tuple[_Element | None, bool]]:
-    """For the elements around blocks: the outermost one with a hint, and whether an article or main part lies within all hints."""
+    """For the elements around blocks: the outermost one with a hint, and whether an article or main part lies within all hints.
+
+    An article among readers' comments is one of them and doesn't count.
+    """
     known: dict[_Element | None, tuple[_Element | None, bool]] = {None: (None, False)}
+    remarks: dict[_Element | None, bool] = {None: False}
     for _, element, _ in blocks:
         path = []
         while element not in known:
@@ -111,7 +123,8 @@ def _standings(blocks: list[tuple[str, _Element, int]]) -> dict[_Element | None,
             element = element.parent
         for e in reversed(path):
             outermost, inside = known[e.parent]
-            known[e] = (outermost or (e if e.hint else None), not e.hint and (inside or e.name in _INSIDE))
+            remarks[e] = remarks[e.parent] or (e.hint and e.remarks)
+            known[e] = (outermost or (e if e.hint else None), not e.hint and not remarks[e] and (inside or e.name in _INSIDE))
     return known
 
 
@@ -132,13 +145,27 @@ def _drop_hints_of_wrappers(blocks: list[tuple[str, _Element, int]]) -> dict[_El
         largest.hint = False
 
 
-def _evidence(text: str, holder: _Element, linked: int, hinted: bool, inside: bool) -> float:
-    """Cost of calling the block boilerplate less the cost of calling it main text."""
+def _list_around(holder: _Element) -> _Element | None:
+    """The list or table that a block is an entry of."""
+    element = holder if holder.name in _ENTRIES else None
+    while element is not None and element.name not in _LISTS:
+        element = element.parent
+    return element
+
+
+def _evidence(text: str, holder: _Element, linked: int, hinted: bool, inside: bool, entries: int) -> float:
+    """Cost of calling the block boilerplate less the cost of calling it main text.
+
+    ``entries`` is the number of blocks in the list or table around it, 0 if there is none.
+    """
     if holder.beside:
         return -_FIRM
     words = text.count(" ") + 1
-    score = 0.15 * min(words, 20) - 1.2 + 3.0 * inside - _NAMED_BESIDE * hinted
-    score += 0.5 * (text[-1] in ".!?\"'”»…:") + 0.8 * (holder.name in ("p", "h1", "blockquote", "pre"))
+    score = 0.15 * min(words, 20) - 1.2
+    if entries:
+        score = max(score, -_SHORT_LIST / entries)
+    score += 3.0 * inside - _NAMED_BESIDE * hinted
+    score += 0.5 * (text[-1] in ".!?\"'”»…:") + 0.8 * (holder.name in ("p", "h1", "h2", "h3", "blockquote", "pre"))
     return score - 4.0 * min(1.0, linked / max(len(text), 1))
 
 
@@ -210,7 +237,9 @@ def main_text(page: str | None) -> str:
             edges.append((last[holder], i, SAME_PARENT))
         last[holder] = i
     known = _drop_hints_of_wrappers(blocks)
-    evidence = [_evidence(*b, known[b[1]][0] is not None, known[b[1]][1]) for b in blocks]
+    lists = [_list_around(holder) for _, holder, _ in blocks]
+    entries = Counter(x for x in lists if x is not None)
+    evidence = [_evidence(*b, known[b[1]][0] is not None, known[b[1]][1], entries[x]) for b, x in zip(blocks, lists, strict=True)]
     sides = minimum_cut(evidence, edges)
     return "\n".join(b[0] for b, kept in zip(blocks, sides, strict=True) if kept)
 
@@ -219,7 +248,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars`` of every page; a null page has empty text.
 
     White space within a block, character references decoded, becomes one
-    space. Nothing is cut off, however long the page.
+    space. Nothing is cut off, however long the page. Repeated rows give the same
+    text each, and an empty table gives none.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -194,6 +194,30 @@ def test_main_text_in_wrappers_named_like_other_parts(layout):
     assert html_text.main_text("<nav>Home</nav>" + layout.format(text + beside) + "<footer>Me</footer>") == kept
 
 
+# Made-up pages without an article element.
+FIRST, LAST = "This is the first paragraph, which is long enough to be text.", "And this is the last one, which is just as long as the first."
+
+
+@pytest.mark.parametrize(
+    ("between", "lines"),
+    [
+        ("<ul><li>Two eggs<li>Flour<li>Some milk</ul>", ["Two eggs", "Flour", "Some milk"]),
+        ("<h2>Prices</h2><table><tr><th>Size<th>Price<tr><td>Small<td>3</table>", ["Prices", "Size", "Price", "Small", "3"]),
+        ("<ul><li><a href=/>Home</a><li><a href=/n>News</a></ul>", []),
+    ],
+)
+def test_short_lists_and_tables_within_text_stay(between, lines):
+    page = f"<nav>Home</nav><div><p>{FIRST}</p>{between}<p>{LAST}</p></div><ul><li>Imprint<li>Contact</ul>"
+    assert html_text.main_text(page) == "\n".join([FIRST, *lines, LAST])
+
+
+@pytest.mark.parametrize("comments", ["<section id=comments><article><p>{}</p></article></section>", "<article class=comment><p>{}</p></article>"])
+def test_comments_marked_up_as_articles_go(comments):
+    remark = "A reader wrote this long comment, which has more than twenty words, so that it looks just like a part of the main text of a page."
+    assert html_text.main_text(f"<article><p>{FIRST}</p><p>{LAST}</p></article>" + comments.format(remark) * 2) == f"{FIRST}\n{LAST}"
+    assert html_text.main_text(f"<div><p>{FIRST}</p><p>{LAST}</p></div>" + comments.format(remark) * 2) == f"{FIRST}\n{LAST}"
+
+
 def test_archives_round_trip_over_small_ranges(spark, scratch_dir):
     random = np.random.default_rng(1)
     pages = [(i, f"http://x/{i} y", bytes(random.integers(32, 127, 3000).astype(np.uint8)).decode()) for i in range(30)]
