@@ -36,6 +36,8 @@ def read_ride_csv(spark: SparkSession, path: str) -> DataFrame:
     Files are read in parallel splits. Each split's rows stay together in one
     task in file order, so a line's place is its split's offset plus its
     position in the split; split offsets come from a small per-split table.
+    That table and the headers are sent to all tasks, so the rows of a file
+    never have to meet in one task.
     """
     ensure_utc(spark)
     raw = (
@@ -69,7 +71,7 @@ def read_ride_csv(spark: SparkSession, path: str) -> DataFrame:
             F.lit(0),
         ).alias("_offset"),
     )
-    positioned = raw.join(offsets, ["_file", "_block"]).withColumn(
+    positioned = raw.join(F.broadcast(offsets), ["_file", "_block"]).withColumn(
         "_pos", F.col("_row") - F.col("_first")
     )
     is_header = (F.col("_block") == 0) & (F.col("_pos") == 0)
@@ -82,7 +84,7 @@ def read_ride_csv(spark: SparkSession, path: str) -> DataFrame:
             for name, _ in RIDE_FIELDS
         ],
     )
-    rows = positioned.where(~is_header).join(headers, "_file")
+    rows = positioned.where(~is_header).join(F.broadcast(headers), "_file")
     values = F.array(*[F.col(f"_c{i}") for i in range(_N)])
     line = F.col("_offset") + F.col("_pos") + F.when(F.col("_block") == 0, 0).otherwise(1)
     fields = []

@@ -55,3 +55,15 @@ def test_lines_follow_file_then_line_order_across_splits(spark, scratch_dir):
         assert r.congestion_surcharge == (row["congestion_surcharge"] or None)
         assert r.VendorID == int(row["VendorID"])
         assert r.tpep_pickup_datetime.strftime("%Y-%m-%d %H:%M:%S") == row["tpep_pickup_datetime"]
+
+
+def test_rows_of_a_file_stay_in_their_splits(spark, scratch_dir):
+    _write_csv(os.path.join(scratch_dir, "part-a.csv"), list(RIDE_FIELD_NAMES), _rows(100, 3))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As with large files, whose offsets Spark takes for a large table.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = read_ride_csv(spark, scratch_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
