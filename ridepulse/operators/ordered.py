@@ -90,9 +90,11 @@ def _scan(
     before = before.select(*keys, block, *[f"_before{new}" for new in values])
     if not keys and high - low < BROADCAST_BLOCKS:
         before = F.broadcast(before)
-    within = running(*keys, block)
-    merged = {new: merge(F.col(f"_before{new}"), within[new]).cast(kinds[old]) for new, old in values.items()}
-    return blocked.join(before, [*keys, block]).withColumns(merged).drop(block, *[f"_before{new}" for new in values])
+    # Scanned before the join, the rows are already in its order and are sorted only once.
+    within = {f"_within{new}": column for new, column in running(*keys, block).items()}
+    scanned = blocked.withColumns(within)
+    merged = {new: merge(F.col(f"_before{new}"), F.col(f"_within{new}")).cast(kinds[old]) for new, old in values.items()}
+    return scanned.join(before, [*keys, block]).withColumns(merged).drop(block, *within, *[f"_before{new}" for new in values])
 
 
 def prior_max(df: DataFrame, value: str, out: str, span: Span, seq: str = "seq") -> DataFrame:

@@ -40,3 +40,16 @@ def test_blocks_hold_as_many_rows_in_any_table(spark):
         assert 16_000 < blocks.agg(F.max("count")).first()[0] <= 65_536
         far = Span(0, 10**15, 15)
         assert prior_max(df.limit(1000), "seq", "m", far).where("m is null").count() == 1
+
+
+def test_rows_are_sorted_once_for_a_running_sum(spark):
+    df = spark.range(1000).selectExpr("id as seq", "id % 3 as k", "id as v")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = running_sums(df, ["k"], {"rs": "v"}, Span(0, 999, 8))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    ordered_rows = [line for line in plan.splitlines() if "Sort [" in line and "seq_block" in line]
+    # One sort of the rows, one of the blocks for their own scan, and one of those for the join.
+    assert len(ordered_rows) == 3
