@@ -10,6 +10,8 @@ task, so rows are scanned in blocks of neighbouring ``seq`` values:
 * The aggregates of all blocks form a much smaller table, which is scanned the
   same way, in blocks of blocks, until one block holds everything.
 * Every block then finishes its own scan from what came before it.
+* Large tables are dealt to more tasks than usual, so that none has to sort more
+  rows as the table grows.
 """
 
 from __future__ import annotations
@@ -24,14 +26,17 @@ from pyspark.sql import functions as F
 ROW_BITS, BLOCK_BITS = 15, 12
 # Tables of blocks up to this many rows are sent to all tasks.
 BROADCAST_BLOCKS = 1 << 16
+# A task scans about as many rows at most.
+TASK_ROWS = 1 << 19
 
 
 class Span(NamedTuple):
-    """The lowest and highest ``seq`` of some rows, and the bits of it that make up a block."""
+    """The lowest and highest ``seq`` of some rows, the bits of it that make up a block, and the number of rows."""
 
     low: int
     high: int
     bits: int = ROW_BITS
+    rows: int = 0
 
 
 def span_metrics(seq: str = "seq") -> list[Column]:
@@ -49,7 +54,7 @@ def span_of(metrics: Row) -> Span:
     if not metrics.many:
         return Span(0, 0)
     apart = 2 * (metrics.half[1] - metrics.half[0]) // metrics.many
-    return Span(metrics.low, metrics.high, ROW_BITS + max(apart, 1).bit_length() - 1)
+    return Span(metrics.low, metrics.high, ROW_BITS + max(apart, 1).bit_length() - 1, metrics.many)
 
 
 def seq_span(df: DataFrame, seq: str = "seq") -> Span:
@@ -57,6 +62,13 @@ def seq_span(df: DataFrame, seq: str = "seq") -> Span:
     return span_of(df.agg(*span_metrics(seq)).first())
 
 
+def _dealt(df: DataFrame, keys: list[str], span: Span) -> DataFrame:
+    """``df`` dealt by ``keys`` to enough tasks for its rows, where Spark's usual number is too low."""
+    tasks = span.rows // TASK_ROWS
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(tasks, *keys) if keys and tasks > usual else df
+
+
 def _scan(
     df: DataFrame,
     keys: list[str],
@@ -81,18 +93,18 @@ def _scan(
 
     low, high = span.low >> span.bits, span.high >> span.bits
     if low == high:
-        return df.withColumns(running(*keys))
+        return _dealt(df, keys, span).withColumns(running(*keys))
     block = f"_{order.strip('_')}_block"
     blocked = df.withColumn(block, F.shiftright(order, span.bits))
     per_block = blocked.groupBy(*keys, block).agg(*[total(F.col(old)).cast(kinds[old]).alias(old) for old in kinds])
     earlier = {f"_before{new}": old for new, old in values.items()}
-    before = _scan(per_block, keys, earlier, Span(low, high, BLOCK_BITS), block, -1, total, merge)
+    before = _scan(per_block, keys, earlier, Span(low, high, BLOCK_BITS, span.rows), block, -1, total, merge)
     before = before.select(*keys, block, *[f"_before{new}" for new in values])
     if not keys and high - low < BROADCAST_BLOCKS:
         before = F.broadcast(before)
     # Scanned before the join, the rows are already in its order and are sorted only once.
     within = {f"_within{new}": column for new, column in running(*keys, block).items()}
-    scanned = blocked.withColumns(within)
+    scanned = _dealt(blocked, [*keys, block], span).withColumns(within)
     merged = {new: merge(F.col(f"_before{new}"), F.col(f"_within{new}")).cast(kinds[old]) for new, old in values.items()}
     return scanned.join(before, [*keys, block]).withColumns(merged).drop(block, *within, *[f"_before{new}" for new in values])
 

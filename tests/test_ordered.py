@@ -53,3 +53,11 @@ def test_rows_are_sorted_once_for_a_running_sum(spark):
     ordered_rows = [line for line in plan.splitlines() if "Sort [" in line and "seq_block" in line]
     # One sort of the rows, one of the blocks for their own scan, and one of those for the join.
     assert len(ordered_rows) == 3
+
+
+def test_more_rows_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "TASK_ROWS", 500)
+    df = spark.range(20_000).selectExpr("id as seq", "id % 50 as k", "1L as v")
+    summed = running_sums(df, ["k"], {"rs": "v"}, seq_span(df)._replace(bits=10))
+    assert summed.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 2000
+    assert summed.where("rs != seq div 50 + 1").count() == 0
