@@ -69,17 +69,28 @@ def _window_least(keys: str) -> str:
 
 
 def _grams(docs: DataFrame) -> DataFrame:
-    """``doc_id, gram, at, many``: the chosen grams, their first word and number of words."""
+    """``doc_id, grams, places, lengths``: the chosen grams, their first words and numbers of words, as arrays.
+
+    A row for each document takes a third of the room that a row for each gram takes.
+    """
     # The hash in the upper bits and the place in the lower ones.
     keys = f"transform(slice(hashes, 1, size(hashes) - {RUN_WORDS} + 1), (x, i) -> shiftleft(cast(x as bigint), 31) + i)"
     windows = f"slice({_window_least(keys)}, 1, greatest(size(hashes) - {RUN_WORDS} - {WINDOW} + 2, 1))"
     anchors = f"transform(array_distinct({windows}), k -> cast(k & 2147483647 as int))"
-    many = f"if(octet_length(bare[i]) >= 3 and bare[i] rlike r'^{_UNSPACED}', {RUN_CHARACTERS}, {RUN_WORDS})"
+    # Most words sort before all unspaced scripts, so few are matched with the pattern.
+    many = f"if(bare[i] >= '\u0e00' and bare[i] rlike r'^{_UNSPACED}', {RUN_CHARACTERS}, {RUN_WORDS})"
     gram = _let("n", many, "named_struct('gram', xxhash64(slice(hashes, i + 1, n)), 'at', i, 'many', n)")
     found = f"filter(transform({anchors}, i -> {gram}), g -> g.at + g.many <= size(bare))"
     found = _let("hashes", "transform(bare, x -> hash(x))", found)
+    packed = _let("g", found, "named_struct('grams', g.gram, 'places', g.at, 'lengths', transform(g.many, n -> cast(n as tinyint)))")
     cut = docs.where("doc_id is not null and text is not null").select("doc_id", F.array(bare_words(F.col("text"))).alias("texts"))
-    return cut.select("doc_id", F.inline(F.expr(f"transform(texts, bare -> if(size(bare) >= {RUN_WORDS}, {found}, null))[0]")))
+    return cut.select("doc_id", F.inline(F.expr(f"transform(texts, bare -> if(size(bare) >= {RUN_WORDS}, {packed}, null))")))
+
+
+def _one_by_one(grams: DataFrame) -> DataFrame:
+    """``doc_id, gram, at, many``: a row for each gram of :func:`_grams`."""
+    each = F.inline(F.arrays_zip("grams", "places", "lengths")).alias("gram", "at", "many")
+    return grams.select("doc_id", each).withColumn("many", F.col("many").cast("int"))
 
 
 def _hashes(words: str) -> str:
@@ -97,8 +108,9 @@ def _after(at: str, words: str = "words") -> str:
 
 def _equal(a: str, b: str) -> str:
     """SQL for how many leading elements of two arrays are equal."""
-    differs = f"array_position(zip_with({a}, {b}, (x, y) -> not (x <=> y)), true)"
-    return f"cast(least(if({differs} > 0, {differs} - 1, {WINDOW}), size({a}), size({b})) as int)"
+    # Within a long run all are, which is seen without going through them one by one.
+    differs = f"array_position(concat(zip_with(own, {b}, (x, y) -> not (x <=> y)), array(true)), true)"
+    return _let("own", a, f"if(own = {b}, size(own), cast({differs} as int) - 1)")
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -107,12 +119,12 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     Earlier means a smaller ``doc_id``, or a smaller position in the same
     document without overlap.
     """
-    grams = stored(_grams(docs))
+    grams = _one_by_one(stored(_grams(docs)))
     place = F.struct("doc_id", "at", "many")
     firsts = grams.groupBy("gram").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
     places = firsts.groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list(F.struct("gram", "first.at", "first.many")).alias("places"))
     around = f"""transform(places, p -> named_struct('gram', p.gram, 'first', p.at, 'end', p.at + p.many,
-        'before', {_hashes(_before("p.at"))}, 'after', {_hashes(_after("p.at + p.many"))}))"""
+        'before', transform({_before("p.at")}, x -> hash(x)), 'after', transform({_after("p.at + p.many")}, x -> hash(x))))"""
     sources = places.join(docs.select("doc_id", "text"), "doc_id").select("doc_id", "places", F.array(bare_words(F.col("text"))).alias("texts"))
     # Stored, so that the join deals out both sides anew and a common gram can be split.
     sources = stored(sources.select(F.col("doc_id").alias("source"), F.inline(F.expr(f"transform(texts, words -> {around})[0]"))))

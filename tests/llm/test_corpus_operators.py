@@ -125,6 +125,13 @@ def test_repeated_passage_goes_and_the_rest_stays(spark):
     assert found == {1: first, 2: words(21, 9) + ".\nThe end.", 3: None, 4: "", 5: rows[4][1], 6: rows[5][1]}
 
 
+def test_grams_take_one_row_for_each_document(spark):
+    rows = [(1, " ".join(f"w{i}" for i in range(200))), (2, "too short"), (3, None)]
+    kept = [r for r in line_dedup._grams(spark.createDataFrame(rows, "doc_id long, text string")).collect() if r.grams]
+    assert [r.doc_id for r in kept] == [1]
+    assert len(kept[0].grams) == len(kept[0].places) == len(kept[0].lengths) > 5
+
+
 def test_repeated_passages_of_any_shape_are_found(spark):
     han = "".join(chr(0x4E00 + int(x)) for x in np.random.default_rng(5).integers(0, 5000, 240))
     shapes = [words(30 + i, 50) for i in range(8)]  # one long sentence each
