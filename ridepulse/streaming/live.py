@@ -279,8 +279,13 @@ class LiveTipJob:
             self.out.history,
         )
 
+        # Window totals changed in this batch: the last result per zone and window,
+        # found by aggregates, so that the results are neither moved nor sorted for it.
+        totals = [F.max_by(c, "seq").alias(c) for c in ("total_tip", "exact_total", "large_total")]
+        updates = results.groupBy("location_id", "window_end").agg(*totals, F.max("seq").alias("last_seq")).persist()
+
         # Latest view: the previous snapshot, overwritten for zones with results in this batch.
-        view = latest.latest_per_zone(results)
+        view = latest.latest_per_zone(updates.withColumnRenamed("last_seq", "seq"))
         if latest_view is not None:
             kept = latest_view.select(view.columns).join(view.select("location_id"), "location_id", "left_anti")
             view = view.unionByName(kept)
@@ -290,13 +295,6 @@ class LiveTipJob:
         if self.leaderboard:
             submit(store.write_batch, latest.leaderboard(spark, view, self.top_n), self.out.leaderboard, batch_id)
 
-        # Window totals changed in this batch: the last result per zone and window.
-        last = Window.partitionBy("location_id", "window_end").orderBy(F.col("seq").desc())
-        updates = (
-            results.withColumn("_r", F.row_number().over(last))
-            .where(F.col("_r") == 1)
-            .select("location_id", "window_end", "total_tip", "exact_total", "large_total", F.col("seq").alias("last_seq"))
-        )
         if self.window_updates:
             submit(store.write_batch, updates.drop("exact_total", "large_total"), self.out.updates, batch_id)
         if self.publish:
@@ -340,7 +338,7 @@ class LiveTipJob:
         for table in [self.out.latest, *([self.out.leaderboard] if self.leaderboard else []), *(f"{self.out.state}/{t}" for t in state if state[t])]:
             self.snapshots.wrote(table, batch_id)
 
-        for df in (decoded, rides if decoded is None else None, usable, results, closed_now, view, zone_table):
+        for df in (decoded, rides if decoded is None else None, usable, results, updates, closed_now, view, zone_table):
             if df is not None:
                 df.unpersist()
 
@@ -380,13 +378,8 @@ class LiveTipJob:
 
     def _alerts(self, results: DataFrame, alerted: DataFrame | None, still_open: DataFrame, batch_id: int) -> None:
         """First result per zone and window reaching the threshold, with the zone's past pattern."""
-        first = Window.partitionBy("location_id", "window_end").orderBy("seq")
-        hits = (
-            results.where(F.col("total_tip") >= F.lit(self.spike_threshold))
-            .withColumn("_r", F.row_number().over(first))
-            .where(F.col("_r") == 1)
-            .drop("_r")
-        )
+        reached = results.where(F.col("total_tip") >= F.lit(self.spike_threshold))
+        hits = reached.groupBy("location_id", "window_end").agg(F.min_by("total_tip", "seq").alias("total_tip"), F.min("seq").alias("seq"))
         if alerted is not None:
             hits = hits.join(alerted, ["location_id", "window_end"], "left_anti")
         hits = hits.persist()

@@ -86,3 +86,16 @@ def test_nearby_zones_equal_all_pairs(spark):
         want |= {(origin, rank, zone) for rank, (_, _, zone) in enumerate(sorted(near)[:3], 1)}
     got = insights.nearby_best_zones(current, centres).collect()
     assert {(r.origin_id, r.rank, r.location_id) for r in got} == want and want
+
+
+def test_latest_view_is_made_from_one_row_for_each_window(spark, scratch_dir, monkeypatch):
+    rides = spark.range(1, 41).selectExpr(
+        "id AS seq", "7 AS PULocationID", "1.0D AS tip_amount", "timestamp'2024-01-01 10:05:00' AS tpep_dropoff_datetime"
+    )
+    taken = []
+    per_zone = latest.latest_per_zone
+    monkeypatch.setattr(latest, "latest_per_zone", lambda rows: taken.append(rows.count()) or per_zone(rows))
+    outputs = live.LiveOutputs(f"{scratch_dir}/live")
+    live.LiveTipJob(spark, outputs, "rides").process(rides, 0)
+    assert taken == [2]
+    assert [(r.location_id, r.total_tip, r.seq) for r in live.read_latest(spark, outputs).collect()] == [(7, 40.0, 40)]
