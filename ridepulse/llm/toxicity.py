@@ -92,6 +92,17 @@ def _windows(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return bounds[:-1][owner] + turn * STRIDE, owner
 
 
+def _window_words(stats: np.ndarray, place: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Statistics and places of the words in windows of one text, and which of them lie within the text.
+
+    They are cut out when needed: overlapping windows of all texts would take several times the texts' room.
+    """
+    at = starts[:, None] + np.arange(WINDOW)
+    inside = at < len(place)
+    at = np.where(inside, at, 0)
+    return stats[at], place[at] if len(place) else np.zeros(at.shape, np.int32), inside
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
@@ -191,7 +202,7 @@ def fit(texts: list[str], toxic: list[int]) -> Model:
     for distinct, trigrams, place, bounds in _read(texts):
         code, offset, length = trigrams
         for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-            docs.append((distinct, (code, offset, length), place[a:b]))
+            docs.append((distinct, (code, offset, length), place[a:b].astype(np.int32)))
     y = np.array(toxic)
     totals = np.array([y.sum(), len(y) - y.sum()], float)
     own = [d[0][np.unique(d[2])] for d in docs]
@@ -201,37 +212,33 @@ def fit(texts: list[str], toxic: list[int]) -> Model:
     w = _new_weights(random)
     if not totals.all():
         return Model(words, counts, totals, w)
-    windows, owner = [], []
-    for i, (distinct, trigrams, place) in enumerate(docs):
-        code, offset, length = trigrams
+    seen = []
+    for i, (distinct, _, place) in enumerate(docs):
         known = np.searchsorted(words, distinct[place])
-        starts, _ = _windows(np.array([0, len(place)]))
-        at = starts[:, None] + np.arange(WINDOW)
-        inside = at < len(place)
-        at = np.where(inside, at, 0)
         pulled = (y[i], 1 - y[i])
         stats = _statistics(counts[known, 0] - pulled[0], counts[known, 1] - pulled[1], totals) if len(place) else np.zeros((1, STATISTICS), np.float32)
-        uses = place if len(place) else np.zeros(1, int)
-        windows.append((stats[at], uses[at], inside, distinct, trigrams))
-        owner.append(i)
+        seen.append(stats)
     state = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in w.items()}
     step = 0
-    for _ in range(max(EPOCHS, STEPS * BATCH // (2 * len(windows)))):
+    for _ in range(max(EPOCHS, STEPS * BATCH // (2 * len(docs)))):
         chosen = []
-        for i, (stats, place, inside, distinct, trigrams) in enumerate(windows):
+        for i, (_, trigrams, place) in enumerate(docs):
+            starts, _ = _windows(np.array([0, len(place)]))
+            stats, uses, inside = _window_words(seen[i], place, starts)
             heat = (stats[:, :, 0] * inside).max(axis=1) if step < 200 else None
             if heat is None:
-                heat = _scored(stats, place, inside, trigrams, w)
+                heat = _scored(stats, uses, inside, trigrams, w)
             picks = {int(heat.argmax())} if y[i] else {int(heat.argmax()), int(random.integers(len(heat)))}
             chosen += [(i, k) for k in picks]
         random.shuffle(chosen)
         for at in range(0, len(chosen), BATCH):
             step += 1
             part = chosen[at : at + BATCH]
-            stats = np.stack([windows[i][0][k] for i, k in part], axis=1)
-            mask = np.stack([windows[i][2][k] for i, k in part], axis=1)
+            cut = [_window_words(seen[i], docs[i][2], np.array([k * STRIDE])) for i, k in part]
+            stats = np.concatenate([c[0] for c in cut]).swapaxes(0, 1)
+            mask = np.concatenate([c[2] for c in cut]).T.copy()
             mask[0] |= ~mask.any(axis=0)
-            spelled = [_spelling(windows[i][4], windows[i][1][k]) for i, k in part]
+            spelled = [_spelling(docs[i][1], c[1][0]) for (i, _), c in zip(part, cut, strict=True)]
             means = np.stack([_trigram_means(w["characters"], s) for s in spelled], axis=1)
             grads, d_means = _gradients(np.concatenate([stats, means], axis=2), mask, y[[i for i, _ in part]], w)
             grads["characters"] = np.zeros_like(w["characters"])
@@ -290,7 +297,10 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     """Fit a model on a bounded sample of ``docs`` with rows in ``labels`` (``doc_id, toxic``)."""
     known = labels.where("toxic is not null").select("doc_id", "toxic")
     sample = sample_by_label(docs, known, "toxic", SAMPLE_DOCS)
-    model = fit(sample["text"].to_pylist(), sample["toxic"].to_pylist())
+    texts, toxic = sample["text"].to_pylist(), sample["toxic"].to_pylist()
+    del sample
+    pa.default_memory_pool().release_unused()
+    model = fit(texts, toxic)
     if sys.platform == "linux" and hasattr(ctypes.CDLL(None), "malloc_trim"):
         # Training leaves several hundred MB of free memory that the process would keep.
         ctypes.CDLL(None).malloc_trim(0)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -279,6 +280,19 @@ def test_word_count_is_by_ascii_space(docs):
     assert sizes == {r.doc_id: len(re.findall(r"[^\x20\x09-\x0D]+", r.text or "")) for r in docs.collect()}
 
 
+def test_toxicity_training_keeps_no_copies_of_overlapping_windows(monkeypatch):
+    monkeypatch.setattr(toxicity, "EPOCHS", 1)
+    monkeypatch.setattr(toxicity, "STEPS", 0)
+    toxicity.fit(["a b", "c d"], [0, 1])  # makes the tables that all texts share
+    texts = [" ".join(f"w{(i * 7 + k) % 500}" for k in range(20_000)) for i in range(60)]
+    tracemalloc.start()
+    try:
+        toxicity.fit(texts, [i % 2 for i in range(60)])
+        assert tracemalloc.get_traced_memory()[1] < 45 * 60 * 20_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_toxicity_reads_long_words_to_their_end():
     # Made-up sentences without spaces; only the last characters differ.
     start = "今天天氣很好我們一起去公園散步然後回家吃飯" * 4
