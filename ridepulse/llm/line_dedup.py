@@ -36,7 +36,9 @@ _MARK = "\x01"
 def _plainly_spaced(text: Column) -> Column:
     """Whether words stand apart by one space, one new line or one blank line, so that plain replacing finds them."""
     unusual = [text.contains(x) for x in ("  ", " \n", "\n ", "\n\n\n", "\t", "\r", "\f", "\x0b", _MARK)]
-    return ~reduce(Column.__or__, unusual) & ~(text.rlike(r"[\x{E00}-\x{10FFFF}]") & text.rlike(_UNSPACED))
+    # Patterns take longer than counting, which tells that most texts are ASCII.
+    beyond_ascii = F.octet_length(text) > F.length(text)
+    return ~reduce(Column.__or__, unusual) & ~(beyond_ascii & text.rlike(r"[\x{E00}-\x{10FFFF}]") & text.rlike(_UNSPACED))
 
 
 def text_words(text: Column) -> Column:
@@ -74,15 +76,14 @@ def _grams(docs: DataFrame) -> DataFrame:
     A row for each document takes a third of the room that a row for each gram takes.
     """
     # The hash in the upper bits and the place in the lower ones.
-    keys = f"transform(slice(hashes, 1, size(hashes) - {RUN_WORDS} + 1), (x, i) -> shiftleft(cast(x as bigint), 31) + i)"
-    windows = f"slice({_window_least(keys)}, 1, greatest(size(hashes) - {RUN_WORDS} - {WINDOW} + 2, 1))"
+    keys = f"transform(slice(bare, 1, size(bare) - {RUN_WORDS} + 1), (x, i) -> shiftleft(cast(hash(x) as bigint), 31) | i)"
+    windows = f"slice({_window_least(keys)}, 1, greatest(size(bare) - {RUN_WORDS} - {WINDOW} + 2, 1))"
     anchors = f"transform(array_distinct({windows}), k -> cast(k & 2147483647 as int))"
+    gram = "named_struct('gram', xxhash64(slice(bare, i + 1, {0})), 'at', i, 'many', {0}Y)"
     # Most words sort before all unspaced scripts, so few are matched with the pattern.
-    many = f"if(bare[i] >= '\u0e00' and bare[i] rlike r'^{_UNSPACED}', {RUN_CHARACTERS}, {RUN_WORDS})"
-    gram = _let("n", many, "named_struct('gram', xxhash64(slice(hashes, i + 1, n)), 'at', i, 'many', n)")
-    found = f"filter(transform({anchors}, i -> {gram}), g -> g.at + g.many <= size(bare))"
-    found = _let("hashes", "transform(bare, x -> hash(x))", found)
-    packed = _let("g", found, "named_struct('grams', g.gram, 'places', g.at, 'lengths', transform(g.many, n -> cast(n as tinyint)))")
+    either = f"if(bare[i] >= '\u0e00' and bare[i] rlike r'^{_UNSPACED}', {gram.format(RUN_CHARACTERS)}, {gram.format(RUN_WORDS)})"
+    found = f"filter(transform({anchors}, i -> {either}), g -> g.at + g.many <= size(bare))"
+    packed = _let("g", found, "named_struct('grams', g.gram, 'places', g.at, 'lengths', g.many)")
     cut = docs.where("doc_id is not null and text is not null").select("doc_id", F.array(bare_words(F.col("text"))).alias("texts"))
     return cut.select("doc_id", F.inline(F.expr(f"transform(texts, bare -> if(size(bare) >= {RUN_WORDS}, {packed}, null))")))
 

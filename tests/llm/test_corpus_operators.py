@@ -133,6 +133,13 @@ def test_grams_take_one_row_for_each_document(spark):
     assert len(kept[0].grams) == len(kept[0].places) == len(kept[0].lengths) > 5
 
 
+def test_passages_with_different_words_of_equal_short_hash_stay(spark):
+    # Spark's 32-bit hash is the same for these two words, one of which is in every 30 words of its text.
+    texts = [f"{words(30, 20)} {word} {words(31, 20)}" for word in ("w254943", "w267111")]
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in found.collect()} == dict(enumerate(texts))
+
+
 def test_repeated_passages_of_any_shape_are_found(spark):
     han = "".join(chr(0x4E00 + int(x)) for x in np.random.default_rng(5).integers(0, 5000, 240))
     shapes = [words(30 + i, 50) for i in range(8)]  # one long sentence each
