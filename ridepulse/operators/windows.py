stream_tip_spike_alerts: keep open windows and alerts from stored totals

Symptom: After each micro-batch, the live job works out all running totals again to find which windows stay open and which alerts to keep.
Evidence: With 3 million rides, writing the open windows and the kept alerts shuffled the rides six more times, although the totals were stored. Spark doesn't see two uses of a sliding F.window as equal, so it passes over the stored copy.
Fix: Assign sliding windows by exploding them from the newest one's start. The rows are the same, and Spark finds the stored totals.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2226 -> 1645 s, shuffle 7.50 -> 4.46 GB, spill 0.00 -> 0.00 GB, read 25.82 -> 15.20 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 9765 -> 7405 s, shuffle 57.03 -> 29.56 GB, spill 3.34 -> 3.31 GB, read 263.54 -> 130.55 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1880 -> 1630 s, shuffle 7.50 -> 4.49 GB, spill 0.00 -> 0.00 GB, read 25.75 -> 15.12 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ridepulse.functions.exact import exact_sum
 from ridepulse.functions.rides import usable_rides
+from ridepulse.functions.time import interval_micros
 from ridepulse.schema import WINDOW_SIZE, WINDOW_SLIDE
 
 
@@ -26,13 +27,19 @@ def assign_windows(
 
     Adds ``window_start`` and ``window_end``; Spark expands each row into its
     windows in the same stage, with no shuffle.
+
+    The windows are exploded from the newest one's start. A sliding ``F.window``
+    gives the same rows, but Spark doesn't recognise two uses of it as equal, so
+    stored results and shuffles that depend on it would be worked out again.
     """
-    w = F.window(time_col, size, slide) if size != slide else F.window(time_col, size)
+    windows = -(-interval_micros(size) // interval_micros(slide))
+    starts = F.array(*[F.col("_newest.start") - F.expr(f"INTERVAL {slide}") * i for i in range(windows)])
     return (
-        rides.withColumn("_w", w)
-        .withColumn("window_start", F.col("_w.start"))
-        .withColumn("window_end", F.col("_w.end"))
-        .drop("_w")
+        rides.withColumn("_newest", F.window(time_col, slide))
+        .withColumn("window_start", F.explode(starts))
+        .withColumn("window_end", F.col("window_start") + F.expr(f"INTERVAL {size}"))
+        .where(F.col("window_end") > F.col(time_col))
+        .drop("_newest")
     )
 
 

@@ -13,7 +13,7 @@ from ridepulse.__main__ import main
 from ridepulse.operators import changelog, decode, history, insights, latest, windows, zones
 from ridepulse.plans import catalog, jobs
 from ridepulse.sources import tables
-from ridepulse.streaming import live
+from ridepulse.streaming import live, store
 
 SMALL = "sf0.001"
 
@@ -99,3 +99,24 @@ def test_latest_view_is_made_from_one_row_for_each_window(spark, scratch_dir, mo
     live.LiveTipJob(spark, outputs, "rides").process(rides, 0)
     assert taken == [2]
     assert [(r.location_id, r.total_tip, r.seq) for r in live.read_latest(spark, outputs).collect()] == [(7, 40.0, 40)]
+
+
+def test_open_windows_are_kept_from_stored_totals(spark, scratch_dir, monkeypatch):
+    rides = spark.range(1, 41).selectExpr(
+        "id AS seq", "7 AS PULocationID", "1.0D AS tip_amount", "timestamp'2024-01-01 10:05:00' AS tpep_dropoff_datetime"
+    )
+    sources = []
+    write = store.write_batch
+
+    def written(df, table, batch_id):
+        if table.endswith("_state/open"):
+            leaves = df._jdf.queryExecution().withCachedData().collectLeaves()
+            sources.extend(leaves.apply(i).nodeName() for i in range(leaves.size()))
+        write(df, table, batch_id)
+
+    monkeypatch.setattr(store, "write_batch", written)
+    job = live.LiveTipJob(spark, live.LiveOutputs(f"{scratch_dir}/live"), "rides")
+    job.process(rides, 0)
+    # The batch's totals, the windows open before, and the totals again, to leave out what changed.
+    assert [source for source in sources if source == "InMemoryRelation"] == ["InMemoryRelation"] * 2
+    assert len(sources) == 3

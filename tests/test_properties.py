@@ -79,3 +79,14 @@ def test_disjoint_measure_counts_each_on_time_tip_once(spark):
     assert by_location == __import__("pytest").approx(
         finals.where(F.col("location").isNotNull()).agg(F.sum("total_tip")).first()[0]
     )
+
+
+def test_windows_equal_those_of_spark(spark):
+    rides = spark.sql(
+        "SELECT timestamp_micros(id * 977777777777 - 40000000000000000) AS event_time FROM range(9000)"
+        " UNION ALL SELECT null UNION ALL SELECT timestamp'2025-03-01 01:00:00' UNION ALL SELECT timestamp'2025-03-01 01:00:00'"
+    )
+    for size, slide in (("1 hour", "30 minutes"), ("15 minutes", "5 minutes"), ("1 hour", "1 hour"), ("50 minutes", "20 minutes")):
+        want = rides.select("event_time", F.window("event_time", size, slide).alias("w")).select("event_time", "w.start", "w.end")
+        got = windows.assign_windows(rides, size, slide)
+        assert got.count() == want.count() and not got.exceptAll(want).count()
