ride_csv_scan: read the CSV files twice instead of four times

Symptom: Reading ride CSV files scanned all of them four times, and turning the fields into their types took most of the time.
Evidence: Two scans counted lines, a third parsed every line to find the headers, and the last read the rides. For each field, the last one also built the list of all columns again, in a generated method of 14,574 bytes. Java compiles none above 8,000.
Fix: Count lines and find the headers in one pass over the plain text, and build the list of columns once for each line.
Effect: at 1 GB of input CPU 2556 -> 1340 s, shuffle 2.01 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 12.76 -> 7.03 GB, longest task 64 -> 20 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 13570 -> 7022 s, shuffle 12.06 -> 12.06 GB, spill 0.00 -> 0.00 GB, read 76.56 -> 42.15 GB, longest task 67 -> 22 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 2383 -> 1296 s, shuffle 1.97 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 12.75 -> 7.02 GB, longest task 56 -> 21 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ridepulse.schema import MESSAGE_SCHEMA, RIDE_FIELDS
 from ridepulse.session import ensure_utc
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-_N = len(RIDE_FIELDS)
-_RAW_SCHEMA = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(_N)])
+_RAW_COLUMNS = [f"_c{i}" for i in range(len(RIDE_FIELDS))]
+_RAW_SCHEMA = ", ".join(f"{c} string" for c in _RAW_COLUMNS)
 
 
 def _typed(text, kind: str):
@@ -35,9 +34,9 @@ def read_ride_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Files are read in parallel splits. Each split's rows stay together in one
     task in file order, so a line's place is its split's offset plus its
-    position in the split; split offsets come from a small per-split table.
-    That table and the headers are sent to all tasks, so the rows of a file
-    never have to meet in one task.
+    position in the split. A first pass over the plain text counts each split's
+    lines and finds the headers. Its result has a row per split and is sent to
+    all tasks, so the rows of a file never have to meet in one task.
     """
     ensure_utc(spark)
     raw = (
@@ -47,52 +46,59 @@ def read_ride_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", "false")
         .option("mode", "PERMISSIVE")
         .csv(path)
-        .select(
-            "*",
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_row"),
-        )
+        .select("*", *_place())
     )
-    splits = raw.groupBy("_file", "_block").agg(
-        F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_rows")
+    positioned = raw.join(F.broadcast(_splits(spark, path)), ["_file", "_block"])
+    is_header = (F.col("_block") == 0) & (F.col("_row") == F.col("_first"))
+    rows = positioned.where(~is_header).withColumn("_values", F.array(*_RAW_COLUMNS))
+    line = F.col("_offset") + F.col("_row") - F.col("_first") + F.when(F.col("_block") == 0, 0).otherwise(1)
+    fields = []
+    for name, kind in RIDE_FIELDS:
+        text = F.get("_values", F.col(f"_at_{name}") - 1)
+        fields.append(_typed(text, kind).alias(name))
+    return rows.select(line.cast("long").alias("line"), *fields)
+
+
+def _place() -> list[Column]:
+    """The file and split of a line, and a number that grows by one from line to line of a split."""
+    return [
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
+    ]
+
+
+def _splits(spark: SparkSession, path: str) -> DataFrame:
+    """One row per split of the CSV files: its first ``_row``, the data lines before it and where its file has each field.
+
+    Text files are split like CSV files, whose reader skips blank lines. Every
+    ride field has a small letter in its name, so lines without one, such as
+    most rides, name no field and are not parsed.
+    """
+    lines = spark.read.text(path).where(F.col("value").rlike(r"[^\x00-\x20]")).select("value", *_place())
+    may_be_header = (F.col("_block") == 0) & F.col("value").rlike("[a-z]")
+    parsed = F.from_csv("value", _RAW_SCHEMA)
+    names = F.array(*[F.trim(parsed[c]) for c in _RAW_COLUMNS])
+    splits = (
+        lines.withColumn("_names", F.when(may_be_header, names))
+        .groupBy("_file", "_block")
+        .agg(
+            F.min("_row").alias("_first"),
+            F.count(F.lit(1)).alias("_rows"),
+            *[F.min_by(F.array_position("_names", name).cast("int"), "_row").alias(f"_at_{name}") for name, _ in RIDE_FIELDS],
+        )
     )
     # A file's header is the first line of its first split.
     data_rows = F.col("_rows") - F.when(F.col("_block") == 0, 1).otherwise(0)
     # One row per split: ordering it in a single task is cheap.
-    offsets = splits.select(
+    before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    return splits.select(
         "_file",
         "_block",
         "_first",
-        F.coalesce(
-            F.sum(data_rows).over(
-                Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_offset"),
-    )
-    positioned = raw.join(F.broadcast(offsets), ["_file", "_block"]).withColumn(
-        "_pos", F.col("_row") - F.col("_first")
-    )
-    is_header = (F.col("_block") == 0) & (F.col("_pos") == 0)
-    headers = positioned.where(is_header).select(
-        "_file",
-        *[
-            F.array_position(
-                F.array(*[F.trim(F.col(f"_c{i}")) for i in range(_N)]), name
-            ).alias(f"_at_{name}")
-            for name, _ in RIDE_FIELDS
-        ],
+        F.coalesce(F.sum(data_rows).over(before), F.lit(0)).alias("_offset"),
+        *[F.max(f"_at_{name}").over(Window.partitionBy("_file")).alias(f"_at_{name}") for name, _ in RIDE_FIELDS],
     )
-    rows = positioned.where(~is_header).join(F.broadcast(headers), "_file")
-    values = F.array(*[F.col(f"_c{i}") for i in range(_N)])
-    line = F.col("_offset") + F.col("_pos") + F.when(F.col("_block") == 0, 0).otherwise(1)
-    fields = []
-    for name, kind in RIDE_FIELDS:
-        at = F.col(f"_at_{name}")
-        text = F.when(at > 0, F.element_at(values, at.cast("int")))
-        fields.append(_typed(text, kind).alias(name))
-    return rows.select(line.cast("long").alias("line"), *fields)
 
 
 def read_messages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

@@ -67,3 +67,25 @@ def test_rows_of_a_file_stay_in_their_splits(spark, scratch_dir):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_files_are_read_once_for_their_lines_and_once_for_the_rides(spark, scratch_dir):
+    _write_csv(os.path.join(scratch_dir, "part-a.csv"), list(RIDE_FIELD_NAMES), _rows(10, 4))
+    plan = read_ride_csv(spark, scratch_dir)._jdf.queryExecution().sparkPlan()
+    leaves = plan.collectLeaves()
+    assert [leaves.apply(i).nodeName().strip() for i in range(leaves.size())] == ["Scan csv", "Scan text"]
+
+
+def test_blank_lines_and_unusual_headers(spark, scratch_dir):
+    # Made up for the test: blank lines, quoted names, missing and unknown columns, no header at all.
+    files = {
+        "a.csv": '\n \r\n" tip_amount ",other,VendorID\n\n1.5,x,2\n\t\n2.5,y\n',
+        "b.csv": "1,2,3\n4,5,6\nVendorID,7,8\n",
+        "c.csv": "",
+        "d.csv": "VendorID\ntip_amount,9\n3",
+    }
+    for name, text in files.items():
+        with open(os.path.join(scratch_dir, name), "w", newline="") as f:
+            f.write(text)
+    got = read_ride_csv(spark, scratch_dir).orderBy("line").select("line", "VendorID", "tip_amount").collect()
+    assert [tuple(r) for r in got] == [(1, 2, 1.5), (2, None, 2.5), (3, None, None), (4, None, None), (5, None, None), (6, 3, None)]
