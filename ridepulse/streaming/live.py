@@ -268,16 +268,6 @@ class LiveTipJob:
         history = history.select(
             "seq", "location_id", "time", "location", "total_tip", F.to_date("time").alias("date"), F.lit(batch_id).cast("long").alias("batch")
         )
-        # Rebalance by day so each day gets few, evenly sized files (AQE
-        # splits a busy day, e.g. today in a live stream, across tasks).
-        submit(
-            history.hint("rebalance", "date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date", "batch")
-            .parquet,
-            self.out.history,
-        )
 
         # Window totals changed in this batch: the last result per zone and window,
         # found by aggregates, so that the results are neither moved nor sorted for it.
@@ -291,7 +281,19 @@ class LiveTipJob:
             view = view.unionByName(kept)
         view = latest.store_rows(view)
         view = view.persist()
-        submit(store.write_batch, view, self.out.latest, batch_id)
+        # Written before the other outputs start, so that it stores the results they
+        # all read. Started together, they would work out the same results twice.
+        store.write_batch(view, self.out.latest, batch_id)
+        # Rebalance by day so each day gets few, evenly sized files (AQE
+        # splits a busy day, e.g. today in a live stream, across tasks).
+        submit(
+            history.hint("rebalance", "date")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("date", "batch")
+            .parquet,
+            self.out.history,
+        )
         if self.leaderboard:
             submit(store.write_batch, latest.leaderboard(spark, view, self.top_n), self.out.leaderboard, batch_id)
 

@@ -120,3 +120,26 @@ def test_open_windows_are_kept_from_stored_totals(spark, scratch_dir, monkeypatc
     # The batch's totals, the windows open before, and the totals again, to leave out what changed.
     assert [source for source in sources if source == "InMemoryRelation"] == ["InMemoryRelation"] * 2
     assert len(sources) == 3
+
+
+def test_results_are_stored_before_outputs_share_them(spark, scratch_dir, monkeypatch):
+    rides = spark.range(1, 41).selectExpr(
+        "id AS seq", "7 AS PULocationID", "1.0D AS tip_amount", "timestamp'2024-01-01 10:05:00' AS tpep_dropoff_datetime"
+    )
+    steps = []
+    write = store.write_batch
+
+    class Pool(live.ThreadPoolExecutor):
+        def submit(self, job, *args):
+            steps.append(f"{job.__name__} started")
+            return super().submit(job, *args)
+
+    def written(df, table, batch_id):
+        write(df, table, batch_id)
+        steps.append(f"{table.rsplit('/', 1)[1]} written")
+
+    monkeypatch.setattr(live, "ThreadPoolExecutor", Pool)
+    monkeypatch.setattr(store, "write_batch", written)
+    live.LiveTipJob(spark, live.LiveOutputs(f"{scratch_dir}/live"), "rides").process(rides, 0)
+    # The history is the output written by "parquet".
+    assert steps.index("latest written") < steps.index("parquet started")
